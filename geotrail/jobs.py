@@ -334,3 +334,56 @@ def load_dataset(spark, data_dir):
 
 def partial_load(spark, data_dir, stop_at_user: str = "5000"):
     return I.partial_load(_raw(spark, data_dir), run_dir(spark, "partial_load"), stop_at_user)
+
+
+# Streams ------------------------------------------------------------------------------------
+
+
+def _streams():
+    from geotrail.streaming import jobs as stream_jobs
+    from geotrail.streaming.sources import table_stream
+
+    return stream_jobs, table_stream
+
+
+def stream_mode_counts(spark, data_dir):
+    sj, stream = _streams()
+    return sj.stream_mode_counts(stream(spark, data_dir, "activities"), run_dir(spark, "stream_mode_counts"))
+
+
+def stream_cell_visits_hourly(spark, data_dir):
+    sj, stream = _streams()
+    return sj.stream_cell_visits_hourly(
+        stream(spark, data_dir, "trackpoints"), _t(spark, data_dir, "activities"),
+        run_dir(spark, "stream_cell_visits_hourly"),
+    )
+
+
+def stream_gap_counts(spark, data_dir):
+    sj, stream = _streams()
+    return sj.stream_gap_counts(
+        stream(spark, data_dir, "trackpoints"), _t(spark, data_dir, "activities"), run_dir(spark, "stream_gap_counts")
+    )
+
+
+def stream_daily_distance(spark, data_dir):
+    sj, stream = _streams()
+    return sj.stream_daily_distance(
+        stream(spark, data_dir, "trackpoints"), _t(spark, data_dir, "activities"),
+        run_dir(spark, "stream_daily_distance"),
+    )
+
+
+def stream_ingest_trajectories(spark, data_dir):
+    sj, stream = _streams()
+    return sj.stream_ingest_trajectories(
+        stream(spark, data_dir, "plt_files"), _raw(spark, data_dir), run_dir(spark, "stream_ingest_trajectories")
+    )
+
+
+def stream_label_matching(spark, data_dir):
+    sj, stream = _streams()
+    return sj.stream_label_matching(
+        stream(spark, data_dir, "plt_files"), stream(spark, data_dir, "label_files"), _raw(spark, data_dir),
+        run_dir(spark, "stream_label_matching"),
+    )

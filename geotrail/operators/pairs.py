@@ -16,7 +16,9 @@ from geotrail.functions.time import seconds_between
 from geotrail.schema import EARTH_RADIUS_KM, INVALID_ALTITUDE
 from geotrail.sources.tables import distinct_points
 
-TRAJECTORY_WINDOW = Window.partitionBy("activity_id").orderBy("seq")
+def trajectory_window():
+    """Points of one activity in file order."""
+    return Window.partitionBy("activity_id").orderBy("seq")
 
 
 def point_pairs(points: DataFrame, radius_km: float = EARTH_RADIUS_KM) -> DataFrame:
@@ -29,7 +31,7 @@ def point_pairs(points: DataFrame, radius_km: float = EARTH_RADIUS_KM) -> DataFr
     seconds since the predecessor). The first point of an activity has a null
     ``prev_seq`` and null measures.
     """
-    w = TRAJECTORY_WINDOW
+    w = trajectory_window()
     prev = {c: F.lag(c).over(w) for c in ("seq", "lat", "lon", "altitude", "date_time")}
     with_prev = points.select(
         "*",

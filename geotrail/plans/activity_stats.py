@@ -16,7 +16,9 @@ from pyspark.sql import functions as F
 from geotrail.functions.time import seconds_between
 from geotrail.sources.tables import distinct_activities, distinct_users
 
-LOWER_MODE = F.lower(F.col("transportation_mode"))
+def lower_mode():
+    """The activity's mode, lower-cased."""
+    return F.lower(F.col("transportation_mode"))
 
 
 def _counted(df: DataFrame, name: str) -> DataFrame:
@@ -79,7 +81,7 @@ ORDER BY n_activities DESC, user_id ASC LIMIT 20
 
 def users_by_mode(activities: DataFrame, mode: str = "taxi") -> DataFrame:
     """Users with at least one activity in ``mode`` (case ignored)."""
-    return activities.where(LOWER_MODE == F.lit(mode.lower())).select("user_id").distinct()
+    return activities.where(lower_mode() == F.lit(mode.lower())).select("user_id").distinct()
 
 
 USERS_BY_MODE_SQL = """
@@ -92,7 +94,7 @@ def mode_counts(activities: DataFrame) -> DataFrame:
     return (
         distinct_activities(activities)
         .where(F.col("transportation_mode").isNotNull())
-        .groupBy(LOWER_MODE.alias("transportation_mode"))
+        .groupBy(lower_mode().alias("transportation_mode"))
         .agg(F.count("*").alias("n_activities"))
     )
 
@@ -108,7 +110,7 @@ def mode_counts_by_user(activities: DataFrame) -> DataFrame:
     return (
         distinct_activities(activities)
         .where(F.col("transportation_mode").isNotNull())
-        .groupBy("user_id", LOWER_MODE.alias("transportation_mode"))
+        .groupBy("user_id", lower_mode().alias("transportation_mode"))
         .agg(F.count("*").alias("n_activities"))
     )
 
@@ -291,7 +293,7 @@ def hourly_start_histogram(activities: DataFrame) -> DataFrame:
     """Activities per (mode, hour of start); unknown modes as 'unknown'."""
     acts = distinct_activities(activities).where(F.col("start_date_time").isNotNull())
     return acts.groupBy(
-        F.coalesce(LOWER_MODE, F.lit("unknown")).alias("transportation_mode"),
+        F.coalesce(lower_mode(), F.lit("unknown")).alias("transportation_mode"),
         F.hour("start_date_time").alias("hour"),
     ).agg(F.count("*").alias("n_activities"))
 

@@ -91,16 +91,23 @@ def ingest_users(raw: RawDataset) -> DataFrame:
     )
 
 
-def parse_labels(label_files: DataFrame) -> DataFrame:
-    """Labels of every user, one row per (user_id, stem); the line latest in
-    the file wins for a repeated start. Modes are lower-cased."""
-    files = latest_versions(label_files).where(F.col("path").rlike(LABELS_PATH))
+def parse_label_files(files: DataFrame) -> DataFrame:
+    """Labels of each given label file (one version per path), one row per
+    (path, stem); the line latest in the file wins for a repeated start.
+    Keeps ``path`` and ``modified_at`` so versions can be told apart."""
+    files = files.where(F.col("path").rlike(LABELS_PATH))
     lines = files.select(
+        "path",
+        "modified_at",
         F.regexp_extract("path", LABELS_PATH, 1).alias("user_id"),
         F.posexplode(F.slice(split_lines("content"), LABEL_HEADER_LINES + 1, 1 << 30)).alias("pos", "line"),
     )
-    tokens = lines.select("user_id", "pos", tokenize("line").alias("t")).where(F.size("t") >= 5)
+    tokens = lines.select("path", "modified_at", "user_id", "pos", tokenize("line").alias("t")).where(
+        F.size("t") >= 5
+    )
     parsed = tokens.select(
+        "path",
+        "modified_at",
         "user_id",
         "pos",
         label_stem(F.get("t", 0), F.get("t", 1)).alias("stem"),
@@ -108,10 +115,19 @@ def parse_labels(label_files: DataFrame) -> DataFrame:
         parse_datetime(F.get("t", 2), F.get("t", 3)).alias("end_date_time"),
         F.lower(F.get("t", 4)).alias("transportation_mode"),
     )
-    last = parsed.groupBy("user_id", "stem").agg(
+    last = parsed.groupBy("path", "modified_at", "user_id", "stem").agg(
         F.max_by(F.struct("start_date_time", "end_date_time", "transportation_mode"), "pos").alias("l")
     )
-    return last.select("user_id", "stem", "l.start_date_time", "l.end_date_time", "l.transportation_mode")
+    return last.select(
+        "path", "modified_at", "user_id", "stem", "l.start_date_time", "l.end_date_time", "l.transportation_mode"
+    )
+
+
+def parse_labels(label_files: DataFrame) -> DataFrame:
+    """Labels of every user (latest delivery of each labels.txt), one row per
+    (user_id, stem); the line latest in the file wins for a repeated start.
+    Modes are lower-cased; dates accept '/' or '-'."""
+    return parse_label_files(latest_versions(label_files)).drop("path", "modified_at")
 
 
 def _valid_point(t: Column) -> Column:
@@ -210,12 +226,14 @@ def quarantine_bad_files(plt_files: DataFrame, max_points: int = MAX_POINTS) ->
     ).where(F.col("reason").isNotNull())
 
 
-def points_of_files(files: DataFrame) -> DataFrame:
-    """One trackpoint per point line of accepted files, numbered from 1 in file order."""
+def points_of_files(files: DataFrame, *keep: str) -> DataFrame:
+    """One trackpoint per point line of accepted files, numbered from 1 in
+    file order; ``keep`` names further file columns to carry along."""
     exploded = files.where(F.col("status") == "accepted").select(
-        "user_id", "source_file", "activity_id", F.posexplode("tokens").alias("pos", "t")
+        *keep, "user_id", "source_file", "activity_id", F.posexplode("tokens").alias("pos", "t")
     )
     return exploded.select(
+        *keep,
         "user_id",
         "source_file",
         "activity_id",
@@ -389,6 +407,11 @@ def _write_load(spark, job: Ingest, output_root: str, mode: str) -> dict[str, in
     return {"users": n_users, "activities": sizes["activities"], "trackpoints": sizes["trackpoints"] or 0}
 
 
+def _utc(wall_clock: str) -> Column:
+    """A 'yyyy-MM-dd HH:mm:ss' UTC time as an instant, whatever the session time zone."""
+    return F.to_timestamp(F.concat(F.lit(wall_clock), F.lit("Z")), "yyyy-MM-dd HH:mm:ssX")
+
+
 def _counts_frame(spark, counts: dict[str, int]) -> DataFrame:
     return spark.createDataFrame(
         [(name, int(counts[name])) for name in ("users", "activities", "trackpoints")],
@@ -398,7 +421,7 @@ def _counts_frame(spark, counts: dict[str, int]) -> DataFrame:
 
 def load_dataset(
     raw: RawDataset, output_root: str, mode: str = "overwrite", max_points: int = MAX_POINTS,
-    stop_at_user: str | None = None,
+    stop_at_user: str | None = None, before_cutoff: str | None = None,
 ) -> DataFrame:
     """Load the raw dataset into the three tables under ``output_root``.
 
@@ -408,6 +431,8 @@ def load_dataset(
     it (empty or None loads everyone). Returns the rows written per table.
     """
     spark = raw.data_dirs.sparkSession
+    if before_cutoff:
+        raw = raw.with_plt_files(raw.plt_files.where(F.col("modified_at") <= _utc(before_cutoff)))
     job = Ingest(raw, max_points, before_user=stop_at_user or None)
     return _counts_frame(spark, _write_load(spark, job, output_root, mode))
 
@@ -451,7 +476,8 @@ def resume_ingest(
 
 
 def upsert_redelivered_files(
-    raw: RawDataset, tables_root: str, output_root: str, cutoff: str, max_points: int = MAX_POINTS
+    raw: RawDataset, tables_root: str, output_root: str, cutoff: str = "2011-01-01 00:00:00",
+    max_points: int = MAX_POINTS,
 ) -> DataFrame:
     """Merge trajectory files delivered after ``cutoff`` into tables loaded
     from the deliveries up to it, writing the merged tables to ``output_root``.
@@ -464,7 +490,7 @@ def upsert_redelivered_files(
     from geotrail.sources.tables import read_tables
 
     spark = raw.data_dirs.sparkSession
-    cut = F.to_timestamp(F.lit(cutoff))
+    cut = _utc(cutoff)
     plt = raw.plt_files
     before = latest_versions(plt.where(F.col("modified_at") <= cut)).select(
         "path", F.col("content").alias("old_content")

@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from geotrail.functions.geo import in_cell
-from geotrail.operators.pairs import TRAJECTORY_WINDOW, point_pairs, segments
+from geotrail.operators.pairs import point_pairs, segments, trajectory_window
 from geotrail.operators.points import points_with_user, selected_activity_ids
 from geotrail.schema import (
     INVALID_ALTITUDE,
@@ -34,15 +34,17 @@ WITH p AS (SELECT DISTINCT activity_id, seq, lat, lon, altitude, date_time FROM
 w AS (
   SELECT *, lag(seq) OVER w AS prev_seq, lag(lat) OVER w AS plat, lag(lon) OVER w AS plon,
          lag(altitude) OVER w AS palt, lag(date_time) OVER w AS ptime
-  FROM p WINDOW w AS (PARTITION BY activity_id ORDER BY seq))
+  FROM p WINDOW w AS (PARTITION BY activity_id ORDER BY seq)),
+h AS (
+  SELECT *, pow(sin(radians(lat - plat) / 2), 2)
+            + cos(radians(plat)) * cos(radians(lat)) * pow(sin(radians(lon - plon) / 2), 2) AS hav
+  FROM w)
 SELECT activity_id, seq, prev_seq, lat, lon, altitude, date_time,
-       2 * 6371.0088 * asin(sqrt(least(1.0,
-         pow(sin(radians(lat - plat) / 2), 2)
-         + cos(radians(plat)) * cos(radians(lat)) * pow(sin(radians(lon - plon) / 2), 2)))) AS distance_km,
+       CASE WHEN hav IS NOT NULL THEN 2 * 6371.0088 * asin(sqrt(least(hav, 1.0))) END AS distance_km,
        CASE WHEN altitude IS NOT NULL AND palt IS NOT NULL AND altitude <> -777 AND palt <> -777
             THEN altitude - palt END AS altitude_delta,
        date_diff('second', ptime, date_time) AS gap_s
-FROM w
+FROM h
 """
 
 SEGMENTS_SQL = f"""
@@ -454,7 +456,7 @@ def split_at_gaps(trackpoints: DataFrame, min_gap_s: int = MIN_GAP_S) -> DataFra
     per-activity window as the pairs, so no further shuffle is needed."""
     pairs = point_pairs(distinct_points(trackpoints))
     starts = F.coalesce(F.col("gap_s") >= min_gap_s, F.lit(False))
-    running = TRAJECTORY_WINDOW.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    running = trajectory_window().rowsBetween(Window.unboundedPreceding, Window.currentRow)
     tripped = pairs.select(
         "*", starts.alias("starts_trip"), (F.sum(starts.cast("int")).over(running) + 1).alias("trip_no")
     )
