@@ -49,9 +49,10 @@ def read_raw_tables(spark: SparkSession, root: str) -> RawDataset:
     return RawDataset(load("data_dirs"), load("labeled_ids"), load("plt_files"), load("label_files"))
 
 
-def _relative(path_col, root: str):
-    """Path relative to the dataset root, independent of the URI scheme."""
-    return F.regexp_extract(path_col, r"(Data/.*)$", 1)
+def _relative(path_col, pattern: str):
+    """The dataset-relative tail of an absolute path or URI, by its fixed
+    shape (anchored at the end, so the root itself may contain anything)."""
+    return F.regexp_extract(path_col, f"({pattern})$", 1)
 
 
 def read_raw_tree(spark: SparkSession, root: str) -> RawDataset:
@@ -77,7 +78,7 @@ def read_raw_tree(spark: SparkSession, root: str) -> RawDataset:
 
     dir_paths = dirs("Data/*") + dirs("Data/*/Trajectory")
     data_dirs = spark.createDataFrame([(p,) for p in dir_paths], "path string").select(
-        _relative(F.col("path"), root).alias("path")
+        _relative(F.col("path"), r"Data/[^/]+(/Trajectory)?").alias("path")
     )
 
     labeled_path = f"{root}/labeled_ids.txt"
@@ -86,12 +87,12 @@ def read_raw_tree(spark: SparkSession, root: str) -> RawDataset:
     else:
         labeled_ids = spark.createDataFrame([], "line string")
 
-    def whole_files(pattern: str) -> DataFrame:
+    def whole_files(pattern: str, shape: str) -> DataFrame:
         if not fs.globStatus(jvm.org.apache.hadoop.fs.Path(f"{root}/{pattern}")):
             return spark.createDataFrame([], RAW_SCHEMAS["plt_files"])
         df = spark.read.text(f"{root}/{pattern}", wholetext=True)
         return df.select(
-            _relative(F.col("_metadata.file_path"), root).alias("path"),
+            _relative(F.col("_metadata.file_path"), shape).alias("path"),
             F.col("value").alias("content"),
             F.col("_metadata.file_modification_time").alias("modified_at"),
         )
@@ -99,6 +100,6 @@ def read_raw_tree(spark: SparkSession, root: str) -> RawDataset:
     return RawDataset(
         _conform(data_dirs, "data_dirs"),
         _conform(labeled_ids, "labeled_ids"),
-        _conform(whole_files("Data/*/Trajectory/*"), "plt_files"),
-        _conform(whole_files("Data/*/labels.txt"), "label_files"),
+        _conform(whole_files("Data/*/Trajectory/*", r"Data/[^/]+/Trajectory/[^/]+"), "plt_files"),
+        _conform(whole_files("Data/*/labels.txt", r"Data/[^/]+/labels\.txt"), "label_files"),
     )
