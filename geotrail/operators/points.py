@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from geotrail.sources.tables import distinct_activities
+from geotrail.sources.tables import distinct_activities, distinct_points
 
 
 def points_with_user(trackpoints: DataFrame, activities: DataFrame, *extra: str) -> DataFrame:
@@ -13,13 +13,13 @@ def points_with_user(trackpoints: DataFrame, activities: DataFrame, *extra: str)
     the owning user taken from activities (not the point's own copy).
 
     ``extra`` names further activity columns to carry along, such as
-    ``transportation_mode``. Both sides are shuffled on activity_id once; that
-    partitioning also serves the de-duplication and any per-activity window
-    that follows.
+    ``transportation_mode``. Points are de-duplicated first, on their numeric
+    columns only, after one exchange on activity_id; the join (broadcast when
+    the activities are small, sort-merge otherwise) keeps that partitioning,
+    so a per-activity window that follows needs no further shuffle.
     """
-    acts = distinct_activities(activities.select("activity_id", "user_id", *extra))
-    pts = trackpoints.drop("user_id")
-    return pts.join(acts, "activity_id", "inner").dropDuplicates(["activity_id", "seq"])
+    acts = distinct_activities(activities, "activity_id", "user_id", *extra)
+    return distinct_points(trackpoints).join(acts, "activity_id", "inner")
 
 
 def selected_activity_ids(

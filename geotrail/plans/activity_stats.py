@@ -64,7 +64,7 @@ FROM (SELECT count(DISTINCT activity_id) AS n FROM activities) a,
 
 def activity_counts_by_user(activities: DataFrame) -> DataFrame:
     """Distinct activities per activities.user_id."""
-    return distinct_activities(activities).groupBy("user_id").agg(F.count("*").alias("n_activities"))
+    return distinct_activities(activities, "activity_id", "user_id").groupBy("user_id").agg(F.count("*").alias("n_activities"))
 
 
 def top_users_by_activities(activities: DataFrame, k: int = 20) -> DataFrame:
@@ -92,7 +92,7 @@ SELECT DISTINCT user_id FROM activities WHERE lower(transportation_mode) = 'taxi
 def mode_counts(activities: DataFrame) -> DataFrame:
     """Distinct activities per lower-cased, non-null mode."""
     return (
-        distinct_activities(activities)
+        distinct_activities(activities, "activity_id", "transportation_mode")
         .where(F.col("transportation_mode").isNotNull())
         .groupBy(lower_mode().alias("transportation_mode"))
         .agg(F.count("*").alias("n_activities"))
@@ -108,7 +108,7 @@ FROM activities WHERE transportation_mode IS NOT NULL GROUP BY 1
 def mode_counts_by_user(activities: DataFrame) -> DataFrame:
     """Distinct activities per (user, lower-cased mode), modes present only."""
     return (
-        distinct_activities(activities)
+        distinct_activities(activities, "activity_id", "user_id", "transportation_mode")
         .where(F.col("transportation_mode").isNotNull())
         .groupBy("user_id", lower_mode().alias("transportation_mode"))
         .agg(F.count("*").alias("n_activities"))
@@ -125,7 +125,7 @@ FROM activities WHERE transportation_mode IS NOT NULL GROUP BY 1, 2
 def activities_by_year(activities: DataFrame) -> DataFrame:
     """Distinct activities per calendar year of the start."""
     return (
-        distinct_activities(activities)
+        distinct_activities(activities, "activity_id", "start_date_time")
         .where(F.col("start_date_time").isNotNull())
         .groupBy(F.year("start_date_time").alias("year"))
         .agg(F.count("*").alias("n_activities"))
@@ -153,7 +153,8 @@ ORDER BY n_activities DESC, year ASC LIMIT 1
 def activity_durations(activities: DataFrame) -> DataFrame:
     """Signed duration of every activity from its stored start and end."""
     duration = seconds_between("start_date_time", "end_date_time")
-    return distinct_activities(activities).select(
+    acts = distinct_activities(activities, "activity_id", "user_id", "start_date_time", "end_date_time")
+    return acts.select(
         "activity_id",
         "user_id",
         F.year("start_date_time").alias("year"),
@@ -173,7 +174,7 @@ FROM (SELECT DISTINCT * FROM activities)
 def hours_by_year(activities: DataFrame) -> DataFrame:
     """Recorded seconds per start year, with the hours-modulo-a-day figure
     (the total taken modulo 24 hours, then whole hours) and total hours."""
-    acts = distinct_activities(activities).where(
+    acts = distinct_activities(activities, "activity_id", "start_date_time", "end_date_time").where(
         F.col("start_date_time").isNotNull() & F.col("end_date_time").isNotNull()
     )
     totals = acts.groupBy(F.year("start_date_time").alias("year")).agg(
@@ -271,7 +272,7 @@ FULL JOIN (SELECT user_id, count(DISTINCT activity_id) AS n FROM activities GROU
 
 def monthly_activity_counts(activities: DataFrame) -> DataFrame:
     """Activities, users and recorded seconds per (year, month) of the start."""
-    acts = distinct_activities(activities).where(F.col("start_date_time").isNotNull())
+    acts = distinct_activities(activities, "activity_id", "user_id", "start_date_time", "end_date_time").where(F.col("start_date_time").isNotNull())
     return acts.groupBy(
         F.year("start_date_time").alias("year"), F.month("start_date_time").alias("month")
     ).agg(
@@ -291,7 +292,7 @@ FROM (SELECT DISTINCT * FROM activities) WHERE start_date_time IS NOT NULL GROUP
 
 def hourly_start_histogram(activities: DataFrame) -> DataFrame:
     """Activities per (mode, hour of start); unknown modes as 'unknown'."""
-    acts = distinct_activities(activities).where(F.col("start_date_time").isNotNull())
+    acts = distinct_activities(activities, "activity_id", "transportation_mode", "start_date_time").where(F.col("start_date_time").isNotNull())
     return acts.groupBy(
         F.coalesce(lower_mode(), F.lit("unknown")).alias("transportation_mode"),
         F.hour("start_date_time").alias("hour"),
@@ -308,14 +309,14 @@ FROM activities WHERE start_date_time IS NOT NULL GROUP BY 1, 2
 def label_coverage(users: DataFrame, activities: DataFrame) -> DataFrame:
     """Per user of activities: its flag, activities, and how many carry a mode."""
     per_user = (
-        distinct_activities(activities)
+        distinct_activities(activities, "activity_id", "user_id", "transportation_mode")
         .groupBy("user_id")
         .agg(
             F.count("*").alias("n_activities"),
             F.count("transportation_mode").alias("n_labeled"),
         )
     )
-    flags = distinct_users(users).select("user_id", "has_labels")
+    flags = distinct_users(users, "user_id", "has_labels")
     return per_user.join(flags, "user_id", "left").select(
         "user_id",
         "has_labels",

@@ -184,8 +184,8 @@ def points_in_cell(
     """Every distinct point inside the grid cell of (lat, lon), whatever its activity."""
     return (
         trackpoints.where(in_cell("lat", "lon", lat, lon, decimals))
-        .dropDuplicates(["activity_id", "seq"])
         .select("activity_id", "seq", "user_id", "lat", "lon", "date_time")
+        .distinct()
     )
 
 
@@ -202,8 +202,8 @@ def points_of_user_mode(
     selected = selected_activity_ids(activities, user_id, mode)
     return (
         trackpoints.join(selected, "activity_id", "left_semi")
-        .dropDuplicates(["activity_id", "seq"])
         .select("activity_id", "seq", "lat", "lon", "date_time")
+        .distinct()
     )
 
 
@@ -224,7 +224,7 @@ def activity_bounds_from_points(trackpoints: DataFrame, activities: DataFrame) -
         F.min("date_time").alias("min_time"),
         F.max("date_time").alias("max_time"),
     )
-    stored = distinct_activities(activities).select("activity_id", "start_date_time", "end_date_time")
+    stored = distinct_activities(activities, "activity_id", "start_date_time", "end_date_time")
     matches = (F.col("first_time") == F.col("start_date_time")) & (F.col("last_time") == F.col("end_date_time"))
     return bounds.join(stored, "activity_id").select(
         "activity_id", "n_points", "first_time", "last_time", "min_time", "max_time",
@@ -313,7 +313,7 @@ def activity_features(activities: DataFrame, trackpoints: DataFrame) -> DataFram
     """Movement features of every activity with at least two points, with its
     lower-cased mode as label where known."""
     stats = _per_activity_pair_stats(point_pairs(distinct_points(trackpoints))).where(F.col("n_points") >= 2)
-    labels = distinct_activities(activities).select(
+    labels = distinct_activities(activities, "activity_id", "transportation_mode").select(
         "activity_id", F.lower("transportation_mode").alias("label")
     )
     return stats.join(labels, "activity_id").select(
@@ -324,7 +324,9 @@ def activity_features(activities: DataFrame, trackpoints: DataFrame) -> DataFram
 
 def mode_speed_profile(activities: DataFrame, trackpoints: DataFrame) -> DataFrame:
     """Per mode: activities, kilometres, hours and overall speed."""
-    moded = distinct_activities(activities).where(F.col("transportation_mode").isNotNull()).select(
+    moded = distinct_activities(activities, "activity_id", "transportation_mode").where(
+        F.col("transportation_mode").isNotNull()
+    ).select(
         "activity_id", F.lower("transportation_mode").alias("transportation_mode")
     )
     moving = point_pairs(distinct_points(trackpoints.join(moded, "activity_id", "left_semi")))
@@ -346,7 +348,9 @@ def mode_speed_profile(activities: DataFrame, trackpoints: DataFrame) -> DataFra
 
 def distance_by_user_mode_year(activities: DataFrame, trackpoints: DataFrame) -> DataFrame:
     """Kilometres per (user, mode, start year), with activity counts."""
-    acts = distinct_activities(activities).where(F.col("start_date_time").isNotNull()).select(
+    acts = distinct_activities(
+        activities, "activity_id", "user_id", "transportation_mode", "start_date_time"
+    ).where(F.col("start_date_time").isNotNull()).select(
         "activity_id",
         "user_id",
         F.coalesce(F.lower("transportation_mode"), F.lit("unknown")).alias("transportation_mode"),

@@ -76,21 +76,30 @@ def write_tables(tables: LoadedTables, root: str, mode: str = "overwrite") -> No
         write_table(df, root, name, mode)
 
 
-def distinct_users(users: DataFrame) -> DataFrame:
+# Point columns the analyses read; the point's own user_id and date_days are left out.
+POINT_COLUMNS = ("activity_id", "seq", "lat", "lon", "altitude", "date_time")
+
+
+def distinct_users(users: DataFrame, *columns: str) -> DataFrame:
     """One row per user_id (rows with equal user_id are copies)."""
-    return users.dropDuplicates(["user_id"])
+    return users.select(*(columns or users.columns)).distinct()
+
 
+def distinct_activities(activities: DataFrame, *columns: str) -> DataFrame:
+    """One row per activity_id (rows with equal activity_id are copies).
 
-def distinct_activities(activities: DataFrame) -> DataFrame:
-    """One row per activity_id (rows with equal activity_id are copies)."""
-    return activities.dropDuplicates(["activity_id"])
+    Because copies are identical, de-duplicating the selected columns is a
+    key-only hash aggregate; ``columns`` should include activity_id."""
+    return activities.select(*(columns or activities.columns)).distinct()
 
 
-def distinct_points(trackpoints: DataFrame) -> DataFrame:
-    """One row per (activity_id, seq), clustered by activity_id.
+def distinct_points(trackpoints: DataFrame, *columns: str) -> DataFrame:
+    """One row per (activity_id, seq), hash partitioned by activity_id.
 
-    The exchange on activity_id also satisfies the (activity_id, seq)
-    de-duplication and any later per-activity window, so points are shuffled
-    once.
+    Rows with equal (activity_id, seq) are copies, so de-duplicating the
+    selected columns is exact. The single exchange on activity_id satisfies
+    the de-duplication, a join on activity_id and any per-activity window
+    that follow, so points are shuffled once.
     """
-    return trackpoints.repartition("activity_id").dropDuplicates(["activity_id", "seq"])
+    cols = columns or tuple(c for c in POINT_COLUMNS if c in trackpoints.columns)
+    return trackpoints.select(*cols).repartition("activity_id").distinct()
