@@ -31,17 +31,12 @@ def parse_datetime(date, time) -> Column:
     month and day allowed) and a time (H:m:s). Null when either does not
     parse or names an impossible date such as February 30."""
     d, t = _col(date), _col(time)
-
-    def part(s, pattern, i):
-        return F.when(s.rlike(pattern), F.regexp_extract(s, pattern, i).cast("int"))
-
-    return F.try_make_timestamp_ntz(
-        part(d, DATE_PATTERN, 1),
-        part(d, DATE_PATTERN, 2),
-        part(d, DATE_PATTERN, 3),
-        part(t, TIME_PATTERN, 1),
-        part(t, TIME_PATTERN, 2),
-        part(t, TIME_PATTERN, 3),
+    dp, tp = F.split(d, "[-/]"), F.split(t, ":")
+    ok = d.rlike(DATE_PATTERN) & t.rlike(TIME_PATTERN)
+    return F.when(
+        ok,
+        F.try_make_timestamp_ntz(*[F.get(dp, i).cast("int") for i in range(3)],
+                                 *[F.get(tp, i).cast("int") for i in range(3)]),
     )
 
 

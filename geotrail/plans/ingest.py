@@ -27,9 +27,18 @@ from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from geotrail.functions.text import file_stem, label_stem, parse_datetime, split_lines, tokenize
+from geotrail.functions.text import (
+    DATE_PATTERN,
+    TIME_PATTERN,
+    file_stem,
+    label_stem,
+    parse_datetime,
+    split_lines,
+    tokenize,
+)
 from geotrail.schema import LABEL_HEADER_LINES, MAX_POINTS, TRAJECTORY_HEADER_LINES
 from geotrail.sources.raw import RawDataset
+from geotrail.session import materialize
 from geotrail.sources.tables import write_table
 
 TRAJECTORY_PATH = r"^Data/([^/]+)/Trajectory/([^/]+)$"
@@ -42,8 +51,13 @@ MIN_POINT_TOKENS = 7
 
 def latest_versions(files: DataFrame) -> DataFrame:
     """One row per path: the content of its latest delivery, when that was,
-    and how many distinct deliveries the path had."""
-    return files.groupBy("path").agg(
+    and how many distinct deliveries the path had.
+
+    The exchange on path uses the configured number of shuffle partitions and
+    is not coalesced by adaptive execution: parsing a file costs far more CPU
+    than its size in bytes suggests, so files are kept spread over tasks."""
+    n = int(files.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return files.repartition(n, "path").groupBy("path").agg(
         F.max_by("content", "modified_at").alias("content"),
         F.max("modified_at").alias("modified_at"),
         F.count_distinct("modified_at").alias("n_versions"),
@@ -130,12 +144,78 @@ def parse_labels(label_files: DataFrame) -> DataFrame:
     return parse_label_files(latest_versions(label_files)).drop("path", "modified_at")
 
 
-def _valid_point(t: Column) -> Column:
-    numbers = [F.get(t, i).try_cast("double").isNotNull() for i in (0, 1, 3, 4)]
-    ok = parse_datetime(F.get(t, 5), F.get(t, 6)).isNotNull()
-    for n in numbers:
-        ok = ok & n
-    return ok
+def _fields(t: Column) -> Column:
+    """A point line's tokens as typed fields (null where a field does not
+    parse), with the date and time still split into their parts."""
+    d, tm = F.get(t, 5), F.get(t, 6)
+    return F.struct(
+        F.size(t).alias("n_tokens"),
+        F.get(t, 0).try_cast("double").alias("lat"),
+        F.get(t, 1).try_cast("double").alias("lon"),
+        F.get(t, 3).try_cast("double").alias("altitude"),
+        F.get(t, 4).try_cast("double").alias("date_days"),
+        (d.rlike(DATE_PATTERN) & tm.rlike(TIME_PATTERN)).alias("dt_ok"),
+        F.split(d, "[-/]").alias("dp"),
+        F.split(tm, ":").alias("tp"),
+    )
+
+
+def _point(f: Column) -> Column:
+    """Final parsed point; the timestamp is null for an impossible date."""
+    dp, tp = f["dp"], f["tp"]
+    ts = F.try_make_timestamp_ntz(*[F.get(dp, i).cast("int") for i in range(3)],
+                                  *[F.get(tp, i).cast("int") for i in range(3)])
+    return F.struct(
+        f["n_tokens"].alias("n_tokens"), f["lat"].alias("lat"), f["lon"].alias("lon"),
+        f["altitude"].alias("altitude"), f["date_days"].alias("date_days"),
+        F.when(f["dt_ok"], ts).alias("date_time"),
+    )
+
+
+def _is_bad(p: Column) -> Column:
+    fields = ("lat", "lon", "altitude", "date_days", "date_time")
+    bad = p["n_tokens"] < MIN_POINT_TOKENS
+    for f in fields:
+        bad = bad | p[f].isNull()
+    return bad
+
+
+def checked_files(files: DataFrame, max_points: int = MAX_POINTS) -> DataFrame:
+    """Adds to latest file versions: ``n_points`` (lines after the header),
+    ``points`` (each line parsed once; null for files over the cap),
+    ``reason`` and ``line_no`` of the first problem, all within the row.
+
+    The reasons, in order: 'no_points' (nothing after the header),
+    'short_line' (a line with fewer than seven tokens, blank lines included),
+    'bad_value' (a number, date or time that does not parse)."""
+    others = [c for c in files.columns if c != "content"]
+    lined = files.select(*others, split_lines("content").alias("_lines"))
+    sized = lined.select(
+        "*", F.greatest(F.size("_lines") - TRAJECTORY_HEADER_LINES, F.lit(0)).cast("int").alias("n_points")
+    )
+    point_lines = F.slice("_lines", TRAJECTORY_HEADER_LINES + 1, F.col("n_points"))
+    # each stage binds the previous one's result to a lambda variable, so every
+    # line is split into tokens once and every field is converted once
+    parsed = F.transform(F.transform(F.transform(point_lines, tokenize), _fields), _point)
+    base = sized.select(
+        *others, "n_points", F.when(F.col("n_points") <= max_points, parsed).alias("points")
+    )
+    short_at = F.array_position(F.transform("points", lambda p: p["n_tokens"] < MIN_POINT_TOKENS), True)
+    bad_at = F.array_position(F.transform("points", _is_bad), True)
+    capped = F.col("n_points") > max_points
+    with_at = base.select("*", short_at.cast("int").alias("_short"), bad_at.cast("int").alias("_bad"))
+    reason = (
+        F.when(capped, F.lit(None))
+        .when(F.col("n_points") == 0, F.lit("no_points"))
+        .when(F.col("_short") > 0, F.lit("short_line"))
+        .when(F.col("_bad") > 0, F.lit("bad_value"))
+    )
+    line_no = F.when(capped | (F.col("n_points") == 0), F.lit(None)).when(
+        F.col("_short") > 0, F.col("_short")
+    ).when(F.col("_bad") > 0, F.col("_bad"))
+    return with_at.select(
+        *[c for c in base.columns], reason.alias("reason"), line_no.cast("int").alias("line_no")
+    )
 
 
 def parse_trajectory_files(plt_files: DataFrame, max_points: int = MAX_POINTS) -> DataFrame:
@@ -143,53 +223,30 @@ def parse_trajectory_files(plt_files: DataFrame, max_points: int = MAX_POINTS) -
 
     Columns: path, user_id, source_file, stem, modified_at, n_versions,
     n_points, status ('accepted', 'capped' or 'quarantined'), reason, line_no,
-    tokens (token arrays of the point lines, accepted files only),
-    start_date_time and end_date_time (first and last line), activity_id.
+    points (parsed point lines, accepted files only), start_date_time and
+    end_date_time (first and last line), activity_id.
     """
-    files = latest_versions(plt_files).where(F.col("path").rlike(TRAJECTORY_PATH))
-    lines = split_lines("content")
-    n_points = F.greatest(F.size(lines) - TRAJECTORY_HEADER_LINES, F.lit(0))
-    base = files.select(
-        "path",
+    files = latest_versions(plt_files).where(F.col("path").rlike(TRAJECTORY_PATH)).select(
+        "*",
         F.regexp_extract("path", TRAJECTORY_PATH, 1).alias("user_id"),
         F.regexp_extract("path", TRAJECTORY_PATH, 2).alias("source_file"),
-        "modified_at",
-        "n_versions",
-        n_points.alias("n_points"),
-        F.when(
-            n_points <= max_points,
-            F.transform(F.slice(lines, TRAJECTORY_HEADER_LINES + 1, n_points), tokenize),
-        ).alias("tokens"),
-    )
-    short_at = F.array_position(F.transform("tokens", lambda t: F.size(t) < MIN_POINT_TOKENS), True)
-    bad_at = F.array_position(F.transform("tokens", lambda t: ~_valid_point(t)), True)
-    checked = base.select("*", short_at.cast("int").alias("short_at"), bad_at.cast("int").alias("bad_at"))
-    reason = (
-        F.when(F.col("n_points") > max_points, F.lit(None))
-        .when(F.col("n_points") == 0, F.lit("no_points"))
-        .when(F.col("short_at") > 0, F.lit("short_line"))
-        .when(F.col("bad_at") > 0, F.lit("bad_value"))
     )
-    line_no = F.when(F.col("n_points") > max_points, F.lit(None)).when(F.col("n_points") == 0, F.lit(None)).when(
-        F.col("short_at") > 0, F.col("short_at")
-    ).when(F.col("bad_at") > 0, F.col("bad_at"))
+    checked = checked_files(files, max_points)
     status = (
         F.when(F.col("n_points") > max_points, F.lit("capped"))
-        .when(reason.isNotNull(), F.lit("quarantined"))
+        .when(F.col("reason").isNotNull(), F.lit("quarantined"))
         .otherwise(F.lit("accepted"))
     )
-    first, last = F.element_at("tokens", 1), F.element_at("tokens", -1)
     accepted = F.col("status") == "accepted"
     return checked.select(
         "path", "user_id", "source_file", file_stem(F.col("source_file")).alias("stem"), "modified_at",
-        "n_versions", F.col("n_points").cast("int").alias("n_points"), status.alias("status"),
-        reason.alias("reason"), line_no.cast("int").alias("line_no"), "tokens",
+        "n_versions", "n_points", status.alias("status"), "reason", "line_no", "points",
     ).select(
         "*",
-        F.when(accepted, parse_datetime(F.get(first, 5), F.get(first, 6))).alias("start_date_time"),
-        F.when(accepted, parse_datetime(F.get(last, 5), F.get(last, 6))).alias("end_date_time"),
+        F.when(accepted, F.element_at("points", 1)["date_time"]).alias("start_date_time"),
+        F.when(accepted, F.element_at("points", -1)["date_time"]).alias("end_date_time"),
         F.xxhash64("user_id", "source_file").alias("activity_id"),
-    ).withColumn("tokens", F.when(accepted, F.col("tokens")))
+    ).withColumn("points", F.when(accepted, F.col("points")))
 
 
 def trajectory_size_cap(plt_files: DataFrame, max_points: int = MAX_POINTS) -> DataFrame:
@@ -207,30 +264,15 @@ def trajectory_size_cap(plt_files: DataFrame, max_points: int = MAX_POINTS) -> D
 def quarantine_bad_files(plt_files: DataFrame, max_points: int = MAX_POINTS) -> DataFrame:
     """Trajectory files within the cap that cannot be parsed, with the first
     reason and the first offending point line."""
-    files = latest_versions(plt_files)
-    lines = split_lines("content")
-    n_points = F.greatest(F.size(lines) - TRAJECTORY_HEADER_LINES, F.lit(0))
-    parsed = files.select(
-        "path", n_points.alias("n_points"),
-        F.transform(F.slice(lines, TRAJECTORY_HEADER_LINES + 1, n_points), tokenize).alias("tokens"),
-    ).where(F.col("n_points") <= max_points)
-    short_at = F.array_position(F.transform("tokens", lambda t: F.size(t) < MIN_POINT_TOKENS), True)
-    bad_at = F.array_position(F.transform("tokens", lambda t: ~_valid_point(t)), True)
-    checked = parsed.select("path", "n_points", short_at.alias("s"), bad_at.alias("b"))
-    return checked.select(
-        "path",
-        F.when(F.col("n_points") == 0, "no_points").when(F.col("s") > 0, "short_line")
-        .when(F.col("b") > 0, "bad_value").alias("reason"),
-        F.when(F.col("n_points") == 0, None).when(F.col("s") > 0, F.col("s"))
-        .when(F.col("b") > 0, F.col("b")).cast("int").alias("line_no"),
-    ).where(F.col("reason").isNotNull())
+    checked = materialize(checked_files(latest_versions(plt_files), max_points).drop("points"))
+    return checked.where(F.col("reason").isNotNull()).select("path", "reason", "line_no")
 
 
 def points_of_files(files: DataFrame, *keep: str) -> DataFrame:
     """One trackpoint per point line of accepted files, numbered from 1 in
     file order; ``keep`` names further file columns to carry along."""
     exploded = files.where(F.col("status") == "accepted").select(
-        *keep, "user_id", "source_file", "activity_id", F.posexplode("tokens").alias("pos", "t")
+        *keep, "user_id", "source_file", "activity_id", F.posexplode("points").alias("pos", "p")
     )
     return exploded.select(
         *keep,
@@ -238,11 +280,11 @@ def points_of_files(files: DataFrame, *keep: str) -> DataFrame:
         "source_file",
         "activity_id",
         (F.col("pos") + 1).cast("int").alias("seq"),
-        F.get("t", 0).cast("double").alias("lat"),
-        F.get("t", 1).cast("double").alias("lon"),
-        F.rint(F.get("t", 3).cast("double")).cast("int").alias("altitude"),
-        F.get("t", 4).cast("double").alias("date_days"),
-        parse_datetime(F.get("t", 5), F.get("t", 6)).alias("date_time"),
+        F.col("p.lat").alias("lat"),
+        F.col("p.lon").alias("lon"),
+        F.rint("p.altitude").cast("int").alias("altitude"),
+        F.col("p.date_days").alias("date_days"),
+        F.col("p.date_time").alias("date_time"),
     )
 
 
@@ -274,8 +316,8 @@ class Ingest:
 
     ``before_user`` keeps users whose id sorts before it (binary text order);
     ``from_user`` keeps users whose id is at least it. The parsed per-file
-    table is persisted so that users, activities, trackpoints and the
-    quarantine report all follow from one reading of the input.
+    table is checkpointed on first use so that users, activities, trackpoints
+    and the quarantine report all follow from one reading of the input.
     """
 
     raw: RawDataset
@@ -300,15 +342,10 @@ class Ingest:
 
     @cached_property
     def files(self) -> DataFrame:
+        """Parsed trajectory files of the selected users, materialized once."""
         parsed = parse_trajectory_files(self.raw.plt_files, self.max_points)
-        return self._keep(parsed).join(self.users.select("user_id"), "user_id", "left_semi")
+        return materialize(self._keep(parsed).join(self.users.select("user_id"), "user_id", "left_semi"))
 
-    def persist(self) -> "Ingest":
-        self.files.persist(StorageLevel.MEMORY_AND_DISK)
-        return self
-
-    def unpersist(self) -> None:
-        self.files.unpersist()
 
     @property
     def matched(self) -> DataFrame:
@@ -391,19 +428,15 @@ def raw_file_inventory(raw: RawDataset, max_points: int = MAX_POINTS) -> DataFra
 
 def _write_load(spark, job: Ingest, output_root: str, mode: str) -> dict[str, int]:
     """Write users, activities, trackpoints and the quarantine report of one load."""
-    job.persist()
-    try:
-        write_table(job.users, output_root, "users", mode)
-        write_table(job.activities, output_root, "activities", mode)
-        write_table(job.trackpoints, output_root, "trackpoints", mode)
-        job.quarantine.write.mode(mode).parquet(f"{output_root.rstrip('/')}/quarantine.parquet")
-        sizes = job.files.agg(
-            F.count(F.when(F.col("status") == "accepted", 1)).alias("activities"),
-            F.sum(F.when(F.col("status") == "accepted", F.col("n_points")).otherwise(0)).alias("trackpoints"),
-        ).first()
-        n_users = job.users.count()
-    finally:
-        job.unpersist()
+    write_table(job.users, output_root, "users", mode)
+    write_table(job.activities, output_root, "activities", mode)
+    write_table(job.trackpoints, output_root, "trackpoints", mode)
+    job.quarantine.write.mode(mode).parquet(f"{output_root.rstrip('/')}/quarantine.parquet")
+    sizes = job.files.agg(
+        F.count(F.when(F.col("status") == "accepted", 1)).alias("activities"),
+        F.sum(F.when(F.col("status") == "accepted", F.col("n_points")).otherwise(0)).alias("trackpoints"),
+    ).first()
+    n_users = job.users.count()
     return {"users": n_users, "activities": sizes["activities"], "trackpoints": sizes["trackpoints"] or 0}
 
 
@@ -508,7 +541,7 @@ def upsert_redelivered_files(
         changed = actions.where(F.col("action") != "unchanged").select(
             "path", F.col("new_content").alias("content"), F.col("new_modified_at").alias("modified_at")
         )
-        job = Ingest(raw.with_plt_files(changed), max_points).persist()
+        job = Ingest(raw.with_plt_files(changed), max_points)
         changed_keys = changed.select(
             F.regexp_extract("path", TRAJECTORY_PATH, 1).alias("user_id"),
             F.regexp_extract("path", TRAJECTORY_PATH, 2).alias("source_file"),
@@ -531,7 +564,6 @@ def upsert_redelivered_files(
         result = actions.select("path", "action").join(parsed, "path", "left")
         out = f"{output_root.rstrip('/')}/upsert_actions.parquet"
         result.write.mode("overwrite").parquet(out)
-        job.unpersist()
     finally:
         actions.unpersist()
     return spark.read.parquet(out)

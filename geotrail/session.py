@@ -41,3 +41,14 @@ def ensure_checkpoint_dir(spark: SparkSession, root: str | None = None) -> None:
 def run_dir(spark: SparkSession, name: str) -> str:
     """A new, unique folder for one run of a job under the shared root."""
     return f"{shared_root(spark)}/geotrail/{name}-{uuid.uuid4().hex[:12]}"
+
+
+def materialize(df):
+    """Write ``df`` once to the shared checkpoint folder and read it from there.
+
+    Used where one expensive result feeds several outputs: the checkpoint is a
+    barrier the optimizer cannot push filters through (so costly expressions
+    are not evaluated again inside pushed-down filters), and it survives the
+    loss of executors, unlike a cache."""
+    ensure_checkpoint_dir(df.sparkSession)
+    return df.checkpoint(eager=True)
