@@ -332,8 +332,16 @@ def load_dataset(spark, data_dir):
     return I.load_dataset(_raw(spark, data_dir), run_dir(spark, "load_dataset"))
 
 
-def partial_load(spark, data_dir, stop_at_user: str = "5000"):
-    return I.partial_load(_raw(spark, data_dir), run_dir(spark, "partial_load"), stop_at_user)
+def middle_user(raw) -> str:
+    """The median discovered user id, a stop point that splits the users in two."""
+    users = I.discover_users(raw.data_dirs).orderBy("user_id")
+    return users.offset(users.count() // 2).first()["user_id"]
+
+
+def partial_load(spark, data_dir, stop_at_user: str | None = None):
+    """Load the users before ``stop_at_user`` (by default the median user id)."""
+    raw = _raw(spark, data_dir)
+    return I.partial_load(raw, run_dir(spark, "partial_load"), stop_at_user or middle_user(raw))
 
 
 # Streams ------------------------------------------------------------------------------------
