@@ -161,7 +161,7 @@ def register_views(tables: LoadedTables) -> None:
         df.createOrReplaceTempView(name)
 
 
-# The reference question "top 20 users by activities", as caller SQL in Spark's dialect.
+# An example caller question, the 20 users with the most activities, in Spark's SQL dialect.
 EXAMPLE_SQL = """
 SELECT user_id, count(DISTINCT activity_id) AS nr_activities
 FROM activities GROUP BY user_id ORDER BY nr_activities DESC, user_id LIMIT 20
