@@ -1,8 +1,8 @@
 """Transport-mode classifier trained on labeled activities' movement.
 
 Features come only from the points and times of an activity (size, distance,
-duration, speeds, invalid altitude share, long gaps), never from user or
-activity ids. Labeled activities whose id leaves remainder 0 modulo 5 are held
+duration, average, peak, median and 90th-percentile speed, invalid altitude
+share, long gaps), never from user or activity ids. Labeled activities whose id leaves remainder 0 modulo 5 are held
 out: they get predictions but never reach training. The model is Spark ML's
 random forest, trained and applied on executors; it is saved with its
 hold-out accuracy so the figure travels with the model.
@@ -26,23 +26,21 @@ FEATURES = [
     "elapsed_s",
     "avg_kmh",
     "max_kmh",
+    "median_kmh",
+    "p90_kmh",
     "invalid_altitude_share",
     "n_long_gaps",
-    "km_per_point",
-    "s_per_point",
 ]
 HOLDOUT_MODULUS = 5
 
 
 def feature_table(activities: DataFrame, trackpoints: DataFrame) -> DataFrame:
-    feats = activity_features(activities, trackpoints)
+    feats = activity_features(activities, trackpoints, speed_quantiles=True)
     return feats.select(
         "activity_id",
         "label",
         (F.col("label").isNotNull() & (F.pmod("activity_id", F.lit(HOLDOUT_MODULUS)) == 0)).alias("is_holdout"),
-        *[F.col(c).cast("double").alias(c) for c in FEATURES[:7]],
-        (F.col("distance_km") / F.col("n_points")).alias("km_per_point"),
-        (F.col("elapsed_s") / F.col("n_points")).cast("double").alias("s_per_point"),
+        *[F.col(c).cast("double").alias(c) for c in FEATURES],
     ).fillna(0.0, subset=FEATURES)
 
 

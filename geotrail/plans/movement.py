@@ -242,11 +242,19 @@ FROM b JOIN (SELECT DISTINCT activity_id, start_date_time, end_date_time FROM ac
 """
 
 
-def _per_activity_pair_stats(pairs: DataFrame) -> DataFrame:
-    """Aggregates of all points of each activity (first points included)."""
+def _per_activity_pair_stats(pairs: DataFrame, speed_quantiles: bool = False) -> DataFrame:
+    """Aggregates of all points of each activity (first points included).
+
+    With ``speed_quantiles``, also the median and 90th percentile of the pair
+    speeds, which a few glitch points cannot move the way they move the peak."""
     positive = F.col("gap_s") > 0
     speed = F.col("distance_km") / (F.col("gap_s") / F.lit(3600.0))
+    moving = F.when(positive & F.col("distance_km").isNotNull(), speed)
+    quantiles = (
+        [F.percentile_approx(moving, [0.5, 0.9], 1000).alias("speed_q")] if speed_quantiles else []
+    )
     return pairs.groupBy("activity_id").agg(
+        *quantiles,
         F.count("*").alias("n_points"),
         F.count("prev_seq").alias("n_pairs"),
         F.coalesce(F.sum("distance_km"), F.lit(0.0)).alias("distance_km"),
@@ -309,16 +317,20 @@ FROM ({PAIRS_SQL}) WHERE prev_seq IS NOT NULL GROUP BY activity_id
 """
 
 
-def activity_features(activities: DataFrame, trackpoints: DataFrame) -> DataFrame:
+def activity_features(activities: DataFrame, trackpoints: DataFrame, speed_quantiles: bool = False) -> DataFrame:
     """Movement features of every activity with at least two points, with its
-    lower-cased mode as label where known."""
-    stats = _per_activity_pair_stats(point_pairs(distinct_points(trackpoints))).where(F.col("n_points") >= 2)
+    lower-cased mode as label where known. ``speed_quantiles`` adds
+    ``median_kmh`` and ``p90_kmh`` of the pair speeds (null without movement)."""
+    stats = _per_activity_pair_stats(point_pairs(distinct_points(trackpoints)), speed_quantiles).where(
+        F.col("n_points") >= 2
+    )
     labels = distinct_activities(activities, "activity_id", "transportation_mode").select(
         "activity_id", F.lower("transportation_mode").alias("label")
     )
+    extra = [F.col("speed_q")[0].alias("median_kmh"), F.col("speed_q")[1].alias("p90_kmh")] if speed_quantiles else []
     return stats.join(labels, "activity_id").select(
         "activity_id", "n_points", "distance_km", "elapsed_s", _avg_kmh().alias("avg_kmh"), "max_kmh",
-        "invalid_altitude_share", "n_long_gaps", "label",
+        "invalid_altitude_share", "n_long_gaps", "label", *extra,
     )
 
 
