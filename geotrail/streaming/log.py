@@ -42,8 +42,21 @@ def latest(log: DataFrame, keys: list[str], order: str = "batch_id") -> DataFram
     return log.join(newest, keys).where(F.col(order) == F.col("_newest")).drop("_newest")
 
 
+STATE_STORE_CONF = "spark.sql.streaming.stateStore.providerClass"
+ROCKSDB_PROVIDER = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+
+
+def use_rocksdb_state(spark: SparkSession) -> None:
+    """Keep streaming state in RocksDB (on local disk, checkpointed
+    incrementally) unless the session already chose a state store: the
+    de-duplication state of these streams grows with the data."""
+    if spark.conf.get(STATE_STORE_CONF, None) is None:
+        spark.conf.set(STATE_STORE_CONF, ROCKSDB_PROVIDER)
+
+
 def run_available(query_builder, checkpoint: str, sink, output_mode: str = "update", name: str | None = None):
     """Start a stream over all data available now and wait for it to finish."""
+    use_rocksdb_state(query_builder.sparkSession)
     writer = (
         query_builder.writeStream.outputMode(output_mode)
         .foreachBatch(sink)
