@@ -395,3 +395,9 @@ def stream_label_matching(spark, data_dir):
         stream(spark, data_dir, "plt_files"), stream(spark, data_dir, "label_files"), _raw(spark, data_dir),
         run_dir(spark, "stream_label_matching"),
     )
+
+
+def stay_points(spark, data_dir):
+    from geotrail.plans.stays import stay_points as stays
+
+    return stays(*_pa(spark, data_dir))
