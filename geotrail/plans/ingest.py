@@ -78,12 +78,27 @@ def discover_users(data_dirs: DataFrame) -> DataFrame:
     return user_dirs.join(traj_dirs, "user_id", "left_semi").distinct()
 
 
+DISCOVER_USERS_SQL = r"""
+SELECT DISTINCT regexp_extract(d.path, '^Data/([^/]+)$', 1) AS user_id
+FROM data_dirs d
+WHERE regexp_matches(d.path, '^Data/[^/]+$')
+  AND EXISTS (SELECT 1 FROM data_dirs t WHERE t.path = d.path || '/Trajectory')
+"""
+
+
 def labeled_user_ids(labeled_ids: DataFrame) -> DataFrame:
     """Ids listed in labeled_ids.txt, stripped of surrounding white space."""
     ids = F.regexp_replace("line", r"^\s+|\s+$", "")
     return labeled_ids.select(ids.alias("user_id")).where(F.col("user_id") != "").distinct()
 
 
+LABELED_USER_IDS_SQL = r"""
+SELECT DISTINCT trim(line, ' ' || chr(9) || chr(10) || chr(11) || chr(12) || chr(13)) AS user_id
+FROM labeled_ids
+WHERE trim(line, ' ' || chr(9) || chr(10) || chr(11) || chr(12) || chr(13)) <> ''
+"""
+
+
 def ingest_users(raw: RawDataset) -> DataFrame:
     """One row per discovered user; has_labels is true when the user is listed
     in labeled_ids.txt and has a labels.txt file (a header-only file counts)."""
@@ -105,6 +120,15 @@ def ingest_users(raw: RawDataset) -> DataFrame:
     )
 
 
+INGEST_USERS_SQL = f"""
+WITH u AS ({DISCOVER_USERS_SQL}), l AS ({LABELED_USER_IDS_SQL}),
+f AS (SELECT DISTINCT regexp_extract(path, '^Data/([^/]+)/labels\\.txt$', 1) AS user_id FROM label_files
+      WHERE regexp_matches(path, '^Data/[^/]+/labels\\.txt$'))
+SELECT u.user_id, (l.user_id IS NOT NULL AND f.user_id IS NOT NULL) AS has_labels
+FROM u LEFT JOIN l USING (user_id) LEFT JOIN f USING (user_id)
+"""
+
+
 def parse_label_files(files: DataFrame) -> DataFrame:
     """Labels of each given label file (one version per path), one row per
     (path, stem); the line latest in the file wins for a repeated start.
@@ -261,6 +285,21 @@ def trajectory_size_cap(plt_files: DataFrame, max_points: int = MAX_POINTS) -> D
     ).where(F.col("n_points") > max_points)
 
 
+TRAJECTORY_SIZE_CAP_SQL = r"""
+WITH latest AS (SELECT path, arg_max(content, modified_at) AS content FROM plt_files GROUP BY path),
+sized AS (
+  SELECT path, greatest(len(string_split_regex(regexp_replace(content, '(
+||
+)$', ''), '
+||
+')) - 6, 0)
+         AS n_points
+  FROM latest)
+SELECT path, regexp_extract(path, '([^/]+)/[^/]+/[^/]+$', 1) AS user_id, n_points::INT AS n_points
+FROM sized WHERE n_points > 2500
+"""
+
+
 def quarantine_bad_files(plt_files: DataFrame, max_points: int = MAX_POINTS) -> DataFrame:
     """Trajectory files within the cap that cannot be parsed, with the first
     reason and the first offending point line."""

@@ -334,6 +334,27 @@ def activity_features(activities: DataFrame, trackpoints: DataFrame, speed_quant
     )
 
 
+# Per-activity aggregates of the pairs, in DuckDB, shared by the SQL below.
+ACTIVITY_PAIR_STATS_SQL = f"""
+SELECT activity_id, count(*) AS n_points, count(prev_seq) AS n_pairs,
+       coalesce(sum(distance_km), 0.0) AS distance_km,
+       coalesce(sum(CASE WHEN gap_s > 0 THEN gap_s END), 0)::BIGINT AS elapsed_s,
+       max(CASE WHEN gap_s > 0 AND distance_km IS NOT NULL THEN distance_km / (gap_s / 3600.0) END) AS max_kmh,
+       count(CASE WHEN gap_s >= 300 THEN 1 END)::BIGINT AS n_long_gaps,
+       avg(CASE WHEN altitude IS NULL OR altitude = -777 THEN 1.0 ELSE 0.0 END) AS invalid_altitude_share
+FROM ({PAIRS_SQL}) GROUP BY activity_id
+"""
+
+ACTIVITY_FEATURES_SQL = f"""
+SELECT s.activity_id, s.n_points::BIGINT AS n_points, s.distance_km, s.elapsed_s,
+       CASE WHEN s.elapsed_s > 0 THEN s.distance_km / (s.elapsed_s / 3600.0) END AS avg_kmh, s.max_kmh,
+       s.invalid_altitude_share, s.n_long_gaps, lower(a.transportation_mode) AS label
+FROM ({ACTIVITY_PAIR_STATS_SQL}) s
+JOIN (SELECT DISTINCT activity_id, transportation_mode FROM activities) a USING (activity_id)
+WHERE s.n_points >= 2
+"""
+
+
 def mode_speed_profile(activities: DataFrame, trackpoints: DataFrame) -> DataFrame:
     """Per mode: activities, kilometres, hours and overall speed."""
     moded = distinct_activities(activities, "activity_id", "transportation_mode").where(
@@ -358,6 +379,21 @@ def mode_speed_profile(activities: DataFrame, trackpoints: DataFrame) -> DataFra
     )
 
 
+MODE_SPEED_PROFILE_SQL = f"""
+WITH a AS (SELECT DISTINCT activity_id, lower(transportation_mode) AS transportation_mode FROM activities
+           WHERE transportation_mode IS NOT NULL),
+per AS (
+  SELECT a.transportation_mode,
+         CASE WHEN s.n_pairs > 0 THEN s.distance_km ELSE 0.0 END AS distance_km,
+         CASE WHEN s.n_pairs > 0 THEN s.elapsed_s ELSE 0 END AS elapsed_s
+  FROM a LEFT JOIN ({ACTIVITY_PAIR_STATS_SQL}) s USING (activity_id))
+SELECT transportation_mode, count(*)::BIGINT AS n_activities, sum(distance_km) AS total_km,
+       sum(elapsed_s / 3600.0) AS total_hours,
+       CASE WHEN sum(elapsed_s / 3600.0) > 0 THEN sum(distance_km) / sum(elapsed_s / 3600.0) END AS avg_kmh
+FROM per GROUP BY transportation_mode
+"""
+
+
 def distance_by_user_mode_year(activities: DataFrame, trackpoints: DataFrame) -> DataFrame:
     """Kilometres per (user, mode, start year), with activity counts."""
     acts = distinct_activities(
@@ -378,6 +414,17 @@ def distance_by_user_mode_year(activities: DataFrame, trackpoints: DataFrame) ->
     )
 
 
+DISTANCE_BY_USER_MODE_YEAR_SQL = f"""
+WITH a AS (SELECT DISTINCT activity_id, user_id, coalesce(lower(transportation_mode), 'unknown') AS transportation_mode,
+                  year(start_date_time)::INT AS year
+           FROM activities WHERE start_date_time IS NOT NULL)
+SELECT a.user_id, a.transportation_mode, a.year, count(*)::BIGINT AS n_activities,
+       round(coalesce(sum(s.distance_km), 0.0), 3) AS distance_km
+FROM a LEFT JOIN ({ACTIVITY_PAIR_STATS_SQL}) s USING (activity_id)
+GROUP BY 1, 2, 3
+"""
+
+
 def daily_distance_by_user(trackpoints: DataFrame, activities: DataFrame) -> DataFrame:
     """Kilometres per (user, calendar day of the later point)."""
     pairs = user_point_pairs(trackpoints, activities).where(
@@ -487,3 +534,15 @@ def split_at_gaps(trackpoints: DataFrame, min_gap_s: int = MIN_GAP_S) -> DataFra
         "activity_id", F.col("trip_no").cast("int").alias("trip_no"), "start_seq", "end_seq", "n_points",
         "start_time", "end_time", "distance_km",
     )
+
+
+SPLIT_AT_GAPS_SQL = f"""
+WITH p AS (SELECT *, coalesce(gap_s >= 300, false) AS starts_trip FROM ({PAIRS_SQL})),
+t AS (SELECT *, 1 + sum(starts_trip::INT) OVER (PARTITION BY activity_id ORDER BY seq
+                                               ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS trip_no
+      FROM p)
+SELECT activity_id, trip_no::INT AS trip_no, min(seq) AS start_seq, max(seq) AS end_seq, count(*)::BIGINT AS n_points,
+       arg_min(date_time, seq) AS start_time, arg_max(date_time, seq) AS end_time,
+       coalesce(sum(CASE WHEN NOT starts_trip THEN distance_km END), 0.0) AS distance_km
+FROM t GROUP BY activity_id, trip_no
+"""
