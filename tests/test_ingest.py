@@ -7,7 +7,7 @@ import pytest
 from geotrail import jobs
 from tests import brute_ingest as B
 
-FOLDERS = ["odd", "sf001"]
+FOLDERS = ["odd", "sf001", "sf01"]
 
 
 @pytest.fixture(params=FOLDERS)
