@@ -288,10 +288,12 @@ def trajectory_size_cap(plt_files: DataFrame, max_points: int = MAX_POINTS) -> D
 TRAJECTORY_SIZE_CAP_SQL = r"""
 WITH latest AS (SELECT path, arg_max(content, modified_at) AS content FROM plt_files GROUP BY path),
 sized AS (
-  SELECT path, greatest(len(string_split_regex(regexp_replace(content, '(
-||
-)$', ''), '
-||
+  SELECT path, greatest(len(string_split_regex(regexp_replace(content, '(
+|
+|
+)$', ''), '
+|
+|
 ')) - 6, 0)
          AS n_points
   FROM latest)
@@ -465,8 +467,27 @@ def raw_file_inventory(raw: RawDataset, max_points: int = MAX_POINTS) -> DataFra
     )
 
 
-def _write_load(spark, job: Ingest, output_root: str, mode: str) -> dict[str, int]:
-    """Write users, activities, trackpoints and the quarantine report of one load."""
+class BadTrajectoryFile(ValueError):
+    """A trajectory file that cannot be parsed, raised when loads are asked to fail."""
+
+
+def _fail_on_bad_file(job: Ingest) -> None:
+    first = job.quarantine.orderBy("path").limit(1).collect()
+    if first:
+        row = first[0]
+        where = f" at point line {row['line_no']}" if row["line_no"] is not None else ""
+        raise BadTrajectoryFile(f"{row['path']}: {row['reason']}{where}")
+
+
+def _write_load(spark, job: Ingest, output_root: str, mode: str, on_bad_file: str = "quarantine") -> dict[str, int]:
+    """Write users, activities, trackpoints and the quarantine report of one load.
+
+    ``on_bad_file='fail'`` raises before anything is written when a file
+    cannot be parsed; the default leaves such files out and reports them."""
+    if on_bad_file not in ("quarantine", "fail"):
+        raise ValueError("on_bad_file must be 'quarantine' or 'fail'")
+    if on_bad_file == "fail":
+        _fail_on_bad_file(job)
     write_table(job.users, output_root, "users", mode)
     write_table(job.activities, output_root, "activities", mode)
     write_table(job.trackpoints, output_root, "trackpoints", mode)
@@ -493,20 +514,22 @@ def _counts_frame(spark, counts: dict[str, int]) -> DataFrame:
 
 def load_dataset(
     raw: RawDataset, output_root: str, mode: str = "overwrite", max_points: int = MAX_POINTS,
-    stop_at_user: str | None = None, before_cutoff: str | None = None,
+    stop_at_user: str | None = None, before_cutoff: str | None = None, on_bad_file: str = "quarantine",
 ) -> DataFrame:
     """Load the raw dataset into the three tables under ``output_root``.
 
     Files over the cap are dropped; malformed files are left out of all three
     tables and written to ``quarantine.parquet`` with their reason. ``mode`` is
     Spark's save mode. ``stop_at_user`` loads only users whose id sorts before
-    it (empty or None loads everyone). Returns the rows written per table.
+    it (empty or None loads everyone). ``on_bad_file='fail'`` stops the load
+    before writing, naming the first malformed file. Returns the rows written
+    per table.
     """
     spark = raw.data_dirs.sparkSession
     if before_cutoff:
         raw = raw.with_plt_files(raw.plt_files.where(F.col("modified_at") <= _utc(before_cutoff)))
     job = Ingest(raw, max_points, before_user=stop_at_user or None)
-    return _counts_frame(spark, _write_load(spark, job, output_root, mode))
+    return _counts_frame(spark, _write_load(spark, job, output_root, mode, on_bad_file))
 
 
 def partial_load(raw: RawDataset, output_root: str, stop_at_user: str, mode: str = "overwrite",

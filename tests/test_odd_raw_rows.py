@@ -123,3 +123,9 @@ def test_inventory(raw):
 def test_unmatched_labels(raw):
     got = {(r.user_id, r.stem): (r.transportation_mode, r.reason) for r in I.unmatched_labels(raw).collect()}
     assert got == {("002", "20090101000000"): ("walk", "end_mismatch")}
+
+
+def test_load_can_fail_on_a_bad_file(raw, tmp_path):
+    with pytest.raises(I.BadTrajectoryFile, match="Data/001/Trajectory/bad_date.plt: bad_value at point line 2"):
+        I.load_dataset(raw, str(tmp_path), on_bad_file="fail")
+    assert not (tmp_path / "users.parquet").exists()
