@@ -53,15 +53,20 @@ def latest_versions(files: DataFrame) -> DataFrame:
     """One row per path: the content of its latest delivery, when that was,
     and how many distinct deliveries the path had.
 
-    The exchange on path uses the configured number of shuffle partitions and
-    is not coalesced by adaptive execution: parsing a file costs far more CPU
-    than its size in bytes suggests, so files are kept spread over tasks."""
-    n = int(files.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    return files.repartition(n, "path").groupBy("path").agg(
+    Copies of a delivery are combined map-side before the exchange on path.
+    Parsing a file costs far more CPU than its size in bytes suggests, so
+    when the input has fewer splits than the cluster has cores, the latest
+    versions are spread round-robin over the cores; a large input keeps its
+    many partitions and pays no extra exchange."""
+    latest = files.groupBy("path").agg(
         F.max_by("content", "modified_at").alias("content"),
         F.max("modified_at").alias("modified_at"),
         F.count_distinct("modified_at").alias("n_versions"),
     )
+    cores = files.sparkSession.sparkContext.defaultParallelism
+    if files.rdd.getNumPartitions() < cores:
+        latest = latest.repartition(2 * cores)
+    return latest
 
 
 def discover_users(data_dirs: DataFrame) -> DataFrame:
