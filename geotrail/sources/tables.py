@@ -2,10 +2,11 @@
 
 Tables are Parquet datasets named ``<root>/<table>.parquet``. Writes apply the
 declared schema, and trackpoints are clustered by user: rows are range
-partitioned on (user_id, activity_id) so that a user's points sit together in
-few files while a user holding a large share of the data is still split over
-many tasks, then sorted by (user_id, activity_id, seq) within each file so that
-Parquet statistics prune by user and activity.
+partitioned on (user_id, activity_id, seq) so that a user's points sit
+together in few files while a user (or even one activity) holding a large
+share of the data is still split over many tasks, then sorted by
+(user_id, activity_id, seq) within each file so that Parquet statistics prune
+by user and activity.
 """
 
 from __future__ import annotations
@@ -56,7 +57,7 @@ def conform(df: DataFrame, name: str) -> DataFrame:
 def clustered(df: DataFrame, name: str) -> DataFrame:
     """Physical layout used when writing a table."""
     if name == "trackpoints":
-        return df.repartitionByRange("user_id", "activity_id").sortWithinPartitions(
+        return df.repartitionByRange("user_id", "activity_id", "seq").sortWithinPartitions(
             "user_id", "activity_id", "seq"
         )
     if name == "activities":
