@@ -634,3 +634,124 @@ def upsert_redelivered_files(
     finally:
         actions.unpersist()
     return spark.read.parquet(out)
+
+
+# The same ingest rules in plain SQL (DuckDB dialect), for the queries whose
+# output carries no hash id. Shared steps: latest delivery per path, point
+# lines, tokens, typed fields and the first short and bad line of each file.
+_PLT_STEPS_SQL = r"""
+latest AS (
+  SELECT path, arg_max(content, modified_at) AS content, count(DISTINCT modified_at) AS n_versions
+  FROM plt_files GROUP BY path),
+sized AS (
+  SELECT path, n_versions, lines, greatest(len(lines) - 6, 0) AS n_points
+  FROM (SELECT path, n_versions,
+               string_split_regex(regexp_replace(content, '(\r\n|\r|\n)$', ''), '\r\n|\r|\n') AS lines
+        FROM latest)),
+pts AS (
+  SELECT path, i - 6 AS seq, regexp_extract_all(lines[i], '[^,\s]+') AS t
+  FROM (SELECT path, lines, unnest(range(7, len(lines) + 1)) AS i FROM sized WHERE n_points BETWEEN 1 AND 2500)),
+parsed AS (
+  SELECT path, seq, len(t) AS n_tokens, TRY_CAST(t[1] AS DOUBLE) AS lat, TRY_CAST(t[2] AS DOUBLE) AS lon,
+         TRY_CAST(t[4] AS DOUBLE) AS alt, TRY_CAST(t[5] AS DOUBLE) AS date_days,
+         CASE WHEN regexp_matches(t[6], '^\d{4}[-/]\d{1,2}[-/]\d{1,2}$') AND regexp_matches(t[7], '^\d{1,2}:\d{1,2}:\d{1,2}$')
+              THEN try_strptime(replace(t[6], '/', '-') || ' ' || t[7], '%Y-%m-%d %H:%M:%S') END AS date_time
+  FROM pts),
+checks AS (
+  SELECT path, min(CASE WHEN n_tokens < 7 THEN seq END) AS short_at,
+         min(CASE WHEN n_tokens < 7 OR lat IS NULL OR lon IS NULL OR alt IS NULL OR date_days IS NULL
+                   OR date_time IS NULL THEN seq END) AS bad_at,
+         arg_max(date_time, seq) AS last_time
+  FROM parsed GROUP BY path),
+outcome AS (
+  SELECT s.path, s.n_versions, s.n_points, c.short_at, c.bad_at, c.last_time,
+         CASE WHEN s.n_points > 2500 THEN 'capped'
+              WHEN s.n_points = 0 OR c.bad_at IS NOT NULL THEN 'quarantined' ELSE 'accepted' END AS status
+  FROM sized s LEFT JOIN checks c USING (path))
+"""
+
+QUARANTINE_BAD_FILES_SQL = f"""
+WITH {_PLT_STEPS_SQL}
+SELECT path,
+       CASE WHEN n_points = 0 THEN 'no_points' WHEN short_at IS NOT NULL THEN 'short_line' ELSE 'bad_value' END
+         AS reason,
+       (CASE WHEN n_points = 0 THEN NULL WHEN short_at IS NOT NULL THEN short_at ELSE bad_at END)::INT AS line_no
+FROM outcome WHERE status = 'quarantined'
+"""
+
+_LABEL_STEPS_SQL = r"""
+label_latest AS (
+  SELECT path, arg_max(content, modified_at) AS content FROM label_files
+  WHERE regexp_matches(path, '^Data/[^/]+/labels\.txt$') GROUP BY path),
+label_lines AS (
+  SELECT regexp_extract(path, '^Data/([^/]+)/labels\.txt$', 1) AS user_id, i AS pos,
+         regexp_extract_all(ls[i], '[^,\s]+') AS t
+  FROM (SELECT path, ls, unnest(range(2, len(ls) + 1)) AS i
+        FROM (SELECT path, string_split_regex(regexp_replace(content, '(\r\n|\r|\n)$', ''), '\r\n|\r|\n') AS ls
+              FROM label_latest))),
+label_rows AS (
+  SELECT user_id, pos, replace(t[1], '/', '') || replace(t[2], ':', '') AS stem,
+         {'s': CASE WHEN regexp_matches(t[1], '^\d{4}[-/]\d{1,2}[-/]\d{1,2}$') AND regexp_matches(t[2], '^\d{1,2}:\d{1,2}:\d{1,2}$')
+                    THEN try_strptime(replace(t[1], '/', '-') || ' ' || t[2], '%Y-%m-%d %H:%M:%S') END,
+          'e': CASE WHEN regexp_matches(t[3], '^\d{4}[-/]\d{1,2}[-/]\d{1,2}$') AND regexp_matches(t[4], '^\d{1,2}:\d{1,2}:\d{1,2}$')
+                    THEN try_strptime(replace(t[3], '/', '-') || ' ' || t[4], '%Y-%m-%d %H:%M:%S') END,
+          'm': lower(t[5])} AS v
+  FROM label_lines WHERE len(t) >= 5),
+parsed_labels AS (
+  SELECT user_id, stem, arg_max(v, pos) AS v FROM label_rows GROUP BY user_id, stem)
+"""
+
+PARSE_LABELS_SQL = f"""
+WITH {_LABEL_STEPS_SQL}
+SELECT user_id, stem, v.s AS start_date_time, v.e AS end_date_time, v.m AS transportation_mode FROM parsed_labels
+"""
+
+_LABELED_FILES_SQL = f"""
+WITH {_PLT_STEPS_SQL}, {_LABEL_STEPS_SQL},
+flags AS ({INGEST_USERS_SQL}),
+accepted AS (
+  SELECT regexp_extract(o.path, '^Data/([^/]+)/Trajectory/([^/]+)$', 1) AS user_id,
+         regexp_extract(o.path, '^Data/([^/]+)/Trajectory/([^/]+)$', 2) AS source_file, o.last_time
+  FROM outcome o WHERE o.status = 'accepted' AND regexp_matches(o.path, '^Data/[^/]+/Trajectory/[^/]+$')),
+files AS (
+  SELECT a.*, CASE WHEN regexp_matches(a.source_file, '.\\.[^.]*$')
+                   THEN regexp_replace(a.source_file, '\\.[^.]*$', '') ELSE a.source_file END AS stem
+  FROM accepted a JOIN flags f USING (user_id) WHERE f.has_labels)
+"""
+
+LABEL_MODE_MATCH_SQL = f"""
+{_LABELED_FILES_SQL}
+SELECT f.user_id, f.source_file, f.stem,
+       CASE WHEN l.stem IS NULL THEN 'no_label' WHEN l.v.e = f.last_time THEN 'matched' ELSE 'end_mismatch' END
+         AS outcome,
+       CASE WHEN l.v.e = f.last_time THEN l.v.m END AS transportation_mode,
+       l.v.e AS label_end
+FROM files f LEFT JOIN parsed_labels l ON l.user_id = f.user_id AND l.stem = f.stem
+"""
+
+UNMATCHED_LABELS_SQL = f"""
+{_LABELED_FILES_SQL}
+SELECT l.user_id, l.stem, l.v.m AS transportation_mode,
+       CASE WHEN count(f.stem) = 0 THEN 'no_trajectory' ELSE 'end_mismatch' END AS reason
+FROM parsed_labels l JOIN flags g ON g.user_id = l.user_id AND g.has_labels
+LEFT JOIN files f ON f.user_id = l.user_id AND f.stem = l.stem
+GROUP BY l.user_id, l.stem, l.v.m
+HAVING NOT coalesce(bool_or(f.last_time = l.v.e), false)
+"""
+
+RAW_FILE_INVENTORY_SQL = f"""
+WITH {_PLT_STEPS_SQL},
+u AS ({DISCOVER_USERS_SQL}),
+per AS (
+  SELECT regexp_extract(path, '^Data/([^/]+)/Trajectory/[^/]+$', 1) AS user_id, count(*) AS n_files,
+         count(*) FILTER (WHERE status = 'accepted') AS n_accepted,
+         count(*) FILTER (WHERE status = 'capped') AS n_capped,
+         count(*) FILTER (WHERE status = 'quarantined') AS n_quarantined,
+         coalesce(sum(n_points) FILTER (WHERE status = 'accepted'), 0) AS n_points,
+         count(*) FILTER (WHERE n_versions > 1) AS n_redelivered
+  FROM outcome WHERE regexp_matches(path, '^Data/[^/]+/Trajectory/[^/]+$') GROUP BY 1)
+SELECT u.user_id, coalesce(n_files, 0)::BIGINT AS n_files, coalesce(n_accepted, 0)::BIGINT AS n_accepted,
+       coalesce(n_capped, 0)::BIGINT AS n_capped, coalesce(n_quarantined, 0)::BIGINT AS n_quarantined,
+       coalesce(n_points, 0)::BIGINT AS n_points, coalesce(n_redelivered, 0)::BIGINT AS n_redelivered
+FROM u LEFT JOIN per USING (user_id)
+"""
