@@ -9,7 +9,7 @@ from geotrail.functions.text import (
     split_lines,
     tokenize,
 )
-from geotrail.functions.time import seconds_between
+from geotrail.functions.time import hour_start, seconds_between
 
 __all__ = [
     "cell_index",
@@ -17,6 +17,7 @@ __all__ = [
     "file_name",
     "file_stem",
     "haversine_km",
+    "hour_start",
     "in_cell",
     "label_stem",
     "parse_datetime",

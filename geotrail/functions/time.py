@@ -4,7 +4,27 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 
+def epoch_seconds(ts) -> Column:
+    """Whole seconds from 1970-01-01 00:00:00 to a zone-free timestamp.
+
+    Computed from the value's own date and clock fields, so it does not depend
+    on the session time zone (Spark's ``timestamp_diff`` on zone-free values
+    does, and is off by an hour across a daylight-saving change)."""
+    t = F.col(ts) if isinstance(ts, str) else ts
+    days = F.datediff(F.to_date(t), F.lit("1970-01-01").cast("date")).cast("bigint")
+    return days * 86400 + F.hour(t) * 3600 + F.minute(t) * 60 + F.second(t)
+
+
 def seconds_between(start, end) -> Column:
     """Signed whole seconds from start to end (end - start); null if either is null."""
-    return F.timestamp_diff("SECOND", F.col(start) if isinstance(start, str) else start,
-                            F.col(end) if isinstance(end, str) else end)
+    return epoch_seconds(end) - epoch_seconds(start)
+
+
+def hour_start(ts) -> Column:
+    """A zone-free timestamp truncated to its hour.
+
+    Built from the value's own fields, so the result does not depend on the
+    session time zone (``date_trunc`` returns a zoned timestamp and would move
+    local times inside a daylight-saving gap)."""
+    t = F.col(ts) if isinstance(ts, str) else ts
+    return F.make_timestamp_ntz(F.year(t), F.month(t), F.dayofmonth(t), F.hour(t), F.lit(0), F.lit(0))
