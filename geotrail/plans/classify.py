@@ -50,7 +50,7 @@ def mode_classifier(
 ) -> DataFrame:
     """Predicted mode for every activity with movement, with hold-out flags.
 
-    When ``model_path`` is given, the fitted pipeline is saved there and the
+    When ``model_path`` is given (a folder that must not exist yet), the fitted pipeline is saved there and the
     hold-out accuracy (with the majority-mode baseline) is written beside it
     as ``metrics.json``.
     """
@@ -68,10 +68,10 @@ def mode_classifier(
     scored = model.transform(table)
     result = scored.select("activity_id", "is_holdout", "predicted_mode")
     if model_path:
-        model.write().overwrite().save(f"{model_path.rstrip('/')}/model")
+        model.write().save(f"{model_path.rstrip('/')}/model")
         metrics = holdout_metrics(table, result, train)
         spark = table.sparkSession
-        spark.createDataFrame([(json.dumps(metrics),)], "value string").coalesce(1).write.mode("overwrite").text(
+        spark.createDataFrame([(json.dumps(metrics),)], "value string").coalesce(1).write.text(
             f"{model_path.rstrip('/')}/metrics.json"
         )
     return result

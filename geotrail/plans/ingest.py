@@ -518,14 +518,15 @@ def _counts_frame(spark, counts: dict[str, int]) -> DataFrame:
 
 
 def load_dataset(
-    raw: RawDataset, output_root: str, mode: str = "overwrite", max_points: int = MAX_POINTS,
+    raw: RawDataset, output_root: str, mode: str = "errorifexists", max_points: int = MAX_POINTS,
     stop_at_user: str | None = None, before_cutoff: str | None = None, on_bad_file: str = "quarantine",
 ) -> DataFrame:
     """Load the raw dataset into the three tables under ``output_root``.
 
     Files over the cap are dropped; malformed files are left out of all three
     tables and written to ``quarantine.parquet`` with their reason. ``mode`` is
-    Spark's save mode. ``stop_at_user`` loads only users whose id sorts before
+    Spark's save mode; the default refuses to replace existing tables, and
+    ``"overwrite"`` replaces them. ``stop_at_user`` loads only users whose id sorts before
     it (empty or None loads everyone). ``on_bad_file='fail'`` stops the load
     before writing, naming the first malformed file. Returns the rows written
     per table.
@@ -537,7 +538,7 @@ def load_dataset(
     return _counts_frame(spark, _write_load(spark, job, output_root, mode, on_bad_file))
 
 
-def partial_load(raw: RawDataset, output_root: str, stop_at_user: str, mode: str = "overwrite",
+def partial_load(raw: RawDataset, output_root: str, stop_at_user: str, mode: str = "errorifexists",
                  max_points: int = MAX_POINTS) -> DataFrame:
     """Load only the users whose id sorts before ``stop_at_user``."""
     return load_dataset(raw, output_root, mode, max_points, stop_at_user=stop_at_user)
@@ -562,7 +563,7 @@ def resume_ingest(
     before = F.col("user_id") < F.lit(resume_from_user)
     # Rows of the interrupted run at or after the resume point are not trusted.
     for name, df in existing.as_dict().items():
-        write_table(df.where(before), output_root, name, "overwrite")
+        write_table(df.where(before), output_root, name)
     job = Ingest(raw, max_points, from_user=resume_from_user)
     _write_load(spark, job, output_root, "append")
     written = read_tables(spark, output_root)
@@ -622,15 +623,15 @@ def upsert_redelivered_files(
         trackpoints = existing.trackpoints.join(
             changed_keys.select("activity_id"), "activity_id", "left_anti"
         ).unionByName(job.trackpoints.drop("source_file"))
-        write_table(existing.users, output_root, "users", "overwrite")
-        write_table(activities, output_root, "activities", "overwrite")
-        write_table(trackpoints, output_root, "trackpoints", "overwrite")
+        write_table(existing.users, output_root, "users")
+        write_table(activities, output_root, "activities")
+        write_table(trackpoints, output_root, "trackpoints")
         parsed = parse_trajectory_files(after.select(
             "path", F.col("new_content").alias("content"), F.col("new_modified_at").alias("modified_at")
         ), max_points).select("path", F.when(F.col("status") == "accepted", F.col("n_points")).alias("n_points"))
         result = actions.select("path", "action").join(parsed, "path", "left")
         out = f"{output_root.rstrip('/')}/upsert_actions.parquet"
-        result.write.mode("overwrite").parquet(out)
+        result.write.parquet(out)
     finally:
         actions.unpersist()
     return spark.read.parquet(out)

@@ -132,10 +132,11 @@ FROM trackpoints GROUP BY activity_id, seq HAVING count(*) > 1
 """
 
 
-def table_round_trip(tables: LoadedTables, output_root: str, mode: str = "overwrite") -> DataFrame:
+def table_round_trip(tables: LoadedTables, output_root: str, mode: str = "errorifexists") -> DataFrame:
     """Write the three tables with their declared schemas, read them back with
     the same schemas, and compare the rows as multisets (repeats included,
-    nulls equal to nulls)."""
+    nulls equal to nulls). ``mode`` is Spark's save mode; the default refuses
+    to replace existing tables."""
     spark = tables.users.sparkSession
     written = {}
     for name, df in tables.as_dict().items():
@@ -201,7 +202,7 @@ def cascade_delete(
         tables.trackpoints.join(removed, "activity_id", "left_anti"),
     )
     for name, df in after.as_dict().items():
-        write_table(df, output_root, name, "overwrite")
+        write_table(df, output_root, name)
     back = read_tables(spark, output_root).as_dict()
     out = None
     for name, df in tables.as_dict().items():

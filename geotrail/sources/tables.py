@@ -65,14 +65,17 @@ def clustered(df: DataFrame, name: str) -> DataFrame:
     return df
 
 
-def write_table(df: DataFrame, root: str, name: str, mode: str = "overwrite") -> str:
-    """Write a table with its declared schema; ``mode`` is Spark's save mode."""
+def write_table(df: DataFrame, root: str, name: str, mode: str = "errorifexists") -> str:
+    """Write a table with its declared schema; ``mode`` is Spark's save mode.
+
+    The default refuses to replace an existing table; pass ``"overwrite"`` to
+    replace it or ``"append"`` to add to it."""
     path = table_path(root, name)
     clustered(conform(df, name), name).write.mode(mode).parquet(path)
     return path
 
 
-def write_tables(tables: LoadedTables, root: str, mode: str = "overwrite") -> None:
+def write_tables(tables: LoadedTables, root: str, mode: str = "errorifexists") -> None:
     for name, df in tables.as_dict().items():
         write_table(df, root, name, mode)
 

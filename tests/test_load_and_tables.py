@@ -48,7 +48,7 @@ def test_load_is_repeatable_in_overwrite_mode(spark, raw, loaded, tmp_path):
     out, _ = loaded
     again = str(tmp_path)
     I.load_dataset(raw, again)
-    I.load_dataset(raw, again)
+    I.load_dataset(raw, again, mode="overwrite")
     a, b = read_tables(spark, out), read_tables(spark, again)
     for name in ("users", "activities", "trackpoints"):
         assert multiset_equal(getattr(a, name), getattr(b, name))
@@ -79,8 +79,8 @@ def test_empty_stop_user_loads_everyone(spark, raw, loaded, tmp_path):
 
 def test_table_round_trip(spark, odd, tmp_path):
     t = read_tables(spark, odd)
-    for _ in range(2):
-        rows = T.table_round_trip(t, str(tmp_path)).collect()
+    rows = T.table_round_trip(t, str(tmp_path)).collect()
+    rows = T.table_round_trip(t, str(tmp_path), mode="overwrite").collect()
     assert {r.table_name: (r.rows_written == r.rows_read, r.same_content) for r in rows} == {
         "users": (True, True), "activities": (True, True), "trackpoints": (True, True)}
 
@@ -131,3 +131,11 @@ def test_mode_classifier_quality_and_holdout(spark, tmp_path):
     a = {r.activity_id: r.predicted_mode for r in pred.collect()}
     b = {r.activity_id: r.predicted_mode for r in again.collect()}
     assert a == b
+
+
+def test_existing_tables_are_not_replaced_by_default(spark, raw, tmp_path):
+    from pyspark.errors import AnalysisException
+
+    I.load_dataset(raw, str(tmp_path))
+    with pytest.raises(AnalysisException):
+        I.load_dataset(raw, str(tmp_path))
