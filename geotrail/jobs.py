@@ -401,3 +401,9 @@ def stay_points(spark, data_dir):
     from geotrail.plans.stays import stay_points as stays
 
     return stays(*_pa(spark, data_dir))
+
+
+def significant_places(spark, data_dir):
+    from geotrail.plans.stays import significant_places as places
+
+    return places(*_pa(spark, data_dir))
