@@ -131,3 +131,16 @@ def test_movement(golden):
     assert rows(M.top_altitude_gain(p, a)) == [("000", 12.0), ("010", 10.0), ("112", 5.0)]
     assert sorted(rows(M.invalid_activities(p, a))) == [("000", 2, 1), ("010", 1, 1), ("112", 1, 1)]
     assert sorted(rows(M.users_at_location(p, a))) == [("000",), ("010",)]
+
+
+def test_tree_with_empty_trajectory_folder_and_no_labels(spark, tmp_path):
+    # made-up tree: 050 has an empty Trajectory folder, 060 has none, 070 one file
+    (tmp_path / "Data" / "050" / "Trajectory").mkdir(parents=True)
+    (tmp_path / "Data" / "060").mkdir(parents=True)
+    (tmp_path / "Data" / "070" / "Trajectory").mkdir(parents=True)
+    (tmp_path / "Data" / "070" / "Trajectory" / "20100101000000.plt").write_text(
+        plt([(1, 2, 3, "2010-01-01", "00:00:00")]))
+    raw = read_raw_tree(spark, str(tmp_path))
+    assert sorted(r.user_id for r in I.discover_users(raw.data_dirs).collect()) == ["050", "070"]
+    counts = {r.table_name: r.n_rows for r in I.load_dataset(raw, str(tmp_path / "out")).collect()}
+    assert counts == {"users": 2, "activities": 1, "trackpoints": 1}
