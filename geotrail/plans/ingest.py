@@ -20,6 +20,7 @@ produces the same ids as one uninterrupted load.
 
 from __future__ import annotations
 
+import logging
 from dataclasses import dataclass
 from functools import cached_property
 
@@ -41,6 +42,8 @@ from geotrail.sources.raw import RawDataset
 from geotrail.session import materialize
 from geotrail.sources.tables import write_table
 
+LOG = logging.getLogger(__name__)
+
 TRAJECTORY_PATH = r"^Data/([^/]+)/Trajectory/([^/]+)$"
 LABELS_PATH = r"^Data/([^/]+)/labels\.txt$"
 USER_DIR = r"^Data/([^/]+)$"
@@ -563,6 +566,10 @@ def resume_ingest(
     before = F.col("user_id") < F.lit(resume_from_user)
     # Rows of the interrupted run at or after the resume point are not trusted.
     for name, df in existing.as_dict().items():
+        leftover = df.where(~before).count()
+        if leftover:
+            LOG.info("resume from %s: discarding %d %s rows left by the interrupted run",
+                     resume_from_user, leftover, name)
         write_table(df.where(before), output_root, name)
     job = Ingest(raw, max_points, from_user=resume_from_user)
     _write_load(spark, job, output_root, "append")
