@@ -25,6 +25,7 @@ from dataclasses import dataclass
 from functools import cached_property
 
 from pyspark import StorageLevel
+from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -52,24 +53,74 @@ TRAJECTORY_DIR = r"^Data/([^/]+)/Trajectory$"
 MIN_POINT_TOKENS = 7
 
 
-def latest_versions(files: DataFrame) -> DataFrame:
-    """One row per path: the content of its latest delivery, when that was,
-    and how many distinct deliveries the path had.
+# Re-delivered paths are broadcast to the file scan only up to this many.
+BROADCAST_MAX_PATHS = 2_000_000
+
 
-    Copies of a delivery are combined map-side before the exchange on path.
-    Parsing a file costs far more CPU than its size in bytes suggests, so
-    when the input has fewer splits than the cluster has cores, the latest
-    versions are spread round-robin over the cores; a large input keeps its
-    many partitions and pays no extra exchange."""
-    latest = files.groupBy("path").agg(
+def _spread(latest: DataFrame, files: DataFrame) -> DataFrame:
+    """Parsing costs far more CPU than a file's size in bytes suggests: when
+    the input has fewer splits than the cluster has cores, spread the files
+    round-robin over the cores. A large input keeps its partitions."""
+    cores = files.sparkSession.sparkContext.defaultParallelism
+    if files.rdd.getNumPartitions() < cores:
+        return latest.repartition(2 * cores)
+    return latest
+
+
+def _latest_by_aggregate(files: DataFrame) -> DataFrame:
+    """Latest version per path by one aggregate; copies combine map-side."""
+    return files.groupBy("path").agg(
         F.max_by("content", "modified_at").alias("content"),
         F.max("modified_at").alias("modified_at"),
         F.count_distinct("modified_at").alias("n_versions"),
     )
-    cores = files.sparkSession.sparkContext.defaultParallelism
-    if files.rdd.getNumPartitions() < cores:
-        latest = latest.repartition(2 * cores)
-    return latest
+
+
+def latest_versions(files: DataFrame) -> DataFrame:
+    """One row per path: the content of its latest delivery, when that was,
+    and how many distinct deliveries the path had.
+
+    For files read from storage, file contents are never shuffled: a small
+    aggregate over (path, modified_at, source file, row index) picks one copy
+    of the latest delivery of every path delivered more than once; those
+    paths are materialized, counted, and joined back to the scan (broadcast
+    when their count is within ``BROADCAST_MAX_PATHS``), so every other row
+    stays where it was read. Frames without file metadata (built in memory,
+    streaming micro-batches) use one aggregate instead."""
+    try:
+        ident = files.select(
+            "path", "modified_at",
+            F.col("_metadata.file_path").alias("_file"), F.col("_metadata.row_index").alias("_row"),
+        )
+    except AnalysisException:
+        return _spread(_latest_by_aggregate(files), files)
+    per_path = ident.groupBy("path").agg(
+        F.count("*").alias("_copies"),
+        F.count_distinct("modified_at").alias("_versions"),
+        F.max(F.struct("modified_at", "_file", "_row")).alias("_pick"),
+    )
+    repeated = materialize(
+        per_path.where(F.col("_copies") > 1).select(
+            "path", "_versions", F.col("_pick._file").alias("_pick_file"), F.col("_pick._row").alias("_pick_row")
+        )
+    )
+    rows = files.select(
+        "path", "content", "modified_at",
+        F.col("_metadata.file_path").alias("_file"), F.col("_metadata.row_index").alias("_row"),
+    )
+    n_repeated = repeated.count()
+    if n_repeated == 0:
+        return _spread(rows.select("path", "content", "modified_at", F.lit(1).cast("bigint").alias("n_versions")),
+                       files)
+    side = F.broadcast(repeated) if n_repeated <= BROADCAST_MAX_PATHS else repeated
+    kept = rows.join(side, "path", "left").where(
+        F.col("_pick_file").isNull() | ((F.col("_file") == F.col("_pick_file")) & (F.col("_row") == F.col("_pick_row")))
+    )
+    return _spread(
+        kept.select("path", "content", "modified_at",
+                    F.coalesce("_versions", F.lit(1)).cast("bigint").alias("n_versions")),
+        files,
+    )
 
 
 def discover_users(data_dirs: DataFrame) -> DataFrame:

@@ -54,3 +54,13 @@ def test_points_exchanged_once_on_activity(spark, sf001, name):
     text = plan(getattr(jobs, name)(spark, sf001))
     keyed = re.findall(r"Exchange hashpartitioning\(activity_id#\d+L?, \d+\)", text)
     assert len(keyed) == 1, text
+
+
+def test_raw_file_contents_are_not_shuffled_by_path(spark, request):
+    from geotrail.plans import ingest as I
+    from geotrail.sources.raw import read_raw_tables
+
+    raw = read_raw_tables(spark, request.getfixturevalue("sf01"))
+    text = plan(I.parse_trajectory_files(raw.plt_files))
+    assert "hashpartitioning(path" not in text
+    assert "BroadcastHashJoin" in text
