@@ -24,37 +24,39 @@ def trajectory_window():
 def point_pairs(points: DataFrame, radius_km: float = EARTH_RADIUS_KM) -> DataFrame:
     """Every point with its predecessor's measures.
 
-    ``points`` must hold one row per (activity_id, seq). Adds ``prev_seq``,
-    ``distance_km`` (great-circle distance to the predecessor, null if either
-    end lacks coordinates), ``altitude_delta`` (null if either reading is null
-    or invalid, so an invalid reading breaks the chain) and ``gap_s`` (signed
-    seconds since the predecessor). The first point of an activity has a null
+    ``points`` must hold one row per (activity_id, seq). Adds ``prev_seq`` and,
+    for the columns present, ``distance_km`` (great-circle distance to the
+    predecessor, null if either end lacks coordinates; needs lat and lon),
+    ``altitude_delta`` (null if either reading is null or invalid, so an
+    invalid reading breaks the chain; needs altitude) and ``gap_s`` (signed
+    seconds since the predecessor; needs date_time). Callers shuffle only the
+    columns their question needs. The first point of an activity has a null
     ``prev_seq`` and null measures.
     """
     w = trajectory_window()
-    prev = {c: F.lag(c).over(w) for c in ("seq", "lat", "lon", "altitude", "date_time")}
+    cols = set(points.columns)
+    lagged = [c for c in ("lat", "lon", "altitude", "date_time") if c in cols]
     with_prev = points.select(
-        "*",
-        prev["seq"].alias("prev_seq"),
-        prev["lat"].alias("_prev_lat"),
-        prev["lon"].alias("_prev_lon"),
-        prev["altitude"].alias("_prev_alt"),
-        prev["date_time"].alias("_prev_time"),
-    )
-    valid = (
-        F.col("altitude").isNotNull()
-        & F.col("_prev_alt").isNotNull()
-        & (F.col("altitude") != INVALID_ALTITUDE)
-        & (F.col("_prev_alt") != INVALID_ALTITUDE)
-    )
-    return with_prev.select(
-        *[c for c in with_prev.columns if not c.startswith("_prev")],
-        haversine_km(F.col("_prev_lat"), F.col("_prev_lon"), F.col("lat"), F.col("lon"), radius_km).alias(
-            "distance_km"
-        ),
-        F.when(valid, F.col("altitude") - F.col("_prev_alt")).cast("int").alias("altitude_delta"),
-        seconds_between(F.col("_prev_time"), F.col("date_time")).alias("gap_s"),
+        "*", F.lag("seq").over(w).alias("prev_seq"), *[F.lag(c).over(w).alias(f"_prev_{c}") for c in lagged]
     )
+    measures = []
+    if {"lat", "lon"} <= cols:
+        measures.append(
+            haversine_km(F.col("_prev_lat"), F.col("_prev_lon"), F.col("lat"), F.col("lon"), radius_km).alias(
+                "distance_km"
+            )
+        )
+    if "altitude" in cols:
+        valid = (
+            F.col("altitude").isNotNull()
+            & F.col("_prev_altitude").isNotNull()
+            & (F.col("altitude") != INVALID_ALTITUDE)
+            & (F.col("_prev_altitude") != INVALID_ALTITUDE)
+        )
+        measures.append(F.when(valid, F.col("altitude") - F.col("_prev_altitude")).cast("int").alias("altitude_delta"))
+    if "date_time" in cols:
+        measures.append(seconds_between(F.col("_prev_date_time"), F.col("date_time")).alias("gap_s"))
+    return with_prev.select(*[c for c in with_prev.columns if not c.startswith("_prev")], *measures)
 
 
 def segments(trackpoints: DataFrame) -> DataFrame:

@@ -8,18 +8,21 @@ from pyspark.sql import functions as F
 from geotrail.sources.tables import distinct_activities, distinct_points
 
 
-def points_with_user(trackpoints: DataFrame, activities: DataFrame, *extra: str) -> DataFrame:
+def points_with_user(
+    trackpoints: DataFrame, activities: DataFrame, *extra: str, columns: tuple[str, ...] | None = None
+) -> DataFrame:
     """Trackpoints of known activities, one row per (activity_id, seq), with
     the owning user taken from activities (not the point's own copy).
 
     ``extra`` names further activity columns to carry along, such as
-    ``transportation_mode``. Points are de-duplicated first, on their numeric
+    ``transportation_mode``; ``columns`` names the point columns to keep
+    (activity_id and seq included), by default all analysed ones. Points are de-duplicated first, on their numeric
     columns only, after one exchange on activity_id; the join (broadcast when
     the activities are small, sort-merge otherwise) keeps that partitioning,
     so a per-activity window that follows needs no further shuffle.
     """
     acts = distinct_activities(activities, "activity_id", "user_id", *extra)
-    return distinct_points(trackpoints).join(acts, "activity_id", "inner")
+    return distinct_points(trackpoints, *(columns or ())).join(acts, "activity_id", "inner")
 
 
 def selected_activity_ids(

@@ -59,9 +59,19 @@ JOIN (SELECT DISTINCT activity_id, user_id FROM activities) a USING (activity_id
 """
 
 
-def user_point_pairs(trackpoints: DataFrame, activities: DataFrame, *extra: str) -> DataFrame:
-    """Pairs over points of known activities, with the activity's user."""
-    return point_pairs(points_with_user(trackpoints, activities, *extra))
+KEYS = ("activity_id", "seq")
+TIMES = (*KEYS, "date_time")
+PLACES = (*KEYS, "lat", "lon")
+ALTITUDES = (*KEYS, "altitude")
+MOVES = (*KEYS, "lat", "lon", "date_time")
+
+
+def user_point_pairs(
+    trackpoints: DataFrame, activities: DataFrame, *extra: str, columns: tuple[str, ...] | None = None
+) -> DataFrame:
+    """Pairs over points of known activities, with the activity's user;
+    ``columns`` limits the point columns shuffled (and so the measures)."""
+    return point_pairs(points_with_user(trackpoints, activities, *extra, columns=columns))
 
 
 def points_with_user_table(trackpoints: DataFrame, activities: DataFrame) -> DataFrame:
@@ -88,7 +98,7 @@ def distance_travelled(
     """Kilometres one user covered in one mode, summed over consecutive points
     of the selected activities and rounded to 3 decimals (0.0 if none)."""
     selected = selected_activity_ids(activities, user_id, mode, year)
-    points = distinct_points(trackpoints.join(selected, "activity_id", "left_semi"))
+    points = distinct_points(trackpoints.join(selected, "activity_id", "left_semi"), *PLACES)
     total = point_pairs(points).agg(F.sum("distance_km").alias("d"))
     return total.select(F.round(F.coalesce("d", F.lit(0.0)), 3).alias("distance_km"))
 
@@ -111,7 +121,7 @@ def altitude_gain_by_user(trackpoints: DataFrame, activities: DataFrame, scale:
     """Summed rises between consecutive valid altitude readings, per user.
 
     ``scale`` converts the stored unit (feet); 0.3048 reports metres."""
-    pairs = user_point_pairs(trackpoints, activities).where(F.col("altitude_delta") > 0)
+    pairs = user_point_pairs(trackpoints, activities, columns=ALTITUDES).where(F.col("altitude_delta") > 0)
     return pairs.groupBy("user_id").agg(
         (F.sum("altitude_delta").cast("double") * F.lit(float(scale))).alias("altitude_gain")
     )
@@ -136,7 +146,7 @@ SELECT * FROM ({ALTITUDE_GAIN_BY_USER_SQL}) ORDER BY altitude_gain DESC, user_id
 
 def recording_gaps(trackpoints: DataFrame, activities: DataFrame, min_gap_s: int = MIN_GAP_S) -> DataFrame:
     """Every point recorded at least ``min_gap_s`` seconds after its predecessor."""
-    pairs = user_point_pairs(trackpoints, activities)
+    pairs = user_point_pairs(trackpoints, activities, columns=TIMES)
     return pairs.where(F.col("gap_s") >= min_gap_s).select("user_id", "activity_id", "seq", "gap_s")
 
 
@@ -146,10 +156,15 @@ SELECT user_id, activity_id, seq, gap_s::BIGINT AS gap_s FROM ({USER_PAIRS_SQL})
 
 
 def invalid_activities(trackpoints: DataFrame, activities: DataFrame, min_gap_s: int = MIN_GAP_S) -> DataFrame:
-    """Per user with gaps: the number of gaps and of activities holding one."""
+    """Per user with gaps: the number of gaps and of activities holding one.
+
+    Gaps are first counted per (activity_id, user_id), which the activity
+    partitioning of the pairs already satisfies (no exchange), so the
+    distinct-activity count needs no separate distinct aggregation."""
     gaps = recording_gaps(trackpoints, activities, min_gap_s)
-    return gaps.groupBy("user_id").agg(
-        F.count("*").alias("n_gaps"), F.count_distinct("activity_id").alias("n_invalid_activities")
+    per_activity = gaps.groupBy("activity_id", "user_id").agg(F.count("*").alias("n"))
+    return per_activity.groupBy("user_id").agg(
+        F.sum("n").cast("bigint").alias("n_gaps"), F.count("*").alias("n_invalid_activities")
     )
 
 
@@ -168,7 +183,7 @@ def users_at_location(
     The cell filter runs on trackpoints before the join, and its coordinate
     box is pushed down to the Parquet scan."""
     in_target = trackpoints.where(in_cell("lat", "lon", lat, lon, decimals))
-    return points_with_user(in_target, activities).select("user_id").distinct()
+    return points_with_user(in_target, activities, columns=KEYS).select("user_id").distinct()
 
 
 USERS_AT_LOCATION_SQL = """
@@ -217,7 +232,7 @@ WHERE activity_id IN (SELECT activity_id FROM activities
 def activity_bounds_from_points(trackpoints: DataFrame, activities: DataFrame) -> DataFrame:
     """Start and end recomputed from the first and last point in file order,
     with the time range and whether they equal the stored bounds."""
-    bounds = distinct_points(trackpoints).groupBy("activity_id").agg(
+    bounds = distinct_points(trackpoints, *TIMES).groupBy("activity_id").agg(
         F.count("*").alias("n_points"),
         F.min_by("date_time", "seq").alias("first_time"),
         F.max_by("date_time", "seq").alias("last_time"),
@@ -261,9 +276,12 @@ def _per_activity_pair_stats(pairs: DataFrame, speed_quantiles: bool = False) ->
         F.coalesce(F.sum(F.when(positive, F.col("gap_s"))), F.lit(0)).cast("bigint").alias("elapsed_s"),
         F.max(F.when(positive & F.col("distance_km").isNotNull(), speed)).alias("max_kmh"),
         F.count(F.when(F.col("gap_s") >= MIN_GAP_S, 1)).alias("n_long_gaps"),
-        F.avg(
-            F.when(F.col("altitude").isNull() | (F.col("altitude") == INVALID_ALTITUDE), 1.0).otherwise(0.0)
-        ).alias("invalid_altitude_share"),
+        *(
+            [F.avg(
+                F.when(F.col("altitude").isNull() | (F.col("altitude") == INVALID_ALTITUDE), 1.0).otherwise(0.0)
+            ).alias("invalid_altitude_share")]
+            if "altitude" in pairs.columns else []
+        ),
     )
 
 
@@ -273,7 +291,7 @@ def _avg_kmh():
 
 def activity_path_length(trackpoints: DataFrame) -> DataFrame:
     """Path length in km of every activity of trackpoints (0.0 for one point)."""
-    stats = _per_activity_pair_stats(point_pairs(distinct_points(trackpoints)))
+    stats = _per_activity_pair_stats(point_pairs(distinct_points(trackpoints, *MOVES)))
     return stats.select("activity_id", "n_points", "distance_km")
 
 
@@ -285,7 +303,7 @@ FROM ({PAIRS_SQL}) GROUP BY activity_id
 
 def activity_size_histogram(trackpoints: DataFrame, bucket: int = 100) -> DataFrame:
     """Activities and points per size bucket of ``bucket`` points."""
-    sizes = distinct_points(trackpoints).groupBy("activity_id").agg(F.count("*").alias("n"))
+    sizes = distinct_points(trackpoints, *KEYS).groupBy("activity_id").agg(F.count("*").alias("n"))
     return sizes.groupBy(
         (F.floor(F.col("n") / F.lit(bucket)) * F.lit(bucket)).cast("bigint").alias("bucket_start")
     ).agg(F.count("*").alias("n_activities"), F.sum("n").cast("bigint").alias("n_points"))
@@ -301,7 +319,7 @@ GROUP BY 1
 
 def activity_speed_stats(trackpoints: DataFrame) -> DataFrame:
     """Average and peak speed of every activity with at least one pair."""
-    stats = _per_activity_pair_stats(point_pairs(distinct_points(trackpoints)))
+    stats = _per_activity_pair_stats(point_pairs(distinct_points(trackpoints, *MOVES)))
     return stats.where(F.col("n_pairs") > 0).select(
         "activity_id", "distance_km", "elapsed_s", _avg_kmh().alias("avg_kmh"), "max_kmh"
     )
@@ -362,7 +380,7 @@ def mode_speed_profile(activities: DataFrame, trackpoints: DataFrame) -> DataFra
     ).select(
         "activity_id", F.lower("transportation_mode").alias("transportation_mode")
     )
-    moving = point_pairs(distinct_points(trackpoints.join(moded, "activity_id", "left_semi")))
+    moving = point_pairs(distinct_points(trackpoints.join(moded, "activity_id", "left_semi"), *MOVES))
     stats = _per_activity_pair_stats(moving)
     per_act = moded.join(stats, "activity_id", "left").select(
         "transportation_mode",
@@ -427,7 +445,7 @@ GROUP BY 1, 2, 3
 
 def daily_distance_by_user(trackpoints: DataFrame, activities: DataFrame) -> DataFrame:
     """Kilometres per (user, calendar day of the later point)."""
-    pairs = user_point_pairs(trackpoints, activities).where(
+    pairs = user_point_pairs(trackpoints, activities, columns=MOVES).where(
         F.col("distance_km").isNotNull() & F.col("date_time").isNotNull()
     )
     return pairs.groupBy("user_id", F.to_date("date_time").alias("day")).agg(
@@ -443,7 +461,7 @@ FROM ({USER_PAIRS_SQL}) WHERE distance_km IS NOT NULL AND date_time IS NOT NULL
 
 def user_first_last_seen(trackpoints: DataFrame, activities: DataFrame) -> DataFrame:
     """First and last point time, recording days and points of each user."""
-    pts = points_with_user(trackpoints, activities).where(F.col("date_time").isNotNull())
+    pts = points_with_user(trackpoints, activities, columns=TIMES).where(F.col("date_time").isNotNull())
     return pts.groupBy("user_id").agg(
         F.min("date_time").alias("first_seen"),
         F.max("date_time").alias("last_seen"),
@@ -461,7 +479,9 @@ FROM ({POINTS_WITH_USER_SQL}) WHERE date_time IS NOT NULL GROUP BY user_id
 
 def user_bounding_boxes(trackpoints: DataFrame, activities: DataFrame) -> DataFrame:
     """Coordinate extent and point count of each user's located points."""
-    pts = points_with_user(trackpoints, activities).where(F.col("lat").isNotNull() & F.col("lon").isNotNull())
+    pts = points_with_user(trackpoints, activities, columns=PLACES).where(
+        F.col("lat").isNotNull() & F.col("lon").isNotNull()
+    )
     return pts.groupBy("user_id").agg(
         F.min("lat").alias("min_lat"), F.max("lat").alias("max_lat"),
         F.min("lon").alias("min_lon"), F.max("lon").alias("max_lon"),
@@ -478,7 +498,7 @@ FROM ({POINTS_WITH_USER_SQL}) WHERE lat IS NOT NULL AND lon IS NOT NULL GROUP BY
 
 def invalid_altitude_share(trackpoints: DataFrame, activities: DataFrame) -> DataFrame:
     """Share of each user's points whose altitude is invalid or missing."""
-    pts = points_with_user(trackpoints, activities)
+    pts = points_with_user(trackpoints, activities, columns=ALTITUDES)
     bad = F.col("altitude").isNull() | (F.col("altitude") == INVALID_ALTITUDE)
     agg = pts.groupBy("user_id").agg(F.count("*").alias("n_points"), F.count(F.when(bad, 1)).alias("n_invalid"))
     return agg.select("*", (F.col("n_invalid") / F.col("n_points")).alias("share"))
@@ -494,7 +514,9 @@ FROM ({POINTS_WITH_USER_SQL}) GROUP BY user_id
 
 def timestamp_anomalies(trackpoints: DataFrame) -> DataFrame:
     """Per activity: repeated and backward timestamps between consecutive points."""
-    pairs = segments(trackpoints).where(F.col("gap_s").isNotNull())
+    pairs = point_pairs(distinct_points(trackpoints, *TIMES)).where(
+        F.col("prev_seq").isNotNull() & F.col("gap_s").isNotNull()
+    )
     agg = pairs.groupBy("activity_id").agg(
         F.count(F.when(F.col("gap_s") == 0, 1)).alias("n_repeats"),
         F.count(F.when(F.col("gap_s") < 0, 1)).alias("n_backward"),
@@ -517,7 +539,7 @@ def split_at_gaps(trackpoints: DataFrame, min_gap_s: int = MIN_GAP_S) -> DataFra
     """Trips of each activity, split where consecutive points are at least
     ``min_gap_s`` apart. The trip number is a running count over the same
     per-activity window as the pairs, so no further shuffle is needed."""
-    pairs = point_pairs(distinct_points(trackpoints))
+    pairs = point_pairs(distinct_points(trackpoints, *MOVES))
     starts = F.coalesce(F.col("gap_s") >= min_gap_s, F.lit(False))
     running = trajectory_window().rowsBetween(Window.unboundedPreceding, Window.currentRow)
     tripped = pairs.select(
