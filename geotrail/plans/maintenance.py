@@ -176,29 +176,38 @@ def sql_over_tables(spark: SparkSession, tables: LoadedTables, query: str = EXAM
     return spark.sql(query, args=args) if args else spark.sql(query)
 
 
+def _ids(spark: SparkSession, ids, column: str, ddl_type: str) -> DataFrame:
+    """Ids to delete as a one-column DataFrame: a DataFrame is used as given
+    (so id sets of any size stay distributed), a list becomes a small one."""
+    if isinstance(ids, DataFrame):
+        return ids.select(F.col(column).cast(ddl_type).alias(column)).distinct()
+    return spark.createDataFrame([(v,) for v in ids], f"{column} {ddl_type}").distinct()
+
+
 def cascade_delete(
-    tables: LoadedTables, output_root: str, user_ids: list[str] | tuple[str, ...] = ("000",),
-    activity_ids: list[int] | tuple[int, ...] = (),
+    tables: LoadedTables, output_root: str, user_ids=("000",), activity_ids=(),
 ) -> DataFrame:
     """Delete users and activities with everything that depends on them.
 
     Removes the listed users, every activity of a listed user, the listed
     activities, and every trackpoint of a removed activity; nothing else
-    changes. The three tables are rewritten under ``output_root``. Returns the
-    rows before and after per table.
+    changes. ``user_ids`` and ``activity_ids`` are lists or DataFrames with a
+    ``user_id`` / ``activity_id`` column; deletions are anti joins, so Spark
+    broadcasts the ids only when it measures them as small. The three tables
+    are written under ``output_root``. Returns the rows before and after per
+    table.
     """
     spark = tables.users.sparkSession
-    users_l = [str(u) for u in user_ids]
-    acts_l = [int(a) for a in activity_ids]
-    drop_user = F.col("user_id").isin(users_l) if users_l else F.lit(False)
-    drop_act = F.col("activity_id").isin(acts_l) if acts_l else F.lit(False)
-    removed = tables.activities.where(drop_user | drop_act).select("activity_id")
-    if acts_l:
-        removed = removed.unionByName(spark.createDataFrame([(a,) for a in acts_l], "activity_id bigint"))
-    removed = removed.distinct()
+    users_out = _ids(spark, user_ids, "user_id", "string")
+    listed_acts = _ids(spark, activity_ids, "activity_id", "bigint")
+    removed = (
+        tables.activities.join(users_out, "user_id", "left_semi").select("activity_id")
+        .unionByName(listed_acts)
+        .distinct()
+    )
     after = LoadedTables(
-        tables.users.where(~F.coalesce(drop_user, F.lit(False))),
-        tables.activities.where(~F.coalesce(drop_user | drop_act, F.lit(False))),
+        tables.users.join(users_out, "user_id", "left_anti"),
+        tables.activities.join(users_out, "user_id", "left_anti").join(listed_acts, "activity_id", "left_anti"),
         tables.trackpoints.join(removed, "activity_id", "left_anti"),
     )
     for name, df in after.as_dict().items():

@@ -101,6 +101,18 @@ def test_cascade_delete(spark, odd, tmp_path):
     assert counts["trackpoints"][1] == after.trackpoints.count()
 
 
+def test_cascade_delete_with_id_frames(spark, odd, tmp_path):
+    t = read_tables(spark, odd)
+    users = t.users.where("user_id IN ('000', '001')").select("user_id")
+    acts = t.activities.where("user_id = '002'").select("activity_id")
+    T.cascade_delete(t, str(tmp_path), users, acts).collect()
+    after = read_tables(spark, str(tmp_path))
+    gone = t.activities.where("user_id IN ('000', '001', '002')").select("activity_id").distinct()
+    assert multiset_equal(after.users, t.users.where("user_id NOT IN ('000', '001')"))
+    assert multiset_equal(after.activities, t.activities.where("user_id NOT IN ('000', '001', '002')"))
+    assert multiset_equal(after.trackpoints, t.trackpoints.join(gone, "activity_id", "left_anti"))
+
+
 def test_sql_over_tables(spark, odd):
     t = read_tables(spark, odd)
     df = T.sql_over_tables(spark, t, "SELECT count(DISTINCT user_id) AS n FROM users WHERE user_id >= :lo",
