@@ -64,3 +64,26 @@ def test_raw_file_contents_are_not_shuffled_by_path(spark, request):
     text = plan(I.parse_trajectory_files(raw.plt_files))
     assert "hashpartitioning(path" not in text
     assert "BroadcastHashJoin" in text
+
+
+def test_a_point_stored_many_times_is_combined_before_the_exchange(spark):
+    from pyspark.sql import functions as F
+
+    from geotrail.operators.pairs import segments
+    from geotrail.schema import TRACKPOINTS_SCHEMA
+
+    # made-up points: seq 2 of activity 1 is stored 200,000 times
+    base = spark.createDataFrame(
+        [("u", 1, s, 40.0 + s / 1000, 116.0, 10 * s, 0.0, None) for s in range(1, 5)], TRACKPOINTS_SCHEMA
+    )
+    copies = spark.range(200_000).select(
+        F.lit("u").alias("user_id"), F.lit(1).cast("bigint").alias("activity_id"), F.lit(2).alias("seq"),
+        F.lit(40.002).alias("lat"), F.lit(116.0).alias("lon"), F.lit(20).alias("altitude"),
+        F.lit(0.0).alias("date_days"), F.lit(None).cast("timestamp_ntz").alias("date_time"),
+    )
+    df = segments(base.unionByName(copies))
+    rows = sorted((r.seq, r.prev_seq, r.altitude_delta) for r in df.collect())
+    assert rows == [(2, 1, 10), (3, 2, 10), (4, 3, 10)]
+    text = plan(df)
+    first_exchange = text.rfind("Exchange")
+    assert "HashAggregate" in text[first_exchange:], "copies must be combined before the first exchange"
