@@ -115,11 +115,13 @@ def points_with_user(spark, data_dir):
 
 
 def distance_travelled(spark, data_dir):
+    """Kilometres user 112 walked, over all years."""
     p, a = _pa(spark, data_dir)
     return M.distance_travelled(a, p, "112", "walk")
 
 
 def distance_travelled_2008(spark, data_dir):
+    """Kilometres user 112 walked in activities that started in 2008."""
     p, a = _pa(spark, data_dir)
     return M.distance_travelled(a, p, "112", "walk", year=2008)
 
@@ -240,6 +242,8 @@ def approx_top_cells(spark, data_dir):
 
 
 def mode_classifier(spark, data_dir):
+    """Train on labeled activities, predict every activity; the model and its
+    hold-out accuracy are saved in a new folder under the shared root."""
     from geotrail.plans.classify import mode_classifier as classify
 
     p, a = _pa(spark, data_dir)
@@ -260,14 +264,17 @@ def duplicate_rows_report(spark, data_dir):
 
 
 def table_round_trip(spark, data_dir):
+    """Write the three tables to a new folder and compare what is read back."""
     return T.table_round_trip(read_tables(spark, data_dir), run_dir(spark, "round_trip"))
 
 
 def sql_over_tables(spark, data_dir):
+    """An example question (the 20 users with the most activities) as SQL over the tables."""
     return T.sql_over_tables(spark, read_tables(spark, data_dir))
 
 
 def cascade_delete(spark, data_dir):
+    """Delete user 000 with its activities and points, writing the result to a new folder."""
     return T.cascade_delete(read_tables(spark, data_dir), run_dir(spark, "cascade_delete"), ("000",), ())
 
 
@@ -329,6 +336,7 @@ def raw_file_inventory(spark, data_dir):
 
 
 def load_dataset(spark, data_dir):
+    """Load the raw dataset tables into users, activities and trackpoints in a new folder."""
     return I.load_dataset(_raw(spark, data_dir), run_dir(spark, "load_dataset"))
 
 
@@ -355,6 +363,7 @@ def _streams():
 
 
 def stream_mode_counts(spark, data_dir):
+    """Streams the activities table to completion; state and output go to a new folder."""
     sj, stream = _streams()
     return sj.stream_mode_counts(stream(spark, data_dir, "activities"), run_dir(spark, "stream_mode_counts"))
 
