@@ -1,12 +1,16 @@
 """Connected components of an undirected graph given as an edge DataFrame.
 
-Each vertex's label starts as itself; every round, a vertex takes the smallest
-label among itself and its neighbours, then jumps to its label's label
-(pointer jumping), which shortens long chains. When a round changes nothing,
-each vertex's label is the smallest vertex of its component. Labels are
-checkpointed every round so lineage stays short and a lost executor only
-repeats the last round. The driver loop only counts changed labels; no rows
-pass through it.
+Each vertex's label starts as the smallest vertex among itself and its
+neighbours; every round, a vertex takes the smallest label around it and then
+its label's label (pointer jumping), which shortens long chains. When a round
+changes nothing, each vertex's label is the smallest vertex of its component.
+Labels are checkpointed every round, so lineage stays short and a lost executor
+only repeats the last round. The driver only asks whether a label changed; no
+rows pass through it.
+
+All vertices of a large component end with the same label, so a label is never
+looked up by its value alone: the few labels that still point further are
+copied to ``SALTS`` keys, and the vertices are dealt over these.
 """
 
 from __future__ import annotations
@@ -16,16 +20,18 @@ from pyspark.sql import functions as F
 
 from geotrail.session import ensure_checkpoint_dir
 
+SALTS = 32
+
 
-def connected_components(edges: DataFrame, max_rounds: int = 100) -> DataFrame:
+def connected_components(edges: DataFrame) -> DataFrame:
     """Components of the graph whose edges are ``edges(src, dst)``.
 
     Vertex values may be any orderable type (strings, numbers, structs).
     Returns ``(vertex, component)``, one row per vertex that appears in an
-    edge, where ``component`` is the smallest vertex of its component.
+    edge with another vertex, where ``component`` is the smallest vertex of
+    its component.
     """
-    spark = edges.sparkSession
-    ensure_checkpoint_dir(spark)
+    ensure_checkpoint_dir(edges.sparkSession)
     both = (
         edges.select(F.col("src").alias("a"), F.col("dst").alias("b"))
         .unionByName(edges.select(F.col("dst").alias("a"), F.col("src").alias("b")))
@@ -33,42 +39,25 @@ def connected_components(edges: DataFrame, max_rounds: int = 100) -> DataFrame:
         .distinct()
         .checkpoint()
     )
-    labels = (
-        both.groupBy("a")
-        .agg(F.least(F.min("b"), F.first("a")).alias("label"))
-        .withColumnRenamed("a", "vertex")
-        .checkpoint()
-    )
-    for _ in range(max_rounds):
-        # smallest label among each vertex's neighbours
-        from_neighbours = (
-            both.join(labels.withColumnRenamed("vertex", "b"), "b")
-            .groupBy("a")
-            .agg(F.min("label").alias("n_label"))
-            .withColumnRenamed("a", "vertex")
-        )
-        stepped = labels.join(from_neighbours, "vertex", "left").select(
-            "vertex", F.least("label", "n_label").alias("label")
+    labels = both.groupBy(F.col("a").alias("vertex")).agg(F.min("b").alias("label")).select(
+        "vertex", F.least("vertex", "label").alias("label")
+    ).checkpoint()
+    while True:
+        around = both.join(labels.withColumnRenamed("vertex", "b"), "b").groupBy(F.col("a").alias("vertex")).agg(F.min("label").alias("near"))
+        stepped = labels.join(around, "vertex").select("vertex", F.least("label", "near").alias("label"), F.col("label").alias("old")).checkpoint()
+        # labels in use that point to a smaller one: none for the root of a finished component
+        further = (
+            stepped.where("vertex != label")
+            .select(F.col("vertex").alias("label"), F.col("label").alias("next"))
+            .join(stepped.select("label").distinct(), "label", "left_semi")
+            .withColumn("salt", F.explode(F.sequence(F.lit(0), F.lit(SALTS - 1))))
         )
-        # pointer jumping: adopt the label of the current label
         jumped = (
-            stepped.alias("s")
-            .join(stepped.alias("t"), F.col("s.label") == F.col("t.vertex"), "left")
-            .select(
-                F.col("s.vertex").alias("vertex"),
-                F.least(F.col("s.label"), F.col("t.label")).alias("label"),
-            )
+            stepped.withColumn("salt", F.pmod(F.hash("vertex"), F.lit(SALTS)))
+            .join(further, ["label", "salt"], "left")
+            .select("vertex", F.coalesce("next", "label").alias("label"), "old")
             .checkpoint()
         )
-        changed = (
-            jumped.join(labels.withColumnRenamed("label", "old"), "vertex")
-            .where(~F.col("label").eqNullSafe(F.col("old")))
-            .limit(1)
-            .count()
-        )
-        labels = jumped
-        if changed == 0:
-            break
-    else:
-        raise RuntimeError(f"connected components did not converge in {max_rounds} rounds")
-    return labels.withColumnRenamed("label", "component")
+        labels = jumped.select("vertex", "label")
+        if jumped.where("label != old").isEmpty():
+            return labels.withColumnRenamed("label", "component")

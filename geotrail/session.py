@@ -26,7 +26,6 @@ def shared_root(spark: SparkSession) -> str:
         if not master.startswith("local"):
             raise RuntimeError(f"set {CHECKPOINT_CONF} to a folder shared by the cluster")
         root = tempfile.mkdtemp(prefix="geotrail-")
-        spark.conf.set(CHECKPOINT_CONF, root)
     ensure_checkpoint_dir(spark, root)
     return root.rstrip("/")
 

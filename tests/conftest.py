@@ -38,7 +38,7 @@ def spark():
     session = builder.getOrCreate()
     session.sparkContext.setLogLevel("ERROR")
     if not session.conf.get("spark.checkpoint.dir", None) and not session.sparkContext.getCheckpointDir():
-        session.conf.set("spark.checkpoint.dir", tempfile.mkdtemp(prefix="geotrail-test-"))
+        session.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="geotrail-test-"))
     yield session
     session.stop()
 
