@@ -28,14 +28,17 @@ from geotrail.llm.words import pieces, utf8
 
 SEQUENCES = 256  # sequences in a record batch
 END = b"\n"  # can't be a word
-CACHED = 600_000
+CACHED = 800_000
+BATCH = 32  # words encoded at once; the library's results take much memory
 
 
 class WordEncoder:
     """Token ids of texts by a tokenizer that ends a token at white space and drops the space.
 
     A text's ids are then those of its words in a row, so each word is encoded
-    once and its ids are looked up afterwards. At most ``CACHED`` words are kept.
+    once and its ids are looked up afterwards. Where the tokenizer also folds
+    case and parts letters from punctuation, a new word is put together from
+    its letters and what follows them. At most ``CACHED`` words are kept.
     """
 
     def __init__(self, path: str, end_id: int):
@@ -44,18 +47,34 @@ class WordEncoder:
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
         self.tokenizer, self.end_id = Tokenizer.from_file(path), end_id
         self.kind = np.uint16 if self.tokenizer.get_vocab_size() <= 1 << 16 else np.uint32
+        whole, letters, rest = (x.ids for x in self.tokenizer.encode_batch_fast(["Word.,", "word", ".,"], add_special_tokens=False))
+        self.parts_of = self._letters_and_rest if whole == letters + rest else lambda word: (word, b"")
         self.clear()
 
     def clear(self) -> None:
-        self.number = {END: 0}
+        self.number, self.part = {END: 0}, {b"": 0}
         self.ids, self.start = np.array([self.end_id], self.kind), np.array([0, 1])
+        self.part_ids, self.part_start = np.zeros(0, self.kind), np.array([0, 0])
+
+    @staticmethod
+    def _letters_and_rest(word: bytes) -> tuple[bytes, bytes]:
+        letters = word.rstrip(b".,")
+        return (letters.lower(), word[len(letters) :]) if letters.isalpha() else (word, b"")
 
     def learn(self, words: list[bytes]) -> None:
-        found = self.tokenizer.encode_batch_fast([w.decode() for w in words], add_special_tokens=False)
-        lists = [x.ids for x in found]
+        parts = [x for w in words for x in self.parts_of(w)]
+        if new := [x for x in dict.fromkeys(parts) if x not in self.part]:
+            lists = []
+            for i in range(0, len(new), BATCH):
+                found = self.tokenizer.encode_batch_fast([x.decode() for x in new[i : i + BATCH]], add_special_tokens=False)
+                lists += [x.ids for x in found]
+            self.part.update(zip(new, range(len(self.part), len(self.part) + len(new))))
+            self.part_ids = np.concatenate([self.part_ids, np.array([i for x in lists for i in x], self.kind)])
+            self.part_start = np.concatenate([self.part_start, self.part_start[-1] + np.cumsum([len(x) for x in lists])])
+        ids, sizes = gather(self.part_ids, self.part_start, np.fromiter(map(self.part.__getitem__, parts), np.int64, len(parts)))
         self.number.update(zip(words, range(len(self.number), len(self.number) + len(words))))
-        self.ids = np.concatenate([self.ids, np.array([i for x in lists for i in x], self.kind)])
-        self.start = np.concatenate([self.start, self.start[-1] + np.cumsum([len(x) for x in lists])])
+        self.ids = np.concatenate([self.ids, ids])
+        self.start = np.concatenate([self.start, self.start[-1] + np.cumsum(sizes[::2] + sizes[1::2])])
 
     def encode(self, texts: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
         """All texts' ids, each text closed by the end id, and the number of each text's ids."""
@@ -71,10 +90,15 @@ class WordEncoder:
         if len(new := np.flatnonzero(at < 0)):
             self.learn(list(dict.fromkeys(words[i] for i in new.tolist())))
             at[new] = [self.number[words[i]] for i in new.tolist()]
-        sizes = self.start[at + 1] - self.start[at]
-        ends = np.cumsum(sizes)
-        ids = self.ids[np.arange(ends[-1]) + np.repeat(self.start[at] - ends + sizes, sizes)]
-        return ids, np.diff(ends[np.cumsum(counts) - 1], prepend=0)
+        ids, sizes = gather(self.ids, self.start, at)
+        return ids, np.diff(np.cumsum(sizes)[np.cumsum(counts) - 1], prepend=0)
+
+
+def gather(values: np.ndarray, start: np.ndarray, at: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The runs ``at`` of a table of runs, one after another, and their sizes."""
+    sizes = start[at + 1] - start[at]
+    ends = np.cumsum(sizes)
+    return values[np.arange(ends[-1]) + np.repeat(start[at] - ends + sizes, sizes)], sizes
 
 
 _encoders: dict[tuple[str, int], WordEncoder] = {}
