@@ -13,7 +13,9 @@ pair right at the threshold once in 100,000 times. Documents that share a band
 are candidates, and every link is confirmed on the full sets. Pairs inside a
 band are not all tried: first each member is held against the smallest id of
 its band, which joins a group of copies in one step, then only members that are
-still in different groups are held against each other.
+still in different groups are held against each other. A sketch of 1024
+coordinates settles most of these, so that a large group of texts just below the
+threshold doesn't become a table of all its pairs.
 """
 
 from __future__ import annotations
@@ -23,7 +25,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from geotrail.llm.words import BASE, find_words, mix, owners, pieces, shingles, utf8
@@ -32,13 +34,14 @@ from geotrail.session import ensure_checkpoint_dir
 
 ROWS = 6
 MISS = 1e-5
-BITS = 128
+FINE = 1024  # coordinates of the sketch that members of a band are compared by
+SIGNS = 128  # coordinates of which four bits are kept for comparison
 UNSET = np.uint64(2**64 - 1)
 
 
 def bands_for(percent: int) -> int:
     """Bands of six coordinates that miss a pair of this similarity once in 100,000 times."""
-    return max(math.ceil(BITS / ROWS), math.ceil(math.log(MISS) / math.log1p(-((percent / 100) ** ROWS))))
+    return max(math.ceil(SIGNS / ROWS), math.ceil(math.log(MISS) / math.log1p(-((percent / 100) ** ROWS))))
 
 
 def sketch(keys: np.ndarray, first: np.ndarray, t: int) -> np.ndarray:
@@ -56,8 +59,43 @@ def sketch(keys: np.ndarray, first: np.ndarray, t: int) -> np.ndarray:
     return out.reshape(n, t)
 
 
+def pack(coords: np.ndarray) -> np.ndarray:
+    """Four bits of each coordinate, sixteen coordinates to a number."""
+    signs = (mix(coords) & np.uint64(15)).astype(np.uint8)
+    return (signs[:, ::2] << 4 | signs[:, 1::2]).view(np.int64)
+
+
+def lists(rows: np.ndarray) -> pa.ListArray:
+    return pa.ListArray.from_arrays(np.arange(len(rows) + 1, dtype=np.int32) * rows.shape[1], rows.ravel())
+
+
+def differing(a: Column, b: Column) -> Column:
+    """In how many of sixteen coordinates two packed numbers differ."""
+    x = a.bitwiseXOR(b)
+    x = x.bitwiseOR(F.shiftrightunsigned(x, 2))
+    x = x.bitwiseOR(F.shiftrightunsigned(x, 1))
+    return F.bit_count(x.bitwiseAND(F.lit(0x1111111111111111)))
+
+
+def most_apart(coordinates: int, percent: int) -> int:
+    """Coordinates in which two sets at the threshold may differ, with five standard deviations to spare."""
+    same = percent / 100 + (1 - percent / 100) / 16
+    return math.floor(coordinates * (1 - same) + 5 * math.sqrt(coordinates * same * (1 - same)))
+
+
+def _fine_sketches(width: int):
+    """Arrow task: a packed sketch of ``FINE`` coordinates for each text."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in pieces(batches, "text", 1 << 20):
+            coords = sketch(*shingles(find_words(utf8(batch["text"])), width), FINE)
+            yield pa.RecordBatch.from_arrays([batch["id"], lists(pack(coords))], ["id", "fine"])
+
+    return run
+
+
 def _sketches(width: int, bands: int):
-    """Arrow task: per document the set's size and 128-bit sum, its bands and one bit of 128 coordinates."""
+    """Arrow task: per document the set's size and 128-bit sum, its bands and four bits of 128 coordinates."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in pieces(batches, "text"):
@@ -70,17 +108,16 @@ def _sketches(width: int, bands: int):
             key = np.zeros((batch.num_rows, bands), np.uint64) + np.arange(bands, dtype=np.uint64)
             for j in range(ROWS):
                 key = mix(key * np.uint64(BASE) + coords[:, j::ROWS])
-            bits = np.packbits((mix(coords[:, :BITS]) & np.uint64(1)).astype(bool), axis=1).view(np.int64)
+            signs = pack(coords[:, :SIGNS])
             yield pa.RecordBatch.from_arrays(
                 [
                     batch["id"],
                     pa.array(np.diff(first)),
                     *(pa.array(x.view(np.int64)) for x in whole),
-                    pa.ListArray.from_arrays(np.arange(batch.num_rows + 1, dtype=np.int32) * bands, key.view(np.int64).ravel()),
-                    pa.array(bits[:, 0].copy()),
-                    pa.array(bits[:, 1].copy()),
+                    lists(key.view(np.int64)),
+                    lists(signs),
                 ],
-                ["id", "n_shingles", "sum_a", "sum_b", "bands", "bits_a", "bits_b"],
+                ["id", "n_shingles", "sum_a", "sum_b", "bands", "signs"],
             )
 
     return run
@@ -124,7 +161,7 @@ def near_duplicates(docs: DataFrame, id: str = "doc_id", text: str = "text", *,
     bands = bands_for(percent)
     sketches = rows.mapInArrow(
         _sketches(width, bands),
-        f"id {kind}, n_shingles long, sum_a long, sum_b long, bands array<long>, bits_a long, bits_b long",
+        f"id {kind}, n_shingles long, sum_a long, sum_b long, bands array<long>, signs array<long>",
     ).checkpoint()
 
     # equal sets are one vertex, named by the smallest id
@@ -134,21 +171,18 @@ def near_duplicates(docs: DataFrame, id: str = "doc_id", text: str = "text", *,
         .agg(F.min("id").alias("rep"))
     )
     reps = sketches.join(classes, (F.col("id") == F.col("rep")) & (sketches.sum_a == classes.sum_a) & (sketches.sum_b == classes.sum_b), "left_semi")
-    members = reps.select(F.explode("bands").alias("band"), F.col("id"), F.col("n_shingles").alias("n"), "bits_a", "bits_b")
+    members = reps.select(F.explode("bands").alias("band"), "id")
     hubs = members.groupBy("band").agg(F.min("id").alias("hub"), F.max("id").alias("last")).where("hub != last").select("band", "hub")
     shared = members.join(hubs, "band").checkpoint()
     texts = rows.join(shared.select("id").distinct(), "id", "left_semi").checkpoint()
 
-    p = (1 - percent / 100) / 2
-    apart = math.floor(BITS * p + 6 * math.sqrt(BITS * p * (1 - p)))
+    facts = reps.select("id", F.col("n_shingles").alias("n"), "signs")
 
-    def likely(a: str, b: str):
-        """Sizes that allow the similarity, and sketches that don't rule it out."""
-        col = lambda side, name: F.col(f"{side}.{name}")
-        return (
-            (100 * F.least(col(a, "n"), col(b, "n")) >= percent * F.greatest(col(a, "n"), col(b, "n")))
-            & (F.bit_count(col(a, "bits_a").bitwiseXOR(col(b, "bits_a"))) + F.bit_count(col(a, "bits_b").bitwiseXOR(col(b, "bits_b"))) <= apart)
-        )
+    def likely(a: str, b: str) -> Column:
+        """Sizes that allow the similarity, and sketches that differ in few enough coordinates."""
+        n_a, n_b = F.col(f"{a}.n"), F.col(f"{b}.n")
+        apart = sum((differing(F.get(f"{a}.signs", F.lit(i)), F.get(f"{b}.signs", F.lit(i))) for i in range(SIGNS // 16)), F.lit(0))
+        return (100 * F.least(n_a, n_b) >= percent * F.greatest(n_a, n_b)) & (apart <= most_apart(SIGNS, percent))
 
     def confirmed(pairs: DataFrame) -> DataFrame:
         side = lambda c, t: texts.select(F.col("id").alias(c), F.col("text").alias(t))
@@ -156,21 +190,23 @@ def near_duplicates(docs: DataFrame, id: str = "doc_id", text: str = "text", *,
             "src", "dst", "text_a", "text_b"
         ).mapInArrow(_confirmed(width, percent), f"src {kind}, dst {kind}")
 
-    facts = reps.select("id", F.col("n_shingles").alias("n"), "bits_a", "bits_b")
-    to_hub = shared.where("id != hub").select("id", "n", "bits_a", "bits_b", "hub").distinct()
+    to_hub = shared.where("id != hub").select("id", "hub").distinct().join(facts, "id")
     near = to_hub.alias("a").join(facts.alias("b"), F.col("a.hub") == F.col("b.id")).where(likely("a", "b"))
     links = confirmed(near.select(F.col("a.hub").alias("src"), F.col("a.id").alias("dst"))).checkpoint()
     groups = connected_components(links)
 
     # members of a band that are still apart
     grouped = shared.join(groups, shared.id == groups.vertex, "left").select(
-        "band", "id", "n", "bits_a", "bits_b", "hub", F.coalesce("component", "id").alias("component")
+        "band", "id", "hub", F.coalesce("component", "id").alias("component")
     )
     mixed = grouped.groupBy("band").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low != high").select("band")
-    open_ = grouped.join(mixed, "band", "left_semi").where("id != hub")
+    open_ = grouped.join(mixed, "band", "left_semi").where("id != hub").select("band", "id", "component").checkpoint()
+    fine = texts.join(open_.select("id").distinct(), "id", "left_semi").mapInArrow(_fine_sketches(width), f"id {kind}, fine array<long>")
+    open_ = open_.join(facts.join(fine, "id"), "id")
+    finely = F.aggregate(F.zip_with("a.fine", "b.fine", differing), F.lit(0), lambda n, x: n + x) <= most_apart(FINE, percent)
     rest = (
         open_.alias("a")
-        .join(open_.alias("b"), (F.col("a.band") == F.col("b.band")) & (F.col("a.id") < F.col("b.id")) & (F.col("a.component") != F.col("b.component")) & likely("a", "b"))
+        .join(open_.alias("b"), (F.col("a.band") == F.col("b.band")) & (F.col("a.id") < F.col("b.id")) & (F.col("a.component") != F.col("b.component")) & likely("a", "b") & finely)
         .select(F.col("a.id").alias("src"), F.col("b.id").alias("dst"))
         .distinct()
     )
