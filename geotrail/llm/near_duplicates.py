@@ -202,11 +202,12 @@ def near_duplicates(docs: DataFrame, id: str = "doc_id", text: str = "text", *,
     mixed = grouped.groupBy("band").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low != high").select("band")
     open_ = grouped.join(mixed, "band", "left_semi").where("id != hub").select("band", "id", "component").checkpoint()
     fine = texts.join(open_.select("id").distinct(), "id", "left_semi").mapInArrow(_fine_sketches(width), f"id {kind}, fine array<long>")
-    open_ = open_.join(facts.join(fine, "id"), "id")
+    open_ = open_.join(reps.select("id", F.col("n_shingles").alias("n"), "signs", "bands").join(fine, "id"), "id")
+    first_common = F.array_min(F.array_intersect("a.bands", "b.bands")) == F.col("a.band")
     finely = F.aggregate(F.zip_with("a.fine", "b.fine", differing), F.lit(0), lambda n, x: n + x) <= most_apart(FINE, percent)
     rest = (
         open_.alias("a")
-        .join(open_.alias("b"), (F.col("a.band") == F.col("b.band")) & (F.col("a.id") < F.col("b.id")) & (F.col("a.component") != F.col("b.component")) & likely("a", "b") & finely)
+        .join(open_.alias("b"), (F.col("a.band") == F.col("b.band")) & (F.col("a.id") < F.col("b.id")) & (F.col("a.component") != F.col("b.component")) & likely("a", "b") & first_common & finely)
         .select(F.col("a.id").alias("src"), F.col("b.id").alias("dst"))
         .distinct()
     )
