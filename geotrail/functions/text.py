@@ -8,7 +8,10 @@ TOKEN_PATTERN = r"[^,\s]+"
 # Line endings accepted in raw files.
 LINE_BREAK = r"\r\n|\r|\n"
 DATE_PATTERN = r"^(\d{4})[-/](\d{1,2})[-/](\d{1,2})$"
-TIME_PATTERN = r"^(\d{1,2}):(\d{1,2}):(\d{1,2})$"
+# Seconds end at 59: a leap second is no valid time here.
+TIME_PATTERN = r"^(\d{1,2}):(\d{1,2}):([0-5]?\d)$"
+# A decimal number as files write it, without NaN, infinity or a type suffix.
+NUMBER_PATTERN = r"^[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?$"
 
 
 def _col(c) -> Column:

@@ -10,6 +10,7 @@ Every job returns a DataFrame and leaves collecting it to the caller.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from geotrail.operators.pairs import segments as _segments
 from geotrail.plans import activity_stats as A
@@ -20,7 +21,7 @@ from geotrail.plans import movement as M
 from geotrail.plans import spatial as S
 from geotrail.session import run_dir
 from geotrail.sources.raw import read_raw_tables
-from geotrail.sources.tables import read_table, read_tables
+from geotrail.sources.tables import clustered, read_table, read_tables, table_path
 
 
 def _t(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -299,8 +300,16 @@ def labeled_user_ids(spark, data_dir):
     return I.labeled_user_ids(_raw(spark, data_dir).labeled_ids)
 
 
+def _written(spark, df, name):
+    """Write one table to a new folder and return what is read back."""
+    path = table_path(run_dir(spark, f"ingest_{name}"), name)
+    clustered(df, name).write.parquet(path)
+    return spark.read.parquet(path)
+
+
 def ingest_users(spark, data_dir):
-    return I.ingest_users(_raw(spark, data_dir))
+    """Write the users table to a new folder and read it back."""
+    return _written(spark, I.ingest_users(_raw(spark, data_dir)), "users")
 
 
 def parse_labels(spark, data_dir):
@@ -308,11 +317,13 @@ def parse_labels(spark, data_dir):
 
 
 def ingest_activities(spark, data_dir):
-    return I.ingest_activities(_raw(spark, data_dir))
+    """Write the activities table to a new folder and read it back."""
+    return _written(spark, I.ingest_activities(_raw(spark, data_dir)), "activities")
 
 
 def ingest_trackpoints(spark, data_dir):
-    return I.ingest_trackpoints(_raw(spark, data_dir))
+    """Write the trackpoints table, with each point's source file, to a new folder and read it back."""
+    return _written(spark, I.ingest_trackpoints(_raw(spark, data_dir)), "trackpoints")
 
 
 def label_mode_match(spark, data_dir):
@@ -328,7 +339,8 @@ def trajectory_size_cap(spark, data_dir):
 
 
 def quarantine_bad_files(spark, data_dir):
-    return I.quarantine_bad_files(_raw(spark, data_dir).plt_files)
+    """Write the list of bad files to a new folder and read it back."""
+    return _written(spark, I.quarantine_bad_files(_raw(spark, data_dir).plt_files), "quarantine")
 
 
 def raw_file_inventory(spark, data_dir):
@@ -341,15 +353,19 @@ def load_dataset(spark, data_dir):
 
 
 def middle_user(raw) -> str:
-    """The median discovered user id, a stop point that splits the users in two."""
-    users = I.discover_users(raw.data_dirs).orderBy("user_id")
-    return users.offset(users.count() // 2).first()["user_id"]
+    """A user id near the middle of the discovered ones.
+
+    Ids are text, so the middle comes from 64 ids sampled by hash; no global
+    sort is needed."""
+    users = I.discover_users(raw.data_dirs)
+    some = sorted(r["user_id"] for r in users.orderBy(F.xxhash64("user_id"), "user_id").limit(65).collect())
+    return some[len(some) // 2]
 
 
 def partial_load(spark, data_dir, stop_at_user: str | None = None):
-    """Load the users before ``stop_at_user`` (by default the median user id)."""
+    """Load the users before ``stop_at_user`` (by default a user in the middle); an empty one loads everyone."""
     raw = _raw(spark, data_dir)
-    return I.partial_load(raw, run_dir(spark, "partial_load"), stop_at_user or middle_user(raw))
+    return I.partial_load(raw, run_dir(spark, "partial_load"), middle_user(raw) if stop_at_user is None else stop_at_user)
 
 
 # Streams ------------------------------------------------------------------------------------

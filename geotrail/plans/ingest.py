@@ -31,6 +31,7 @@ from pyspark.sql import functions as F
 
 from geotrail.functions.text import (
     DATE_PATTERN,
+    NUMBER_PATTERN,
     TIME_PATTERN,
     file_stem,
     label_stem,
@@ -53,20 +54,6 @@ TRAJECTORY_DIR = r"^Data/([^/]+)/Trajectory$"
 MIN_POINT_TOKENS = 7
 
 
-# Re-delivered paths are broadcast to the file scan only up to this many.
-BROADCAST_MAX_PATHS = 2_000_000
-
-
-def _spread(latest: DataFrame, files: DataFrame) -> DataFrame:
-    """Parsing costs far more CPU than a file's size in bytes suggests: when
-    the input has fewer splits than the cluster has cores, spread the files
-    round-robin over the cores. A large input keeps its partitions."""
-    cores = files.sparkSession.sparkContext.defaultParallelism
-    if files.rdd.getNumPartitions() < cores:
-        return latest.repartition(2 * cores)
-    return latest
-
-
 def _latest_by_aggregate(files: DataFrame) -> DataFrame:
     """Latest version per path by one aggregate; copies combine map-side."""
     return files.groupBy("path").agg(
@@ -83,9 +70,8 @@ def latest_versions(files: DataFrame) -> DataFrame:
     For files read from storage, file contents are never shuffled: a small
     aggregate over (path, modified_at, source file, row index) picks one copy
     of the latest delivery of every path delivered more than once; those
-    paths are materialized, counted, and joined back to the scan (broadcast
-    when their count is within ``BROADCAST_MAX_PATHS``), so every other row
-    stays where it was read. Frames without file metadata (built in memory,
+    paths are materialized and joined back to the scan. Where Spark measures
+    them as small it broadcasts them, and every file stays where it was read. Frames without file metadata (built in memory,
     streaming micro-batches) use one aggregate instead."""
     try:
         ident = files.select(
@@ -93,7 +79,7 @@ def latest_versions(files: DataFrame) -> DataFrame:
             F.col("_metadata.file_path").alias("_file"), F.col("_metadata.row_index").alias("_row"),
         )
     except AnalysisException:
-        return _spread(_latest_by_aggregate(files), files)
+        return _latest_by_aggregate(files)
     per_path = ident.groupBy("path").agg(
         F.count("*").alias("_copies"),
         F.count_distinct("modified_at").alias("_versions"),
@@ -108,19 +94,10 @@ def latest_versions(files: DataFrame) -> DataFrame:
         "path", "content", "modified_at",
         F.col("_metadata.file_path").alias("_file"), F.col("_metadata.row_index").alias("_row"),
     )
-    n_repeated = repeated.count()
-    if n_repeated == 0:
-        return _spread(rows.select("path", "content", "modified_at", F.lit(1).cast("bigint").alias("n_versions")),
-                       files)
-    side = F.broadcast(repeated) if n_repeated <= BROADCAST_MAX_PATHS else repeated
-    kept = rows.join(side, "path", "left").where(
+    kept = rows.join(repeated, "path", "left").where(
         F.col("_pick_file").isNull() | ((F.col("_file") == F.col("_pick_file")) & (F.col("_row") == F.col("_pick_row")))
     )
-    return _spread(
-        kept.select("path", "content", "modified_at",
-                    F.coalesce("_versions", F.lit(1)).cast("bigint").alias("n_versions")),
-        files,
-    )
+    return kept.select("path", "content", "modified_at", F.coalesce("_versions", F.lit(1)).cast("bigint").alias("n_versions"))
 
 
 def discover_users(data_dirs: DataFrame) -> DataFrame:
@@ -197,7 +174,7 @@ def parse_label_files(files: DataFrame) -> DataFrame:
         "path",
         "modified_at",
         F.regexp_extract("path", LABELS_PATH, 1).alias("user_id"),
-        F.posexplode(F.slice(split_lines("content"), LABEL_HEADER_LINES + 1, 1 << 30)).alias("pos", "line"),
+        F.posexplode(F.slice(split_lines("content"), LABEL_HEADER_LINES + 1, F.size(split_lines("content")))).alias("pos", "line"),
     )
     tokens = lines.select("path", "modified_at", "user_id", "pos", tokenize("line").alias("t")).where(
         F.size("t") >= 5
@@ -231,12 +208,16 @@ def _fields(t: Column) -> Column:
     """A point line's tokens as typed fields (null where a field does not
     parse), with the date and time still split into their parts."""
     d, tm = F.get(t, 5), F.get(t, 6)
+
+    def number(i: int) -> Column:
+        return F.when(F.get(t, i).rlike(NUMBER_PATTERN), F.get(t, i).try_cast("double"))
+
     return F.struct(
         F.size(t).alias("n_tokens"),
-        F.get(t, 0).try_cast("double").alias("lat"),
-        F.get(t, 1).try_cast("double").alias("lon"),
-        F.get(t, 3).try_cast("double").alias("altitude"),
-        F.get(t, 4).try_cast("double").alias("date_days"),
+        number(0).alias("lat"),
+        number(1).alias("lon"),
+        F.rint(number(3)).try_cast("int").alias("altitude"),
+        number(4).alias("date_days"),
         (d.rlike(DATE_PATTERN) & tm.rlike(TIME_PATTERN)).alias("dt_ok"),
         F.split(d, "[-/]").alias("dp"),
         F.split(tm, ":").alias("tp"),
@@ -270,7 +251,8 @@ def checked_files(files: DataFrame, max_points: int = MAX_POINTS) -> DataFrame:
 
     The reasons, in order: 'no_points' (nothing after the header),
     'short_line' (a line with fewer than seven tokens, blank lines included),
-    'bad_value' (a number, date or time that does not parse)."""
+    'bad_value' (a number, date or time that does not parse, or an altitude
+    outside the column's whole numbers)."""
     others = [c for c in files.columns if c != "content"]
     lined = files.select(*others, split_lines("content").alias("_lines"))
     sized = lined.select(
@@ -382,7 +364,7 @@ def points_of_files(files: DataFrame, *keep: str) -> DataFrame:
         (F.col("pos") + 1).cast("int").alias("seq"),
         F.col("p.lat").alias("lat"),
         F.col("p.lon").alias("lon"),
-        F.rint("p.altitude").cast("int").alias("altitude"),
+        F.col("p.altitude").alias("altitude"),
         F.col("p.date_days").alias("date_days"),
         F.col("p.date_time").alias("date_time"),
     )
@@ -447,9 +429,17 @@ class Ingest:
         return materialize(self._keep(parsed).join(self.users.select("user_id"), "user_id", "left_semi"))
 
 
+    @cached_property
+    def file_facts(self) -> DataFrame:
+        """The same files without their points, for what only reads file-level columns."""
+        parsed = parse_trajectory_files(self.raw.plt_files, self.max_points).drop("points")
+        return materialize(self._keep(parsed).join(self.users.select("user_id"), "user_id", "left_semi"))
+
     @property
     def matched(self) -> DataFrame:
-        return match_labels(self.files, self.users, self.labels)
+        """Accepted files with their labels, from the whole load's files if these are there already."""
+        files = self.files if "files" in self.__dict__ else self.file_facts
+        return match_labels(files, self.users, self.labels)
 
     @property
     def activities(self) -> DataFrame:
@@ -493,7 +483,7 @@ def unmatched_labels(raw: RawDataset, max_points: int = MAX_POINTS) -> DataFrame
     job = Ingest(raw, max_points)
     labeled = job.users.where("has_labels").select("user_id")
     labels = job.labels.join(labeled, "user_id", "left_semi")
-    files = job.files.where(F.col("status") == "accepted").select(
+    files = job.file_facts.where(F.col("status") == "accepted").select(
         "user_id", "stem", F.col("end_date_time").alias("file_end")
     )
     per_label = labels.join(files, ["user_id", "stem"], "left").groupBy(
@@ -512,7 +502,7 @@ def raw_file_inventory(raw: RawDataset, max_points: int = MAX_POINTS) -> DataFra
     """Per discovered user: trajectory files delivered, accepted, capped,
     quarantined and re-delivered, and points loaded."""
     job = Ingest(raw, max_points)
-    per_user = job.files.groupBy("user_id").agg(
+    per_user = job.file_facts.groupBy("user_id").agg(
         F.count("*").alias("n_files"),
         F.count(F.when(F.col("status") == "accepted", 1)).alias("n_accepted"),
         F.count(F.when(F.col("status") == "capped", 1)).alias("n_capped"),
@@ -547,6 +537,7 @@ def _write_load(spark, job: Ingest, output_root: str, mode: str, on_bad_file: st
         raise ValueError("on_bad_file must be 'quarantine' or 'fail'")
     if on_bad_file == "fail":
         _fail_on_bad_file(job)
+    job.files  # parse once for all tables
     write_table(job.users, output_root, "users", mode)
     write_table(job.activities, output_root, "activities", mode)
     write_table(job.trackpoints, output_root, "trackpoints", mode)

@@ -162,10 +162,12 @@ def register_views(tables: LoadedTables) -> None:
         df.createOrReplaceTempView(name)
 
 
-# An example caller question, the 20 users with the most activities, in Spark's SQL dialect.
+# An example caller question over two tables, in Spark's SQL dialect: how many labeled and unlabeled users travelled each month.
 EXAMPLE_SQL = """
-SELECT user_id, count(DISTINCT activity_id) AS nr_activities
-FROM activities GROUP BY user_id ORDER BY nr_activities DESC, user_id LIMIT 20
+SELECT date_format(a.start_date_time, 'yyyy-MM') AS month, u.has_labels, count(DISTINCT u.user_id) AS travellers
+FROM users u JOIN activities a ON a.user_id = u.user_id
+GROUP BY ALL
+ORDER BY month, has_labels
 """
 
 
@@ -202,7 +204,7 @@ def cascade_delete(
     listed_acts = _ids(spark, activity_ids, "activity_id", "bigint")
     removed = (
         tables.activities.join(users_out, "user_id", "left_semi").select("activity_id")
-        .unionByName(listed_acts)
+        .unionByName(tables.activities.select("activity_id").join(listed_acts, "activity_id", "left_semi"))
         .distinct()
     )
     after = LoadedTables(

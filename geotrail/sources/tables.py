@@ -98,14 +98,12 @@ def distinct_activities(activities: DataFrame, *columns: str) -> DataFrame:
 
 
 def distinct_points(trackpoints: DataFrame, *columns: str) -> DataFrame:
-    """One row per (activity_id, seq), hash partitioned by activity_id.
+    """One row per (activity_id, seq).
 
     Rows with equal (activity_id, seq) are copies, so de-duplicating the
     selected columns is exact. Copies are first combined map-side (a partial
     aggregate), so even a point stored a huge number of times never reaches
-    one task as many rows; the de-duplicated points are then exchanged on
-    activity_id, which satisfies a join on activity_id and any per-activity
-    window that follow.
+    one task as many rows. What follows decides how the points are exchanged.
     """
     cols = columns or tuple(c for c in POINT_COLUMNS if c in trackpoints.columns)
-    return trackpoints.select(*cols).distinct().repartition("activity_id")
+    return trackpoints.select(*cols).distinct()
