@@ -50,7 +50,7 @@ def words_of(text: Column) -> Column:
     Only A-Z change what matters here. The Kelvin sign is the one other letter
     that would become an ASCII letter, so it is replaced first.
     """
-    plain = F.lower(F.replace(F.coalesce(text, F.lit("")), F.lit("K"), F.lit("å")))
+    plain = F.lower(F.replace(F.coalesce(text, F.lit("")), F.lit("\u212a"), F.lit("å")))
     return F.array_remove(F.split(plain, BREAK), "")
 
 
