@@ -432,3 +432,51 @@ def significant_places(spark, data_dir):
     from geotrail.plans.stays import significant_places as places
 
     return places(*_pa(spark, data_dir))
+
+
+def cell_hourly_heatmap(spark, data_dir):
+    return S.cell_hourly_heatmap(*_pa(spark, data_dir))
+
+
+def activity_mode_by_speed_rule(spark, data_dir):
+    """Guess modes by speed; the accuracy on held-out activities goes to a new folder."""
+    from geotrail.plans.classify import activity_mode_by_speed_rule as guess
+
+    p, a = _pa(spark, data_dir)
+    return guess(a, p, metrics_path=run_dir(spark, "speed_rule"))
+
+
+def clean_trackpoints(spark, data_dir):
+    """Write cleaned and removed trackpoints to a new folder; return the cleaned ones."""
+    from geotrail.plans.cleaning import clean_trackpoints as clean
+
+    return clean(_t(spark, data_dir, "trackpoints"), run_dir(spark, "clean_trackpoints"))
+
+
+def simplify_tracks(spark, data_dir):
+    from geotrail.plans.cleaning import simplify_tracks as simplify
+
+    return simplify(_t(spark, data_dir, "trackpoints"))
+
+
+def mode_legs(spark, data_dir):
+    return I.mode_legs(_raw(spark, data_dir))
+
+
+def compact_trackpoint_log(spark, data_dir):
+    """Log the deliveries by month in a new folder and compact them into one table."""
+    from geotrail.streaming.file_log import compact_trackpoint_log as compact
+
+    return compact(_raw(spark, data_dir), run_dir(spark, "trackpoint_log"))
+
+
+def home_and_work(spark, data_dir):
+    from geotrail.plans.places import home_and_work as places
+
+    return places(spark.read.parquet(table_path(data_dir, "day_tracks")))
+
+
+def trips_between_places(spark, data_dir):
+    from geotrail.plans.places import trips_between_places as trips
+
+    return trips(spark.read.parquet(table_path(data_dir, "day_tracks")))

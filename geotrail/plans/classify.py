@@ -15,10 +15,13 @@ import json
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import RandomForestClassifier
 from pyspark.ml.feature import IndexToString, StringIndexer, VectorAssembler
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from geotrail.plans.movement import activity_features
+from geotrail.operators.pairs import point_pairs
+from geotrail.plans.movement import MOVES, PAIRS_SQL, activity_features
+from geotrail.session import materialize
+from geotrail.sources.tables import distinct_activities, distinct_points
 
 FEATURES = [
     "n_points",
@@ -32,6 +35,12 @@ FEATURES = [
     "n_long_gaps",
 ]
 HOLDOUT_MODULUS = 5
+# Lowest median speed in km/h of each mode, for the guess by speed alone.
+SPEED_BANDS = {"walk": 0, "bike": 7, "bus": 18, "car": 28, "train": 60, "airplane": 250}
+
+
+def is_holdout() -> Column:
+    return F.col("label").isNotNull() & (F.pmod("activity_id", F.lit(HOLDOUT_MODULUS)) == 0)
 
 
 def feature_table(activities: DataFrame, trackpoints: DataFrame) -> DataFrame:
@@ -39,7 +48,7 @@ def feature_table(activities: DataFrame, trackpoints: DataFrame) -> DataFrame:
     return feats.select(
         "activity_id",
         "label",
-        (F.col("label").isNotNull() & (F.pmod("activity_id", F.lit(HOLDOUT_MODULUS)) == 0)).alias("is_holdout"),
+        is_holdout().alias("is_holdout"),
         *[F.col(c).cast("double").alias(c) for c in FEATURES],
     ).fillna(0.0, subset=FEATURES)
 
@@ -70,13 +79,14 @@ def mode_classifier(
     if model_path:
         model.write().save(f"{model_path.rstrip('/')}/model")
         metrics = holdout_metrics(table, result, train)
-        spark = table.sparkSession
-        spark.createDataFrame([(json.dumps(metrics),)], "value string").coalesce(1).write.text(
-            f"{model_path.rstrip('/')}/metrics.json"
-        )
+        _write_metrics(table.sparkSession, metrics, model_path)
     return result
 
 
+def _write_metrics(spark: SparkSession, metrics: dict, folder: str) -> None:
+    spark.createDataFrame([(json.dumps(metrics),)], "value string").coalesce(1).write.text(f"{folder.rstrip('/')}/metrics.json")
+
+
 def holdout_metrics(table: DataFrame, predictions: DataFrame, train: DataFrame) -> dict:
     """Hold-out accuracy and the share of the training set's commonest mode among hold-out rows."""
     majority = train.groupBy("label").count().orderBy(F.desc("count"), "label").first()
@@ -88,3 +98,43 @@ def holdout_metrics(table: DataFrame, predictions: DataFrame, train: DataFrame)
     ).first()
     return {"n_holdout": row["n"], "accuracy": row["accuracy"], "majority_baseline": row["baseline"],
             "majority_mode": majority["label"] if majority else None}
+
+
+def activity_mode_by_speed_rule(
+    activities: DataFrame, trackpoints: DataFrame, bands: dict[str, float] = SPEED_BANDS, metrics_path: str | None = None
+) -> DataFrame:
+    """A mode for every activity with movement by its median speed alone: a
+    baseline for the classifier, which no label influences.
+
+    ``bands`` gives each mode's lowest speed. With ``metrics_path``, accuracy on
+    the classifier's held-out activities is written there as ``metrics.json``."""
+    speed = F.when(F.col("gap_s") > 0, F.col("distance_km") / (F.col("gap_s") / 3600))
+    speeds = point_pairs(distinct_points(trackpoints, *MOVES)).groupBy("activity_id").agg(
+        F.count("*").alias("n_points"), F.median(speed).alias("speed_kmh")
+    ).where("n_points >= 2")
+    guess = F.lit(None).cast("string")
+    for mode, lowest in sorted(bands.items(), key=lambda band: band[1]):
+        guess = F.when(F.col("speed_kmh") >= lowest, mode).otherwise(guess)
+    labels = distinct_activities(activities, "activity_id", "transportation_mode")
+    table = speeds.join(labels, "activity_id").select(
+        "activity_id", "speed_kmh", guess.alias("guessed_mode"), F.lower("transportation_mode").alias("label")
+    )
+    if metrics_path:
+        table = materialize(table)
+        judged = table.withColumn("is_holdout", is_holdout())
+        guesses = table.select("activity_id", F.coalesce("guessed_mode", F.lit("")).alias("predicted_mode"))
+        metrics = holdout_metrics(judged, guesses, judged.where("label IS NOT NULL AND NOT is_holdout"))
+        _write_metrics(table.sparkSession, metrics, metrics_path)
+    return table
+
+
+ACTIVITY_MODE_BY_SPEED_RULE_SQL = f"""
+WITH speeds AS (
+  SELECT activity_id, median(distance_km / (gap_s / 3600.0)) FILTER (WHERE gap_s > 0 AND distance_km IS NOT NULL) AS speed_kmh
+  FROM ({PAIRS_SQL}) GROUP BY activity_id HAVING count(*) >= 2)
+SELECT s.activity_id, s.speed_kmh,
+       CASE WHEN speed_kmh >= 250 THEN 'airplane' WHEN speed_kmh >= 60 THEN 'train' WHEN speed_kmh >= 28 THEN 'car'
+            WHEN speed_kmh >= 18 THEN 'bus' WHEN speed_kmh >= 7 THEN 'bike' WHEN speed_kmh >= 0 THEN 'walk' END AS guessed_mode,
+       lower(a.transportation_mode) AS label
+FROM speeds s JOIN (SELECT DISTINCT activity_id, transportation_mode FROM activities) a USING (activity_id)
+"""

@@ -20,13 +20,11 @@ produces the same ids as one uninterrupted load.
 
 from __future__ import annotations
 
-import logging
 from dataclasses import dataclass
-from functools import cached_property
+from functools import cached_property, reduce
 
-from pyspark import StorageLevel
 from pyspark.errors import AnalysisException
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from geotrail.functions.text import (
@@ -39,12 +37,11 @@ from geotrail.functions.text import (
     split_lines,
     tokenize,
 )
+from geotrail.functions.time import epoch_seconds
 from geotrail.schema import LABEL_HEADER_LINES, MAX_POINTS, TRAJECTORY_HEADER_LINES
 from geotrail.sources.raw import RawDataset
 from geotrail.session import materialize
-from geotrail.sources.tables import write_table
-
-LOG = logging.getLogger(__name__)
+from geotrail.sources.tables import read_table, read_tables, write_table
 
 TRAJECTORY_PATH = r"^Data/([^/]+)/Trajectory/([^/]+)$"
 LABELS_PATH = r"^Data/([^/]+)/labels\.txt$"
@@ -54,18 +51,22 @@ TRAJECTORY_DIR = r"^Data/([^/]+)/Trajectory$"
 MIN_POINT_TOKENS = 7
 
 
-def _latest_by_aggregate(files: DataFrame) -> DataFrame:
+def _latest_by_aggregate(files: DataFrame, keys: list[str]) -> DataFrame:
     """Latest version per path by one aggregate; copies combine map-side."""
-    return files.groupBy("path").agg(
+    return files.groupBy(*keys).agg(
         F.max_by("content", "modified_at").alias("content"),
         F.max("modified_at").alias("modified_at"),
         F.count_distinct("modified_at").alias("n_versions"),
     )
 
 
-def latest_versions(files: DataFrame) -> DataFrame:
+def latest_versions(files: DataFrame, *by: str) -> DataFrame:
     """One row per path: the content of its latest delivery, when that was,
-    and how many distinct deliveries the path had.
+    and how many distinct deliveries the path had. ``by`` names columns within
+    whose values each path is taken on its own, such as the batch it came in.
+
+    Sources that hold every path once say so with an ``n_versions`` column;
+    their rows are returned as they are.
 
     For files read from storage, file contents are never shuffled: a small
     aggregate over (path, modified_at, source file, row index) picks one copy
@@ -73,31 +74,34 @@ def latest_versions(files: DataFrame) -> DataFrame:
     paths are materialized and joined back to the scan. Where Spark measures
     them as small it broadcasts them, and every file stays where it was read. Frames without file metadata (built in memory,
     streaming micro-batches) use one aggregate instead."""
+    if "n_versions" in files.columns:
+        return files
+    keys = ["path", *by]
     try:
         ident = files.select(
-            "path", "modified_at",
+            *keys, "modified_at",
             F.col("_metadata.file_path").alias("_file"), F.col("_metadata.row_index").alias("_row"),
         )
     except AnalysisException:
-        return _latest_by_aggregate(files)
-    per_path = ident.groupBy("path").agg(
+        return _latest_by_aggregate(files, keys)
+    per_path = ident.groupBy(*keys).agg(
         F.count("*").alias("_copies"),
         F.count_distinct("modified_at").alias("_versions"),
         F.max(F.struct("modified_at", "_file", "_row")).alias("_pick"),
     )
     repeated = materialize(
         per_path.where(F.col("_copies") > 1).select(
-            "path", "_versions", F.col("_pick._file").alias("_pick_file"), F.col("_pick._row").alias("_pick_row")
+            *keys, "_versions", F.col("_pick._file").alias("_pick_file"), F.col("_pick._row").alias("_pick_row")
         )
     )
     rows = files.select(
-        "path", "content", "modified_at",
+        *keys, "content", "modified_at",
         F.col("_metadata.file_path").alias("_file"), F.col("_metadata.row_index").alias("_row"),
     )
-    kept = rows.join(repeated, "path", "left").where(
+    kept = rows.join(repeated, keys, "left").where(
         F.col("_pick_file").isNull() | ((F.col("_file") == F.col("_pick_file")) & (F.col("_row") == F.col("_pick_row")))
     )
-    return kept.select("path", "content", "modified_at", F.coalesce("_versions", F.lit(1)).cast("bigint").alias("n_versions"))
+    return kept.select(*keys, "content", "modified_at", F.coalesce("_versions", F.lit(1)).cast("bigint").alias("n_versions"))
 
 
 def discover_users(data_dirs: DataFrame) -> DataFrame:
@@ -283,15 +287,15 @@ def checked_files(files: DataFrame, max_points: int = MAX_POINTS) -> DataFrame:
     )
 
 
-def parse_trajectory_files(plt_files: DataFrame, max_points: int = MAX_POINTS) -> DataFrame:
+def parse_trajectory_files(plt_files: DataFrame, max_points: int = MAX_POINTS, by: tuple[str, ...] = ()) -> DataFrame:
     """One row per trajectory path (latest delivery) with its parse outcome.
 
-    Columns: path, user_id, source_file, stem, modified_at, n_versions,
+    Columns: those of ``by`` (see :func:`latest_versions`), path, user_id, source_file, stem, modified_at, n_versions,
     n_points, status ('accepted', 'capped' or 'quarantined'), reason, line_no,
     points (parsed point lines, accepted files only), start_date_time and
     end_date_time (first and last line), activity_id.
     """
-    files = latest_versions(plt_files).where(F.col("path").rlike(TRAJECTORY_PATH)).select(
+    files = latest_versions(plt_files, *by).where(F.col("path").rlike(TRAJECTORY_PATH)).select(
         "*",
         F.regexp_extract("path", TRAJECTORY_PATH, 1).alias("user_id"),
         F.regexp_extract("path", TRAJECTORY_PATH, 2).alias("source_file"),
@@ -304,7 +308,7 @@ def parse_trajectory_files(plt_files: DataFrame, max_points: int = MAX_POINTS) -
     )
     accepted = F.col("status") == "accepted"
     return checked.select(
-        "path", "user_id", "source_file", file_stem(F.col("source_file")).alias("stem"), "modified_at",
+        *by, "path", "user_id", "source_file", file_stem(F.col("source_file")).alias("stem"), "modified_at",
         "n_versions", "n_points", status.alias("status"), "reason", "line_no", "points",
     ).select(
         "*",
@@ -589,40 +593,33 @@ def partial_load(raw: RawDataset, output_root: str, stop_at_user: str, mode: str
     return load_dataset(raw, output_root, mode, max_points, stop_at_user=stop_at_user)
 
 
-def resume_ingest(
-    raw: RawDataset, tables_root: str, output_root: str, resume_from_user: str, max_points: int = MAX_POINTS
-) -> DataFrame:
-    """Finish a load that stopped before ``resume_from_user``.
+def resume_ingest(raw: RawDataset, tables_root: str, resume_from_user: str, max_points: int = MAX_POINTS) -> DataFrame:
+    """Finish, in place, a load that stopped before ``resume_from_user``.
 
     ``tables_root`` holds what the interrupted run wrote: every user before
-    ``resume_from_user``, possibly plus some rows of later users. Those later
-    rows are detected and discarded, the rows before the resume point are kept
-    as they are, and the remaining users are loaded and appended, so that
-    ``output_root`` ends up equal to one uninterrupted load. Returns the final
+    ``resume_from_user``, possibly plus some rows of later users. Ids are the
+    same in every run, so rows that are there already are recognised by their
+    keys and only the missing ones are appended; earlier users are not read.
+    The tables then equal those of one uninterrupted load. Returns the final
     row count per table.
     """
-    from geotrail.sources.tables import read_tables
-
     spark = raw.data_dirs.sparkSession
-    existing = read_tables(spark, tables_root)
-    before = F.col("user_id") < F.lit(resume_from_user)
-    # Rows of the interrupted run at or after the resume point are not trusted.
-    for name, df in existing.as_dict().items():
-        leftover = df.where(~before).count()
-        if leftover:
-            LOG.info("resume from %s: discarding %d %s rows left by the interrupted run",
-                     resume_from_user, leftover, name)
-        write_table(df.where(before), output_root, name)
     job = Ingest(raw, max_points, from_user=resume_from_user)
-    _write_load(spark, job, output_root, "append")
-    written = read_tables(spark, output_root)
-    return (
-        written.users.agg(F.count("*").alias("n")).select(F.lit("users").alias("table_name"), F.col("n").alias("n_rows"))
-        .unionByName(written.activities.agg(F.count("*").alias("n")).select(
-            F.lit("activities").alias("table_name"), F.col("n").alias("n_rows")))
-        .unionByName(written.trackpoints.agg(F.count("*").alias("n")).select(
-            F.lit("trackpoints").alias("table_name"), F.col("n").alias("n_rows")))
-    )
+    job.files  # parse once for all tables
+    keys = {"users": ["user_id"], "activities": ["activity_id"], "trackpoints": ["activity_id", "seq"]}
+    for name, key in keys.items():
+        left = read_table(spark, tables_root, name).where(F.col("user_id") >= F.lit(resume_from_user)).select(key)
+        # written down first: the table can't be read and appended to in one job
+        missing = materialize(getattr(job, name).join(left, key, "left_anti"))
+        write_table(missing, tables_root, name, "append")
+    report = f"{tables_root.rstrip('/')}/quarantine.parquet"
+    known = spark.read.schema("path string, reason string, line_no int").parquet(report).select("path")
+    materialize(job.quarantine.join(known, "path", "left_anti")).write.mode("append").parquet(report)
+    counts = [
+        read_table(spark, tables_root, name).agg(F.count("*").alias("n_rows")).select(F.lit(name).alias("table_name"), "n_rows")
+        for name in keys
+    ]
+    return reduce(DataFrame.unionByName, counts)
 
 
 def upsert_redelivered_files(
@@ -634,56 +631,88 @@ def upsert_redelivered_files(
 
     A new path adds its activity and points; a path seen before is replaced by
     its newest version (activity and all points); identical content changes
-    nothing. Returns one row per path delivered after the cutoff with its
-    action and the newest version's point count when accepted.
+    nothing. Only files delivered after the cutoff are parsed; earlier versions
+    of these are compared by digest. Returns one row per path delivered after
+    the cutoff with its action and the newest version's point count when accepted.
     """
-    from geotrail.sources.tables import read_tables
-
     spark = raw.data_dirs.sparkSession
-    cut = _utc(cutoff)
-    plt = raw.plt_files
-    before = latest_versions(plt.where(F.col("modified_at") <= cut)).select(
-        "path", F.col("content").alias("old_content")
-    )
-    after = latest_versions(plt.where(F.col("modified_at") > cut)).select(
-        "path", F.col("content").alias("new_content"), F.col("modified_at").alias("new_modified_at")
-    )
-    actions = after.join(before, "path", "left").select(
-        "path", "new_content", "new_modified_at",
-        F.when(F.col("old_content").isNull(), "insert")
-        .when(F.col("old_content") == F.col("new_content"), "unchanged")
-        .otherwise("replace").alias("action"),
-    ).persist(StorageLevel.MEMORY_AND_DISK)
-    try:
-        changed = actions.where(F.col("action") != "unchanged").select(
-            "path", F.col("new_content").alias("content"), F.col("new_modified_at").alias("modified_at")
-        )
-        job = Ingest(raw.with_plt_files(changed), max_points)
-        changed_keys = changed.select(
-            F.regexp_extract("path", TRAJECTORY_PATH, 1).alias("user_id"),
-            F.regexp_extract("path", TRAJECTORY_PATH, 2).alias("source_file"),
-        ).where(F.col("source_file") != "").select(
-            "user_id", "source_file", F.xxhash64("user_id", "source_file").alias("activity_id")
-        )
-        existing = read_tables(spark, tables_root)
-        activities = existing.activities.join(changed_keys, ["user_id", "source_file"], "left_anti").unionByName(
-            job.activities
-        )
-        trackpoints = existing.trackpoints.join(
-            changed_keys.select("activity_id"), "activity_id", "left_anti"
-        ).unionByName(job.trackpoints.drop("source_file"))
-        write_table(existing.users, output_root, "users")
-        write_table(activities, output_root, "activities")
-        write_table(trackpoints, output_root, "trackpoints")
-        parsed = parse_trajectory_files(after.select(
-            "path", F.col("new_content").alias("content"), F.col("new_modified_at").alias("modified_at")
-        ), max_points).select("path", F.when(F.col("status") == "accepted", F.col("n_points")).alias("n_points"))
-        result = actions.select("path", "action").join(parsed, "path", "left")
-        out = f"{output_root.rstrip('/')}/upsert_actions.parquet"
-        result.write.parquet(out)
-    finally:
-        actions.unpersist()
-    return spark.read.parquet(out)
+    late = F.col("modified_at") > _utc(cutoff)
+    digests = raw.plt_files.select("path", "modified_at", F.sha2("content", 256).alias("digest"))
+
+    def newest(when: Column, name: str) -> DataFrame:
+        return digests.where(when).groupBy("path").agg(F.max_by("digest", "modified_at").alias(name))
+
+    out = f"{output_root.rstrip('/')}/upsert_actions.parquet"
+    delivered = materialize(parse_trajectory_files(raw.plt_files.where(late), max_points))
+    newest(late, "new").join(newest(~late, "old"), "path", "left").join(
+        delivered.where("status = 'accepted'").select("path", "n_points"), "path", "left"
+    ).select(
+        "path", F.when(F.col("old").isNull(), "insert").when(F.col("old") == F.col("new"), "unchanged").otherwise("replace").alias("action"),
+        "n_points",
+    ).write.parquet(out)
+    actions = spark.read.parquet(out)
+
+    job = Ingest(raw, max_points)
+    changed = delivered.join(actions.where("action != 'unchanged'"), "path", "left_semi").join(job.users, "user_id", "left_semi")
+    replaced = changed.select("activity_id")
+    existing = read_tables(spark, tables_root)
+    write_table(existing.users, output_root, "users")
+    write_table(
+        existing.activities.join(replaced, "activity_id", "left_anti").unionByName(activities_of(match_labels(changed, job.users, job.labels))),
+        output_root, "activities",
+    )
+    write_table(
+        existing.trackpoints.join(replaced, "activity_id", "left_anti").unionByName(points_of_files(changed).drop("source_file")),
+        output_root, "trackpoints",
+    )
+    return actions
+
+
+def mode_legs(raw: RawDataset, max_points: int = MAX_POINTS) -> DataFrame:
+    """Runs of consecutive points of one file that labels give the same mode.
+
+    A label covers its user's points from its start to its end, whatever the
+    file. Of several labels, the latest start wins, then the earliest end, then
+    the first mode. Points without a label are in no leg and end the one before.
+
+    Files meet labels by user and day, and take along the labels found; the
+    points themselves are dealt out once, by activity.
+    """
+    job = Ingest(raw, max_points)
+    files = job.files.where("status = 'accepted'").join(job.users.where("has_labels"), "user_id", "left_semi")
+    times = F.col("points.date_time")
+
+    def days(start: Column, end: Column) -> Column:
+        return F.explode(F.sequence(F.to_date(start), F.to_date(end))).alias("day")
+
+    label = F.struct(
+        (-epoch_seconds("start_date_time")).alias("latest_first"), F.col("end_date_time").alias("end"),
+        F.col("transportation_mode").alias("mode"), F.col("start_date_time").alias("start"),
+    )
+    labels = job.labels.where("start_date_time <= end_date_time").select("user_id", label.alias("label")).select(
+        "user_id", "label", days(F.col("label.start"), F.col("label.end"))
+    )
+    found = (
+        files.select("user_id", "activity_id", days(F.array_min(times), F.array_max(times)))
+        .join(labels, ["user_id", "day"])
+        .groupBy("activity_id").agg(F.sort_array(F.collect_set("label")).alias("labels"))
+    )
+    points = files.join(found, "activity_id").select(
+        "activity_id", "user_id", "source_file", "labels", F.posexplode("points.date_time").alias("pos", "date_time")
+    )
+    covering = F.filter("labels", lambda x: F.col("date_time").between(x["start"], x["end"]))
+    moded = points.select(
+        "activity_id", "user_id", "source_file", (F.col("pos") + 1).cast("int").alias("seq"), "date_time",
+        F.get(covering, F.lit(0))["mode"].alias("transportation_mode"),
+    ).where("transportation_mode IS NOT NULL")
+    # within a run of one mode, seq and the row number grow together
+    row = F.row_number().over(Window.partitionBy("activity_id", "transportation_mode").orderBy("seq"))
+    return moded.withColumn("run", F.col("seq") - row).groupBy(
+        "activity_id", "user_id", "source_file", "transportation_mode", "run"
+    ).agg(
+        F.min("seq").alias("start_seq"), F.max("seq").alias("end_seq"), F.count("*").alias("n_points"),
+        F.min_by("date_time", "seq").alias("start_time"), F.max_by("date_time", "seq").alias("end_time"),
+    ).select("user_id", "source_file", "start_seq", "end_seq", "transportation_mode", "n_points", "start_time", "end_time")
 
 
 # The same ingest rules in plain SQL (DuckDB dialect), for the queries whose

@@ -37,12 +37,23 @@ def _side_by_side(parts: list[tuple[str, DataFrame]]) -> DataFrame:
 def integrity_audit(users: DataFrame, activities: DataFrame, trackpoints: DataFrame) -> DataFrame:
     """Rows that break the declared keys, references and not-null rules.
 
-    Every rule has a row, with 0 when nothing breaks it. Orphan checks are
-    anti joins on the key; duplicate checks count rows beyond the first per key.
+    Every rule has a row, with 0 when nothing breaks it. Trackpoints are read
+    once and counted per activity before these counts meet the activities.
     """
     dup = _duplicates
     user_ids = users.select("user_id").where(F.col("user_id").isNotNull()).distinct()
     activity_ids = activities.select("activity_id").where(F.col("activity_id").isNotNull()).distinct()
+    per_activity = (
+        trackpoints.groupBy("activity_id", "seq").agg(F.count("*").alias("n"))
+        .groupBy("activity_id").agg(F.sum("n").alias("n_rows"), F.sum(F.col("n") - 1).alias("n_repeats"))
+    )
+    null_id, unknown = F.col("activity_id").isNull(), F.col("known").isNull()
+    points = per_activity.join(activity_ids.withColumn("known", F.lit(True)), "activity_id", "left").agg(
+        F.sum("n_repeats").alias("trackpoints_duplicate_key"),
+        F.sum(F.when(null_id, F.col("n_rows"))).alias("trackpoints_null_activity"),
+        F.sum(F.when(unknown & ~null_id, F.col("n_rows"))).alias("trackpoints_orphan_activity"),
+    )
+    point_rules = points.na.fill(0).unpivot([], points.columns, "rule", "n_violations")
     rules = [
         ("users_duplicate_key", dup(users, "user_id")),
         ("users_null", _rule(users, "", F.count_if(F.col("user_id").isNull() | F.col("has_labels").isNull()))),
@@ -53,20 +64,10 @@ def integrity_audit(users: DataFrame, activities: DataFrame, trackpoints: DataFr
             _rule(activities.where(F.col("user_id").isNotNull()).join(user_ids, "user_id", "left_anti"), "",
                   F.count("*")),
         ),
-        ("trackpoints_duplicate_key", dup(trackpoints, "activity_id", "seq")),
-        ("trackpoints_null_activity", _rule(trackpoints, "", F.count_if(F.col("activity_id").isNull()))),
-        (
-            "trackpoints_orphan_activity",
-            _rule(
-                trackpoints.where(F.col("activity_id").isNotNull()).join(activity_ids, "activity_id", "left_anti"),
-                "", F.count("*"),
-            ),
-        ),
     ]
-    out = None
+    out = point_rules
     for name, df in rules:
-        row = df.select(F.lit(name).alias("rule"), "n_violations")
-        out = row if out is None else out.unionByName(row)
+        out = out.unionByName(df.select(F.lit(name).alias("rule"), "n_violations"))
     return out
 
 
@@ -91,17 +92,13 @@ def duplicate_rows_report(users: DataFrame, activities: DataFrame, trackpoints:
     """Keys stored more than once, with the number of copies and whether all
     copies are equal in every column.
 
-    One aggregate per table: the smallest and largest whole row per key are
-    equal (null-safe) exactly when all copies are identical."""
+    Keys are counted first, so only rows of repeated keys are compared whole."""
 
     def report(df: DataFrame, name: str, key: F.Column, *keys: str) -> DataFrame:
-        row = F.struct(*[F.col(c) for c in df.columns])
-        agg = df.groupBy(*keys).agg(
-            F.count("*").alias("n_copies"), F.min(row).alias("lo"), F.max(row).alias("hi")
-        )
-        return agg.where(F.col("n_copies") > 1).select(
-            F.lit(name).alias("table_name"), key.alias("key_value"), "n_copies",
-            F.col("lo").eqNullSafe(F.col("hi")).alias("identical"),
+        repeated = df.groupBy(*keys).count().where("count > 1").select(*keys)
+        different = df.join(repeated, list(keys), "left_semi").groupBy(*df.columns).agg(F.count("*").alias("n"))
+        return different.groupBy(*keys).agg(F.sum("n").alias("n_copies"), F.count("*").alias("n_different")).select(
+            F.lit(name).alias("table_name"), key.alias("key_value"), "n_copies", (F.col("n_different") == 1).alias("identical")
         )
 
     return (

@@ -61,8 +61,9 @@ def read_raw_tree(spark: SparkSession, root: str) -> RawDataset:
     ``<root>/labeled_ids.txt``, ``<root>/Data/<user>/labels.txt`` and
     ``<root>/Data/<user>/Trajectory/<file>``.
 
-    Files are read whole (one row per file) on executors; only the directory
-    names are listed on the driver, through Hadoop's file system API, because
+    Files are read whole (one row per file) on executors, and each path is there
+    once, which their ``n_versions`` column says. Only the directory names are
+    listed by this function, through Hadoop's file system API, because
     file scans return no row for an empty directory and a user with an empty
     ``Trajectory`` folder still counts.
     """
@@ -87,19 +88,20 @@ def read_raw_tree(spark: SparkSession, root: str) -> RawDataset:
     else:
         labeled_ids = spark.createDataFrame([], "line string")
 
-    def whole_files(pattern: str, shape: str) -> DataFrame:
-        if not fs.globStatus(jvm.org.apache.hadoop.fs.Path(f"{root}/{pattern}")):
-            return spark.createDataFrame([], RAW_SCHEMAS["plt_files"])
-        df = spark.read.text(f"{root}/{pattern}", wholetext=True)
-        return df.select(
+    def whole_files(names: str, shape: str) -> DataFrame:
+        if not dir_paths:
+            return spark.createDataFrame([], RAW_SCHEMAS["plt_files"]).withColumn("n_versions", F.lit(1).cast("bigint"))
+        files = spark.read.text(f"{root}/Data", wholetext=True, recursiveFileLookup=True, pathGlobFilter=names)
+        return files.where(F.col("_metadata.file_path").rlike(f"{shape}$")).select(
             _relative(F.col("_metadata.file_path"), shape).alias("path"),
             F.col("value").alias("content"),
             F.col("_metadata.file_modification_time").alias("modified_at"),
+            F.lit(1).cast("bigint").alias("n_versions"),
         )
 
     return RawDataset(
         _conform(data_dirs, "data_dirs"),
         _conform(labeled_ids, "labeled_ids"),
-        _conform(whole_files("Data/*/Trajectory/*", r"Data/[^/]+/Trajectory/[^/]+"), "plt_files"),
-        _conform(whole_files("Data/*/labels.txt", r"Data/[^/]+/labels\.txt"), "label_files"),
+        whole_files("*", r"Data/[^/]+/Trajectory/[^/]+"),
+        whole_files("labels.txt", r"Data/[^/]+/labels\.txt"),
     )

@@ -42,6 +42,12 @@ def latest(log: DataFrame, keys: list[str], order: str = "batch_id") -> DataFram
     return log.join(newest, keys).where(F.col(order) == F.col("_newest")).drop("_newest")
 
 
+def latest_per_path(log: DataFrame) -> DataFrame:
+    """The newest (modified_at, batch_id) of every path."""
+    newest = log.groupBy("path").agg(F.max(F.struct("modified_at", "batch_id")).alias("v"))
+    return newest.select("path", F.col("v.modified_at").alias("modified_at"), F.col("v.batch_id").alias("batch_id"))
+
+
 STATE_STORE_CONF = "spark.sql.streaming.stateStore.providerClass"
 ROCKSDB_PROVIDER = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
@@ -70,4 +76,4 @@ def run_available(query_builder, checkpoint: str, sink, output_mode: str = "upda
     return q
 
 
-__all__ = ["ensure_checkpoint_dir", "latest", "read_log", "run_available", "write_batch_log"]
+__all__ = ["ensure_checkpoint_dir", "latest", "latest_per_path", "read_log", "run_available", "write_batch_log"]

@@ -37,7 +37,7 @@ def union_find(pairs):
 
 
 def visits(tables):
-    pts = S.located_points(tables.trackpoints, tables.activities).where(F.col("date_time").isNotNull())
+    pts = S.located_points(tables.trackpoints, tables.activities, timed=True)
     return pts.select("cell_lat", "cell_lon", F.date_trunc("hour", "date_time").alias("h"), "user_id").collect()
 
 
