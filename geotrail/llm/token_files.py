@@ -216,6 +216,7 @@ def _reader(folder: str):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         from pyarrow import fs
 
+        _encoders.clear()  # all files are written; later stages need the memory
         store, root = fs.FileSystem.from_uri(folder)
         for batch in batches:
             for part, before in zip(batch["part"].to_pylist(), batch["before"].to_pylist()):
