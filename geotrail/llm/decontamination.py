@@ -14,7 +14,7 @@ shorter than the shortest phrase isn't indexed.
 from __future__ import annotations
 
 from collections.abc import Iterator
-from itertools import chain, repeat
+from itertools import repeat
 from typing import NamedTuple
 
 import numpy as np
@@ -155,15 +155,24 @@ class FMIndex:
         return out
 
 
-def search_shard(texts: list[list[bytes]], wanted: Phrases) -> tuple[np.ndarray, np.ndarray, np.ndarray, list[set[str]]]:
-    """For a shard of texts as words: the text, first word and end of every merged span, and each text's items."""
-    items: list[set[str]] = [set() for _ in texts]
+def word_numbers(texts: list[bytes], wanted: Phrases) -> tuple[np.ndarray, np.ndarray]:
+    """The words of all texts as the phrases' numbers, 0 for others and after each text, and each text's first.
+
+    Only one text's words are held at a time.
+    """
+    rows = [np.zeros(0, np.int32)]
+    for text in texts:
+        words = [*split_words(text), b""]
+        rows.append(np.fromiter(map(wanted.number.get, words, repeat(0)), np.int32, len(words)))
+    return np.concatenate(rows), np.cumsum([len(r) for r in rows])
+
+
+def search_shard(ids: np.ndarray, starts: np.ndarray, wanted: Phrases) -> tuple[np.ndarray, np.ndarray, np.ndarray, list[set[str]]]:
+    """For a shard of texts as word numbers: the text, first word and end of every merged span, and each text's items."""
+    items: list[set[str]] = [set() for _ in starts[1:]]
     none = np.zeros(0, np.int64)
     if not wanted.by_length:
         return none, none, none, items
-    count = sum(map(len, texts)) + len(texts)
-    ids = np.fromiter(map(wanted.number.get, chain.from_iterable((*t, b"") for t in texts), repeat(0)), np.int64, count)
-    starts = np.concatenate([[0], np.cumsum(np.fromiter(map(len, texts), np.int64, len(texts)) + 1)])
     edges = np.flatnonzero(np.diff((ids > 0).view(np.int8), prepend=0, append=0))
     begin, end = edges[::2], edges[1::2]
     long = end - begin >= min(wanted.by_length)
@@ -200,14 +209,14 @@ def _finder(wanted: Phrases):
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in pieces(batches, "text", SHARD_BYTES):
-            texts = [split_words(t) for t in utf8(batch["text"])]
-            owner, first, end, items = search_shard(texts, wanted)
+            ids, starts = word_numbers(utf8(batch["text"]), wanted)
+            owner, first, end, items = search_shard(ids, starts, wanted)
             spans = [[(x["start"], x["end"]) for x in row or []] for row in batch["spans"].to_pylist()]
             for t, a, b in zip(owner.tolist(), first.tolist(), end.tolist()):
                 spans[t].append((a, b))
             known = [sorted(new.union(old or [])) for new, old in zip(items, batch["items"].to_pylist())]
             columns = {name: batch[name] for name in batch.schema.names} | {
-                "n_words": pa.array([len(t) for t in texts], pa.int64()),
+                "n_words": pa.array(np.diff(starts) - 1),
                 "spans": pa.array([[{"start": a, "end": b} for a, b in merged(row)] for row in spans], pa.list_(pa.struct([("start", pa.int64()), ("end", pa.int64())]))),
                 "items": pa.array(known, pa.list_(pa.string())),
             }
@@ -235,7 +244,7 @@ def _cutter(wanted: Phrases):
             texts, open_ = utf8(batch["text"]), list(range(batch.num_rows))
             changed = set()
             while open_:  # what a cut brings together is searched again
-                owner, first, end, _ = search_shard([split_words(texts[i]) for i in open_], wanted)
+                owner, first, end, _ = search_shard(*word_numbers([texts[i] for i in open_], wanted), wanted)
                 for t in sorted(set(owner.tolist())):
                     text, words = texts[open_[t]], find_words([texts[open_[t]]], ALPHANUMERIC_ANY_CASE)
                     kept, at = [], 0
