@@ -15,8 +15,9 @@ from __future__ import annotations
 import os
 import uuid
 import zlib
+from collections import defaultdict
 from collections.abc import Iterator
-from itertools import repeat
+from itertools import count, islice
 
 import numpy as np
 import pyarrow as pa
@@ -52,7 +53,8 @@ class WordEncoder:
         self.clear()
 
     def clear(self) -> None:
-        self.number, self.part = {END: 0}, {b"": 0}
+        # a word or part that is looked up for the first time gets the next number
+        self.number, self.part = defaultdict(count(1).__next__, {END: 0}), defaultdict(count(1).__next__, {b"": 0})
         self.ids, self.start = np.array([self.end_id], self.kind), np.array([0, 1])
         self.part_ids, self.part_start = np.zeros(0, self.kind), np.array([0, 0])
 
@@ -62,17 +64,17 @@ class WordEncoder:
         return (letters.lower(), word[len(letters) :]) if letters.isalpha() else (word, b"")
 
     def learn(self, words: list[bytes]) -> None:
-        parts = [x for w in words for x in self.parts_of(w)]
-        if new := [x for x in dict.fromkeys(parts) if x not in self.part]:
-            lists = []
-            for i in range(0, len(new), BATCH):
-                found = self.tokenizer.encode_batch_fast([x.decode() for x in new[i : i + BATCH]], add_special_tokens=False)
-                lists += [x.ids for x in found]
-            self.part.update(zip(new, range(len(self.part), len(self.part) + len(new))))
-            self.part_ids = np.concatenate([self.part_ids, np.array([i for x in lists for i in x], self.kind)])
-            self.part_start = np.concatenate([self.part_start, self.part_start[-1] + np.cumsum([len(x) for x in lists])])
-        ids, sizes = gather(self.part_ids, self.part_start, np.fromiter(map(self.part.__getitem__, parts), np.int64, len(parts)))
-        self.number.update(zip(words, range(len(self.number), len(self.number) + len(words))))
+        """Add the ids of these words, which follow the known ones in number."""
+        known = len(self.part)
+        at = np.fromiter((self.part[x] for w in words for x in self.parts_of(w)), np.int64, 2 * len(words))
+        new, ids, sizes = list(islice(self.part, known, None)), [self.part_ids], []
+        for i in range(0, len(new), BATCH):
+            found = [x.ids for x in self.tokenizer.encode_batch_fast([x.decode() for x in new[i : i + BATCH]], add_special_tokens=False)]
+            ids.append(np.array([i for x in found for i in x], self.kind))
+            sizes += map(len, found)
+        self.part_ids = np.concatenate(ids)
+        self.part_start = np.concatenate([self.part_start, self.part_start[-1] + np.cumsum(sizes, dtype=np.int64)])
+        ids, sizes = gather(self.part_ids, self.part_start, at)
         self.ids = np.concatenate([self.ids, ids])
         self.start = np.concatenate([self.start, self.start[-1] + np.cumsum(sizes[::2] + sizes[1::2])])
 
@@ -80,18 +82,14 @@ class WordEncoder:
         """All texts' ids, each text closed by the end id, and the number of each text's ids."""
         if len(self.number) > CACHED:
             self.clear()
-        words, counts = [], []
+        known, rows = len(self.number), []
         for text in texts:
-            own = text.split()
-            words += own
-            words.append(END)
-            counts.append(len(own) + 1)
-        at = np.fromiter(map(self.number.get, words, repeat(-1)), np.int64, len(words))
-        if len(new := np.flatnonzero(at < 0)):
-            self.learn(list(dict.fromkeys(words[i] for i in new.tolist())))
-            at[new] = [self.number[words[i]] for i in new.tolist()]
-        ids, sizes = gather(self.ids, self.start, at)
-        return ids, np.diff(np.cumsum(sizes)[np.cumsum(counts) - 1], prepend=0)
+            words = [*text.split(), END]
+            rows.append(np.fromiter(map(self.number.__getitem__, words), np.int32, len(words)))
+        if len(self.number) > known:
+            self.learn(list(islice(self.number, known, None)))
+        ids, sizes = gather(self.ids, self.start, np.concatenate(rows))
+        return ids, np.diff(np.cumsum(sizes)[np.cumsum([len(r) for r in rows]) - 1], prepend=0)
 
 
 def gather(values: np.ndarray, start: np.ndarray, at: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -150,7 +148,7 @@ def _writer(folder: str, tokenizer: str, end_id: int, length: int):
         own = [f"{root}/.{mine}-{name.rpartition('/')[2]}" for name in names]
         writer = index = None
         at = rows = 0
-        for batch in pieces(batches, "text"):
+        for batch in pieces(batches, "text", 1 << 20):
             encode = encoder(tokenizer, end_id)
             if writer is None:
                 sinks = [store.open_output_stream(p) for p in own]
