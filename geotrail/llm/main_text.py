@@ -5,7 +5,8 @@ by its number of words, the share of them inside links, the same of the blocks
 before and after it, and the kind of the nearest element around it that tells
 what it is for: an article, or a menu, advert, form, comment and the like. A
 decision tree learned from the labelled blocks below says which blocks are
-article text.
+article text. Where no element tells, long blocks and those between other text
+are kept, and short ones over a list of links are taken for its heading.
 """
 
 from __future__ import annotations
@@ -129,10 +130,40 @@ LABELLED = [
     (0, 3, 1.0, 2, 1.0, 4, 1.0, 0), (0, 12, 0.9, 5, 1.0, 6, 1.0, 0), (0, 30, 0.8, 20, 0.7, 25, 0.9, 0), (0, 4, 0.0, 2, 1.0, 3, 1.0, 0),
     (0, 6, 0.0, 3, 0.0, 2, 0.0, 0), (0, 5, 0.2, 50, 0.0, 0, 0.0, 0), (0, 2, 1.0, 40, 0.0, 45, 0.0, 0), (0, 7, 0.0, 60, 0.0, 3, 1.0, 0),
 ]
+#: Whole pages without an element that tells where the article is, labelled by hand: words, links, and 1 for article text.
+PLAIN_PAGES = [
+    # menu, title, paragraphs with many links, link list, small print
+    [(1, 1.0, 0), (1, 1.0, 0), (2, 1.0, 0), (8, 0.0, 1), (60, 0.0, 1), (85, 0.2, 1), (70, 0.35, 1), (40, 0.0, 1), (3, 1.0, 0), (4, 1.0, 0), (2, 1.0, 0), (7, 0.0, 0)],
+    # subheadings between paragraphs, a heading over further links
+    [(3, 1.0, 0), (6, 0.0, 1), (55, 0.25, 1), (6, 0.0, 1), (90, 0.1, 1), (4, 0.0, 1), (30, 0.0, 1), (110, 0.3, 1), (2, 0.0, 0), (5, 1.0, 0), (6, 1.0, 0), (7, 1.0, 0)],
+    # stories with short lines of speech
+    [(2, 1.0, 0), (7, 0.0, 1), (28, 0.0, 1), (6, 0.0, 1), (9, 0.0, 1), (5, 0.0, 1), (18, 0.0, 1), (6, 0.0, 1), (45, 0.0, 1), (24, 0.0, 1), (2, 1.0, 0), (2, 1.0, 0)],
+    [(2, 1.0, 0), (4, 0.0, 1), (36, 0.0, 1), (5, 0.0, 1), (3, 0.0, 1), (7, 0.0, 1), (2, 0.0, 1), (11, 0.0, 1), (4, 0.0, 1), (6, 0.0, 1), (52, 0.0, 1), (3, 1.0, 0)],
+    # one paragraph between link lists
+    [(4, 1.0, 0), (3, 1.0, 0), (130, 0.15, 1), (4, 1.0, 0), (12, 0.9, 0), (3, 1.0, 0)],
+    # short last paragraphs over link lists
+    [(2, 1.0, 0), (33, 0.0, 1), (12, 0.0, 1), (2, 1.0, 0), (3, 1.0, 0)],
+    [(8, 0.0, 1), (50, 0.2, 1), (9, 0.0, 1), (4, 1.0, 0), (5, 1.0, 0)],
+    # a short notice, signed with links
+    [(1, 1.0, 0), (2, 1.0, 0), (20, 0.0, 1), (26, 0.3, 1), (2, 1.0, 0), (3, 0.0, 0), (1, 1.0, 0)],
+    # an encyclopedia entry
+    [(1, 1.0, 0), (95, 0.4, 1), (3, 0.0, 1), (48, 0.45, 1), (75, 0.3, 1), (2, 0.0, 1), (33, 0.25, 1), (22, 0.85, 0), (35, 0.95, 0), (14, 1.0, 0)],
+    # pages that end with their text, or with a word or two after it
+    [(5, 0.0, 1), (16, 0.0, 1), (19, 0.1, 1), (14, 0.0, 1)],
+    [(7, 0.0, 1), (64, 0.0, 1), (41, 0.2, 1)],
+    [(3, 1.0, 0), (9, 0.0, 1), (27, 0.0, 1)],
+    [(88, 0.1, 1)],
+    [(2, 1.0, 0), (6, 0.0, 1), (38, 0.0, 1), (21, 0.3, 1), (1, 1.0, 0)],
+    [(1, 1.0, 0), (17, 0.0, 1), (13, 0.0, 1), (1, 0.0, 0)],
+    # a front page of headlines, with labels over each group
+    [(2, 0.0, 0), (9, 1.0, 0), (11, 1.0, 0), (1, 0.0, 0), (8, 1.0, 0), (12, 0.9, 0), (3, 0.0, 0), (10, 1.0, 0), (5, 0.0, 0), (3, 1.0, 0)],
+]
+#: A split leaves at least so many labelled blocks on either side.
+LEAF = 4
 
 
 def grow(rows: np.ndarray, labels: np.ndarray):
-    """A decision tree that splits by Gini impurity until its leaves are pure: a label, or (feature, limit, up to it, above)."""
+    """A decision tree that splits by Gini impurity while ``LEAF`` allows: the label of most rows, or (feature, limit, up to it, above)."""
     if len(set(labels.tolist())) == 1:
         return int(labels[0])
     splits = []
@@ -140,6 +171,8 @@ def grow(rows: np.ndarray, labels: np.ndarray):
         values = np.unique(rows[:, feature])
         for limit in (values[1:] + values[:-1]) / 2:
             left = rows[:, feature] <= limit
+            if min(left.sum(), (~left).sum()) < LEAF:
+                continue
             impurity = sum(part.sum() * labels[part].mean() * (1 - labels[part].mean()) for part in (left, ~left))
             splits.append((impurity, feature, float(limit)))
     if not splits:
@@ -149,6 +182,21 @@ def grow(rows: np.ndarray, labels: np.ndarray):
     return feature, limit, grow(rows[left], labels[left]), grow(rows[~left], labels[~left])
 
 
+def labelled_blocks() -> list[tuple[float, ...]]:
+    """``LABELLED`` and the blocks of ``PLAIN_PAGES`` in the same form."""
+    plain = []
+    for page in PLAIN_PAGES:
+        blocks = [Block("", words, links, 0) for words, links, _ in page]
+        plain += [(*x, label) for x, (_, _, label) in zip(describe(blocks), page)]
+    return LABELLED + plain
+
+
+def learn(table: np.ndarray):
+    """A tree for each zone, under splits by zone; rows of all zones stand in for a zone without any."""
+    less, none, article = (grow(part[:, :-1], part[:, -1]) for part in (table[table[:, 0] == zone] if zone in table[:, 0] else table for zone in (-1, 0, 1)))
+    return 0, -0.5, less, (0, 0.5, none, article)
+
+
 def decide(tree, row: tuple[float, ...]) -> int:
     while not isinstance(tree, int):
         feature, limit, low, high = tree
@@ -165,8 +213,7 @@ def extract_main_text(pages: DataFrame, page: str = "html", *, labelled: list[tu
     far as it goes. Each row is read by itself. ``labelled`` replaces the table
     that the tree is learned from.
     """
-    table = np.array(labelled or LABELLED, float)
-    tree = grow(table[:, :-1], table[:, -1])
+    tree = learn(np.array(labelled or labelled_blocks(), float))
     others = [c for c in pages.columns if c not in (page, "text", "n_chars")]
     rows = pages.select(F.struct(*others, F.lit(0).alias("_")).alias("rest"), F.col(page).alias("text"))
 

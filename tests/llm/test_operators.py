@@ -155,6 +155,16 @@ def test_main_text(spark):
     assert got == {1: "A & B\nOne two three four\nShort.", 2: "", 3: ""}
 
 
+def test_main_text_without_article_tags(spark):
+    say = lambda n, links=0: " ".join([f"<a href=/{i}>link{i}</a>" for i in range(links)] + [f"word{i}" for i in range(n - links)])
+    menu = "<ul>" + "<li><a href=/>Some place</a></li>" * 4 + "</ul>"
+    article = [say(7), say(60), say(80, 25), say(6), say(70), say(3), say(50, 10), say(30)]
+    bodies = {1: f"<div id=content>{{}}</div>{menu}", 2: f"<div role=main>{{}}</div><div>{menu}</div>", 3: "{}"}
+    pages = [(i, f"<body>{menu}{b.format(''.join(f'<p>{p}</p>' for p in article))}</body>") for i, b in bodies.items()]
+    got = {r.page_id: r.text for r in main_text.extract_main_text(spark.createDataFrame(pages, "page_id long, html string")).collect()}
+    assert got == dict.fromkeys(bodies, "\n".join(re.sub("<[^>]*>", "", p) for p in article))
+
+
 def test_empty_tables(spark, scratch):
     docs = documents(spark, [(1, "x", "a")]).where("doc_id > 1")
     items = spark.createDataFrame([], "item_id long, text string")
