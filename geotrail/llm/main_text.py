@@ -32,14 +32,21 @@ TAG = re.compile(
 )
 INLINE = frozenset("a abbr b bdi bdo big br cite code data del dfn em font i img ins kbd label mark q s samp small span strike strong sub sup time tt u var wbr".split())
 EMPTY = frozenset("area base br col embed hr img input link meta param source track wbr".split())
-OTHER = frozenset("nav footer aside form button dialog menu".split())
+#: Elements that are no part of an article and hold none.
+CLOSED = frozenset("nav footer aside button dialog menu".split())
 MAIN = frozenset("article main".split())
-#: Words in an element's class, id or role that tell what it is for.
+#: Words in an element's class, id or role that tell what it is for, unless they say what a layout has or lacks.
+NAMED = r"(?:^|[^a-z])(?<!\bhas[-_])(?<!\bwith[-_])(?<!\bno[-_])(?:%s)(?:[^a-z]|$)"
+CLOSED_NAMES = re.compile(NAMED % r"ads?|advert\w*|sponsor\w*|promo\w*|comments?|disqus|respond|related|recommended|complementary|contentinfo", re.I)
+#: These can also name a wrapper around the whole page, so an article inside counts.
 OTHER_NAMES = re.compile(
-    r"(?:^|[^a-z])(?:ads?|advert\w*|banner|sponsor\w*|promo\w*|comments?|disqus|respond|sidebar|side-bar|menu|nav\w*|breadcrumbs?|footer|masthead|cookies?|consent|notice|popup|modal|newsletter|subscribe|share|sharing|social|related|recommended|widget|pagination|pager|search|login|signup|complementary|contentinfo)(?:[^a-z]|$)",
+    NAMED
+    % r"banner|sidebar|side-bar|menu|nav\w*|breadcrumbs?|footer|masthead|cookies?|consent|notice|popup|modal|newsletter|subscribe|share|sharing|social|widget|pagination|pager|search|login|signup",
     re.I,
 )
 NAMES = re.compile(r"""\b(?:class|id|role)\s*=\s*("[^"]*"|'[^']*'|[^\s"'>]+)""", re.I)
+#: Zones while a page is read: where no article can begin, and in a form that may be around the whole page.
+SHUT, FORM = -2, 2
 
 
 class Block(NamedTuple):
@@ -52,17 +59,21 @@ class Block(NamedTuple):
 
 
 def zone_of(name: str, rest: str, around: int) -> int:
-    """What an element makes of the zone around it."""
-    if name in OTHER or name == "header" and around != 1:
+    """What an element makes of the zone around it: that of a block, ``SHUT`` or ``FORM``."""
+    if around == SHUT or name in CLOSED:
+        return SHUT
+    named = " ".join(NAMES.findall(rest)) if "=" in rest and name not in ("body", "html") else ""
+    if named and CLOSED_NAMES.search(named):
+        return SHUT
+    if name in MAIN:
+        return 1
+    if name == "header" and around != 1 or named and OTHER_NAMES.search(named):
         return -1
-    named = " ".join(NAMES.findall(rest)) if "=" in rest else ""
-    if named and name not in ("body", "html") and OTHER_NAMES.search(named):
-        return -1
-    return 1 if name in MAIN and around != -1 else around
+    return {0: FORM, 1: -1}.get(around, around) if name == "form" else around
 
 
 def text_blocks(page: str) -> list[Block]:
-    """The page's non-empty text blocks in order."""
+    """The page's non-empty text blocks in order. A form tells nothing on a page without an article."""
     out: list[Block] = []
     parts: list[str] = []
     linked: list[str] = []
@@ -108,7 +119,8 @@ def text_blocks(page: str) -> list[Block]:
             zone = zone_of(name, tag["rest"], zone)
     add(page[at:])
     finish()
-    return out
+    final = {SHUT: -1, FORM: -1 if any(b.zone == 1 for b in out) else 0}
+    return [b._replace(zone=final[b.zone]) if b.zone in final else b for b in out]
 
 
 def describe(blocks: list[Block]) -> list[tuple[float, ...]]:

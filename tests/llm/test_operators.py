@@ -165,6 +165,23 @@ def test_main_text_without_article_tags(spark):
     assert got == dict.fromkeys(bodies, "\n".join(re.sub("<[^>]*>", "", p) for p in article))
 
 
+def test_main_text_inside_wrappers(spark):
+    article = "<article class='post social'><h1>Title</h1><p>Some text<form><p>Your address</form></article>"
+    plain = "<div id=content><p>" + "word " * 30 + "</div>"
+    rows = [
+        (f"<form id=f>{article}</form>", "Title\nSome text"),
+        (f"{article}<form>{plain}</form>", "Title\nSome text"),
+        (f"<div class='layout has-sidebar'>{article}</div>", "Title\nSome text"),
+        (f"<div class=widget><div id=search>{article}</div></div>", "Title\nSome text"),
+        (f"<form>{plain}</form>", "word " * 29 + "word"),
+        (f"<div class='layout has-sidebar'>{plain}</div>", "word " * 29 + "word"),
+        (f"{article}<div class=comments><article>I disagree</article></div><aside><article>Buy now</article></aside>", "Title\nSome text"),
+    ]
+    pages = spark.createDataFrame([(i, page) for i, (page, _) in enumerate(rows)], "page_id long, html string")
+    got = {r.page_id: r.text for r in main_text.extract_main_text(pages).collect()}
+    assert got == {i: text for i, (_, text) in enumerate(rows)}
+
+
 def test_empty_tables(spark, scratch):
     docs = documents(spark, [(1, "x", "a")]).where("doc_id > 1")
     items = spark.createDataFrame([], "item_id long, text string")
