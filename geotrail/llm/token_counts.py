@@ -3,17 +3,20 @@
 An Aho-Corasick automaton of the vocabulary lists every piece that ends at each
 character of a word, longest first. Dynamic programming keeps, for each
 position, the best score of a way to get there and that way's number of pieces.
-The rules are those of common unigram tokenizers: a word begins with the marker
+The rules are those of common unigram tokenizers: spaces become the marker
 ``▁``; of ways with equal scores the one whose last piece begins first stays; a
-character outside the vocabulary scores ten below the worst piece, and such
-characters in a row are one token. Pieces don't cross white space, so each
-word is counted once and its count is looked up afterwards.
+character outside the vocabulary scores ten below the worst piece. Such a
+character is as many tokens as it has UTF-8 bytes if the vocabulary has pieces
+for bytes; otherwise all of them in a row are one token. Pieces hold spaces only
+at their start, so each word is counted once, together with the spaces before
+it, and its count is looked up afterwards.
 """
 
 from __future__ import annotations
 
 import math
-from collections.abc import Iterator
+import re
+from collections.abc import Callable, Iterator
 from functools import lru_cache
 
 import ahocorasick
@@ -43,11 +46,24 @@ def ranked_vocabulary(path: str) -> dict[str, float]:
     return {piece: -math.log(i + 1) - total for i, piece in enumerate(found)}
 
 
+def words_only(text: bytes) -> bytes:
+    """Each word after one space."""
+    return b"".join(b" " + word for word in text.split())
+
+
 class PieceCounter(dict):
-    """Number of tokens of each word (as UTF-8), worked out when first asked for."""
+    """Number of tokens of each word with the spaces before it (as UTF-8), worked out when first asked for.
+
+    ``normalize`` says which white space of a text counts. With ``byte_pieces``,
+    characters outside the vocabulary are counted by their bytes.
+    """
 
-    def __init__(self, vocabulary: dict[str, float]):
+    def __init__(self, vocabulary: dict[str, float], normalize: Callable[[bytes], bytes] = words_only, byte_pieces: bool = False):
         super().__init__()
+        self.normalize, self.byte_pieces = normalize, byte_pieces
+        known = {" ", *"".join(vocabulary)}
+        apart = re.escape(bytes(b for b in range(128) if byte_pieces and chr(b) not in known))  # no piece goes over these
+        self.parts = re.compile(b" *[^ %b]+| +" % apart + (b"|[%b]+" % apart if apart else b""))
         self.automaton = ahocorasick.Automaton()
         for piece, score in vocabulary.items():
             self.automaton.add_word(piece, (len(piece), score))
@@ -57,11 +73,11 @@ class PieceCounter(dict):
         self.unknown = min(vocabulary.values(), default=0.0) - UNKNOWN
 
     def __missing__(self, word: bytes) -> int:
-        self[word] = count = self.count(MARK + word.decode())
+        self[word] = count = self.count(word.decode().replace(" ", MARK))
         return count
 
     def count(self, text: str) -> int:
-        """Tokens of the best way through a text without white space."""
+        """Tokens of the best way through a text whose spaces are markers."""
         n, unset = len(text), -math.inf
         best, number, strange = [0.0] + [unset] * n, [0] * (n + 1), [False] * (n + 1)
         matches = self.automaton.iter(text) if len(self.automaton) else iter(())
@@ -74,28 +90,34 @@ class PieceCounter(dict):
                 match = next(matches, None)
             if text[end - 1] not in self.single and self.unknown + best[end - 1] > best[end]:
                 best[end], strange[end] = self.unknown + best[end - 1], True
-                number[end] = number[end - 1] + (not strange[end - 1])
+                number[end] = number[end - 1] + (len(text[end - 1].encode()) if self.byte_pieces else not strange[end - 1])
         return number[n]
 
     def total(self, text: bytes) -> int:
-        return sum(map(self.__getitem__, text.split()))
+        return sum(map(self.__getitem__, self.parts.findall(self.normalize(text))))
 
 
 @lru_cache(1)
-def _counter(path: str) -> PieceCounter:
-    return PieceCounter(ranked_vocabulary(path))
+def file_counter(path: str) -> PieceCounter:
+    """A counter with the vocabulary of a sentencepiece file and the file's own settings for white space and bytes."""
+    from sentencepiece import SentencePieceProcessor
+
+    model = SentencePieceProcessor(model_file=path)
+    byte_pieces = any(map(model.is_byte, range(model.get_piece_size())))
+    return PieceCounter(ranked_vocabulary(path), lambda text: model.normalize(text).replace(MARK.encode(), b" "), byte_pieces)
 
 
 def count_tokens(docs: DataFrame, vocabulary: str, id: str = "doc_id", text: str = "text") -> DataFrame:
     """``id, n_tokens`` of every whole text.
 
-    ``vocabulary`` is a sentencepiece file that every executor can open. A null,
-    empty or blank text has no tokens. Every row is counted by itself, whatever
+    ``vocabulary`` is a sentencepiece file that every executor can open. White
+    space counts as that file's settings have it. A null or empty text has no
+    tokens. Every row is counted by itself, whatever
     its id; other columns are not read.
     """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        counter = _counter(vocabulary)
+        counter = file_counter(vocabulary)
         for batch in pieces(batches, "text"):
             if len(counter) > CACHED:
                 counter.clear()

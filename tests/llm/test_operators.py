@@ -127,6 +127,25 @@ def test_token_counts_equal_the_library():
         assert counter.total(text.encode()) == len(library.encode(text).ids), text
 
 
+def test_white_space_and_bytes_are_tokens(spark):
+    from tokenizers import Tokenizer, models, normalizers
+
+    rng = random.Random(4)
+    vocabulary = {"▁" * n: -float(n) for n in (1, 2, 4)} | {rng.choice(["", "▁"]) + "".join(rng.choice("abc\r") for _ in range(rng.randint(1, 3))): -float(rng.randint(1, 6)) for _ in range(60)}
+    pieces = [("<unk>", 0.0), *vocabulary.items(), *((f"<0x{b:02X}>", 0.0) for b in range(256))]
+    library = Tokenizer(models.Unigram(pieces, 0, True))
+    library.normalizer = normalizers.Sequence([normalizers.Prepend("▁"), normalizers.Replace(" ", "▁")])
+    counter = token_counts.PieceCounter(vocabulary, lambda text: b" " + text if text else text, byte_pieces=True)
+    for _ in range(500):
+        text = "".join(rng.choice("aabbcc   \n\t\ré😀") for _ in range(rng.randint(0, 30)))
+        assert counter.total(text.encode()) == len(library.encode(text).ids), text
+
+    texts = {"": 0, "the": 1, "the\n\n\tthe": 5, "\U00013000\U00013001": 9, "the" + " " * 9 + "the": 3}
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    counts = token_counts.count_tokens(docs, os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model"))
+    assert {r.doc_id: r.n_tokens for r in counts.collect()} == dict(enumerate(texts.values()))
+
+
 def test_languages_and_quality_learn(spark):
     rng = random.Random(1)
     speak = lambda letters: " ".join("".join(rng.choice(letters) for _ in range(5)) for _ in range(60))
