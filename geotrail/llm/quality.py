@@ -2,9 +2,9 @@
 
 A text is seen as a sequence of word forms: letters become one sign for small,
 one for capital and one for other letters, digits another, runs of a sign
-shrink to one, and punctuation stays. N-grams of one to three forms, n-grams of
-one word, and a sign for a word that repeats the one before it are hashed into
-``SLOTS`` slots. The features of a text are their shares, so a long text
+shrink to one, and punctuation stays. N-grams of one to three forms and of one to
+three words are hashed into ``SLOTS`` slots; a word that repeats the one before it
+has a sign of its own instead of the n-gram of one word. The features of a text are their shares, so a long text
 weighs as much as a short one, and a score is a sparse dot product.
 """
 
@@ -51,17 +51,20 @@ def features(texts: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
     forms, words = find_words(word_forms(texts), fold_case=False), find_words(texts)
     counts = np.diff(words.first)
     owner = np.repeat(np.arange(len(texts)), counts)
-    one, n = forms.key, len(owner)
+    n = len(owner)
     stop = np.repeat(words.first[1:], counts)
     at = np.arange(n)
-    follow = lambda j: np.where(at + j < stop, np.concatenate([one, np.zeros(j, np.uint64)])[at + j], np.uint64(j))
-    two = mix(one * np.uint64(BASE) + follow(1))
-    three = mix(two * np.uint64(BASE) + follow(2))
+
+    def runs(one: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        follow = lambda j: np.where(at + j < stop, np.concatenate([one, np.zeros(j, np.uint64)])[at + j], np.uint64(j))
+        two = mix(one * np.uint64(BASE) + follow(1))
+        return two, mix(two * np.uint64(BASE) + follow(2))
+
     again = np.zeros(n, bool)
     again[1:] = (words.key[1:] == words.key[:-1]) & (owner[1:] == owner[:-1])
     own = np.where(again, REPEATED, words.key)
-    slots = np.stack([one, two, three, own], 1) >> np.uint64(3) & np.uint64(SLOTS - 1)
-    return slots.astype(np.int64).ravel(), words.first * 4
+    slots = np.stack([forms.key, *runs(forms.key), own, *runs(~words.key)], 1) >> np.uint64(3) & np.uint64(SLOTS - 1)
+    return slots.astype(np.int64).ravel(), words.first * slots.shape[1]
 
 
 def scores(weights: np.ndarray, texts: list[bytes]) -> np.ndarray:

@@ -158,6 +158,16 @@ def test_languages_and_quality_learn(spark):
     assert all((r.score >= 0.5) == (r.doc_id % 4 != 0) for r in scored if 100 <= r.doc_id < 900)
 
 
+def test_quality_sees_pairs_of_words():
+    rng = random.Random(2)
+    pairs = {1: ["red apple", "blue sky", "old house"], 0: ["red sky", "blue house", "old apple"]}
+    text = lambda label: " and ".join(rng.choice(pairs[label]) for _ in range(40)).encode()
+    model = quality.Leader()
+    for k in range(200):
+        model.learn(quality.features([text(k % 2)])[0], k % 2)
+    assert ((quality.scores(model.weights(), [text(k % 2) for k in range(100)]) >= 0.5) == np.arange(100) % 2).all()
+
+
 def test_licenses(spark):
     docs = documents(spark, [(1, "Text. Released under the MIT\nLicense, and under the MIT License", "a"), (2, "the mit licence under GNU General Public License", "a"), (3, None, "a")])
     got = {r.doc_id: r for r in licenses.scan_licenses(docs).collect()}
