@@ -114,6 +114,15 @@ def test_fingerprints(spark, rows):
     assert all(len(x) == 1 for x in by_text.values())
 
 
+def test_fingerprints_without_spaces():
+    rng = random.Random(6)
+    for letters, n in (("".join(map(chr, range(0x4E00, 0x5200))), 600), ("ABCDEFabcdef0123456789+/", 3000), ("abcdefgh ", 24)):
+        a, b = ("".join(rng.choice(letters) for _ in range(n)) for _ in range(2))
+        marks = fingerprints.fingerprints([x.encode() for x in (a, a[: n // 2] + b[: n // 2], b, a, "words of another text " * 9)])
+        half, other = fingerprints.likeness(marks[[0, 0]], marks[[1, 2]])
+        assert 0.1 < half < 0.7 and other < 0.1 and (marks[0] == marks[3]).all(), (letters[:9], half, other)
+
+
 def test_token_counts_equal_the_library():
     from tokenizers import Regex, Tokenizer, models, pre_tokenizers
 
