@@ -24,9 +24,19 @@ def good_quality(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame
 
 
 def without_near_duplicates(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Keep one document, that with the smallest id, of each group that is alike in 0.8 of its five-word runs."""
-    groups = near_duplicates.near_duplicates(docs)
-    return docs.join(groups.where("NOT kept").select("doc_id").distinct(), "doc_id", "left_anti").select(docs.columns)
+    """Keep one document, that with the smallest id, of each group that is alike in 0.8 of its five-word runs.
+
+    Rows that repeat an id are one document, of which the row with the longest
+    text stays. Rows without an id all stay.
+    """
+    groups = near_duplicates.near_duplicates(docs).where("doc_id IS NOT NULL")
+    ids = groups.groupBy("doc_id").agg(F.min("kept").alias("kept"), F.count("*").alias("times")).where("NOT kept OR times > 1").checkpoint()
+    once = docs.join(ids, "doc_id", "left_anti").select(docs.columns)
+    repeated = ids.where("kept")
+    if repeated.isEmpty():
+        return once
+    longest = F.max_by(F.struct(*docs.columns), F.struct(F.length("text"), "text"))
+    return once.unionByName(docs.join(repeated, "doc_id", "left_semi").groupBy("doc_id").agg(longest.alias("row")).select("row.*"))
 
 
 def without_benchmarks(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:

@@ -14,6 +14,7 @@ import zlib
 import numpy as np
 import pytest
 
+import corpus_pipeline
 from geotrail.llm import decontamination, fingerprints, languages, licenses, main_text, mixing, near_duplicates, quality, token_counts, token_files
 
 COLUMNS = "doc_id long, text string, lang string, source string, n_chars long, id long, size long, rest string"
@@ -55,6 +56,15 @@ def test_near_duplicates_equal_brute_force(spark, rows):
     assert {r.doc_id: (r.n_shingles, r.component_id, r.kept) for r in got} == {i: (len(sets[i]), group[i], group[i] == i) for i in sets}
 
 
+def test_repeated_rows_stay_once(spark, scratch):
+    a, b = "one two three four five six seven", "a text of its own that is unlike the others"
+    rows = [(1, a, "x"), (1, a, "x"), (2, a, "x"), (2, a, "x"), (3, b, "x"), (4, None, "x"), (4, None, "x"), (None, b, "x"), (None, a, "x")]
+    docs = documents(spark, rows)
+    left = corpus_pipeline.without_near_duplicates(spark, docs, scratch)
+    assert left.columns == docs.columns
+    assert sorted((r.doc_id or 0, r.text or "") for r in left.collect()) == sorted([(0, a), (0, b), (1, a), (3, b), (4, "")])
+
+
 def test_passages_equal_brute_force_and_go(spark, rows):
     text = rows[3][1] + " padding of ten words that the item has as well too"
     items = spark.createDataFrame([(1, text), (2, "Two... WORDS"), (2, None), (None, "one"), (3, "")], "item_id long, text string")
