@@ -13,7 +13,7 @@ shorter than the shortest phrase isn't indexed.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from itertools import repeat
 from typing import NamedTuple
 
@@ -23,6 +23,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from geotrail.llm.words import ALPHANUMERIC, find_words, pieces, utf8
+from geotrail.session import ensure_checkpoint_dir
 
 SHARD_BYTES = 16 << 20
 #: Words of benchmark items that one pass over the corpus takes along; more items take more passes.
@@ -236,6 +237,23 @@ def merged(spans: list[tuple[int, int]]) -> list[tuple[int, int]]:
     return out
 
 
+def without_spans(text: bytes, spans: Iterable[tuple[int, int]]) -> bytes:
+    """The text without the words of these spans, which are in order and don't touch."""
+    words, kept, at = find_words([text], ALPHANUMERIC_ANY_CASE), [], 0
+    for a, b in spans:
+        kept.append(text[at : words.start[a]])
+        at = int(words.end[b - 1])
+    return b"".join([*kept, text[at:]])
+
+
+def _cut_found(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Arrow task: takes the spans that all passes found out of the texts."""
+    for batch in pieces(batches, "text", SHARD_BYTES):
+        spans = [[(x["start"], x["end"]) for x in row] for row in batch["spans"].to_pylist()]
+        texts = [without_spans(*x).decode() for x in zip(utf8(batch["text"]), spans)]
+        yield batch.select([c for c in batch.schema.names if c in ("text", "rest")]).set_column(0, "text", pa.array(texts, batch["text"].type))
+
+
 def _cutter(wanted: Phrases):
     """Arrow task: takes every occurrence out of the texts."""
 
@@ -246,12 +264,7 @@ def _cutter(wanted: Phrases):
             while open_:  # what a cut brings together is searched again
                 owner, first, end, _ = search_shard(*word_numbers([texts[i] for i in open_], wanted), wanted)
                 for t in sorted(set(owner.tolist())):
-                    text, words = texts[open_[t]], find_words([texts[open_[t]]], ALPHANUMERIC_ANY_CASE)
-                    kept, at = [], 0
-                    for a, b in zip(first[owner == t].tolist(), end[owner == t].tolist()):
-                        kept.append(text[at : words.start[a]])
-                        at = int(words.end[b - 1])
-                    texts[open_[t]] = b"".join([*kept, text[at:]])
+                    texts[open_[t]] = without_spans(texts[open_[t]], zip(first[owner == t].tolist(), end[owner == t].tolist()))
                 open_ = [open_[t] for t in sorted(set(owner.tolist()))]
                 changed.update(open_)
             column = batch["text"]
@@ -300,14 +313,35 @@ def find_passages(docs: DataFrame, items: DataFrame, id: str = "doc_id", text: s
     return out.select(F.col("id").alias(id), "n_words", "spans", "items")
 
 
+def _cut_by_all(rows: DataFrame, blocks: list[Phrases]) -> DataFrame:
+    """Cut what any block finds at once, and search the changed texts again until no block finds anything."""
+    ensure_checkpoint_dir(rows.sparkSession)
+    clean = None
+    while True:
+        found = rows.selectExpr("*", "0L AS n_words", "CAST(NULL AS array<struct<start: long, end: long>>) AS spans", "CAST(NULL AS array<string>) AS items")
+        schema = found.schema
+        for wanted in blocks:
+            found = found.mapInArrow(_finder(wanted), schema)
+        found = found.checkpoint()
+        done = found.where("size(spans) = 0").select(rows.columns)
+        clean = done if clean is None else clean.unionByName(done)
+        hit = found.where("size(spans) > 0")
+        if hit.isEmpty():
+            return clean
+        rows = hit.mapInArrow(_cut_found, rows.schema)
+
+
 def remove_passages(docs: DataFrame, items: DataFrame, text: str = "text", item: str = "item_id", *, width: int = 10) -> DataFrame:
     """The same rows and columns, without the passages of ``items`` in their texts.
 
-    The text around a passage stays as it was. Other texts, null ones included,
-    are unchanged.
+    The text around a passage stays as it was, and what a cut brings together is
+    searched again for all items. Other texts, null ones included, are unchanged.
     """
     names = docs.columns
     out = docs.select(F.col(text).alias("text"), F.struct(*[c for c in names if c != text]).alias("rest")) if len(names) > 1 else docs.select(F.col(text).alias("text"))
-    for wanted in _passes(items, item, text, width):
-        out = out.mapInArrow(_cutter(wanted), out.schema)
+    blocks = list(_passes(items, item, text, width))
+    if len(blocks) == 1:
+        out = out.mapInArrow(_cutter(blocks[0]), out.schema)
+    else:
+        out = _cut_by_all(out, blocks)
     return out.select(*[F.col("text").alias(c) if c == text else F.col("rest").getField(c).alias(c) for c in names])

@@ -84,6 +84,18 @@ def test_passages_equal_brute_force_and_go(spark, rows):
     assert decontamination.find_passages(clean, items).where("size(spans) > 0").isEmpty()
 
 
+def test_cuts_do_not_depend_on_the_number_of_passes(spark, monkeypatch):
+    first, second = (" ".join(f"{c}{i}" for i in range(10)) for c in "ab")
+    around = f"Before, {first[:14]} {second} {first[15:]} after."
+    docs = documents(spark, [(1, around, "x"), (2, "Other text", "x"), (3, None, "x")])
+    items = spark.createDataFrame([(1, first), (2, second)], "item_id long, text string").coalesce(1)
+    texts = lambda: {r.doc_id: r.text for r in decontamination.remove_passages(docs, items).collect()}
+    once = texts()
+    monkeypatch.setattr(decontamination, "PASS_WORDS", 10)
+    assert texts() == once
+    assert once[1].split() == ["Before,", "after."] and once[2] == "Other text" and once[3] is None
+
+
 def test_mix_reaches_targets(spark):
     rows = [(i, "word " * (1 + i % 9), s) for i, s in enumerate(["a"] * 900 + ["b"] * 60 + [None] * 200)] + [(5000, None, "c")]
     got = mixing.taken_copies(documents(spark, rows)).collect()
