@@ -121,7 +121,6 @@ def token_links(spark: SparkSession, folder: str) -> DataFrame:
     """How the tokens of a byte-level and a piece tokenizer align in each document."""
     pieces = tokenizer_file("piece_bpe_32k.model")
     aligned = token_alignment.align_tokens(_table(spark, folder, "documents"), tokenizer_file("byte_bpe_50k.json"), pieces)
-    n_groups = F.when(F.col("groups") != "", F.regexp_count("groups", F.lit(";")) + 1).otherwise(0).cast("long")
     digest = F.when(F.col("groups") != "", F.sha2("groups", 256)).otherwise("")
-    short = aligned.select("doc_id", "n_a", "n_b", n_groups.alias("n_groups"), digest.alias("groups_sha256"), "links")
+    short = aligned.select("doc_id", "n_a", "n_b", "n_groups", digest.alias("groups_sha256"), "links")
     return token_alignment.count_links(short, pieces).select("doc_id", "n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum", "groups_sha256")

@@ -97,12 +97,13 @@ class Aligner(dict):
         super().__init__()
         self.sides = first, second
         self.lengths = [[len(b) for b in side.bytes] for side in self.sides]
+        self.names = [str(i) for i in range(max(map(len, self.lengths)))]
         self.sizes = [np.array(x) for x in self.lengths]
         self.spaced = [np.array([b[:1] == b" " for b in side.bytes] + [True]) for side in self.sides]
 
     def __missing__(self, window: tuple[bytes, bytes]) -> tuple[bytes, bytes]:
         a, b = (memoryview(run).cast("i").tolist() for run in window)
-        (size_a, size_b), groups, pairs = self.lengths, [], array("q")
+        (size_a, size_b), name, groups, pairs = self.lengths, self.names, [], array("q")
         i = j = k = end = 0  # the open group's first tokens, and the second side's token at this byte
         end_b = size_b[b[0]]
         for at, token in enumerate(a, 1):
@@ -111,7 +112,7 @@ class Aligner(dict):
                 k += 1
                 end_b += size_b[b[k]]
             if end_b == end:
-                groups.append(f"{','.join(map(str, a[i:at]))}|{','.join(map(str, b[j : k + 1]))}")
+                groups.append(f"{','.join([name[x] for x in a[i:at]])}|{','.join([name[x] for x in b[j : k + 1]])}")
                 pairs.append(token * len(size_b) + b[k])
                 i, j = at, k + 1
         found = ";".join(groups).encode(), pairs.tobytes()
@@ -131,10 +132,10 @@ class Aligner(dict):
         if not text:
             return 0, 0, b"", b""
         ids = self.sides[0].encode(" " + text), self.sides[1].encode(text)
-        whole = b" " + text.encode()
-        if any(b"".join(map(side.bytes.__getitem__, x)) != whole for side, x in zip(self.sides, ids)):
+        # bytes are never lost on the first side, so its length tells
+        whole, (a, b) = b" " + text.encode(), (np.array([*x, -1], np.int32) for x in ids)
+        if self.sizes[0][a[:-1]].sum() != len(whole) or b"".join(map(self.sides[1].bytes.__getitem__, ids[1])) != whole:
             return 0, 0, b"", b""
-        a, b = (np.array([*x, -1], np.int32) for x in ids)
         ends = self.shared_ends(a[:-1], b[:-1])
         anchors = self.spaced[0][a[ends[0] + 1]] & self.spaced[1][b[ends[1] + 1]]
         runs = []
@@ -152,7 +153,7 @@ def aligner(first: str, second: str) -> Aligner:
 
 
 def align_tokens(docs: DataFrame, first: str, second: str, id: str = "doc_id", text: str = "text") -> DataFrame:
-    """``id, n_a, n_b, groups, links`` of every whole text.
+    """``id, n_a, n_b, n_groups, groups, links`` of every whole text.
 
     ``first`` is a byte-level BPE file of the ``tokenizers`` library and
     ``second`` a sentencepiece file; every executor can open both. ``groups``
@@ -177,7 +178,8 @@ def align_tokens(docs: DataFrame, first: str, second: str, id: str = "doc_id", t
     rows = docs.select(F.col(id).alias("id"), F.col(text).alias("text"))
     kind = rows.schema["id"].dataType.simpleString()
     found = rows.mapInArrow(run, f"id {kind}, n_a long, n_b long, groups string, n long, pairs binary")
-    return found.select(F.col("id").alias(id), "n_a", "n_b", "groups", F.struct("n", "pairs").alias("links"))
+    # a group has one link
+    return found.select(F.col("id").alias(id), "n_a", "n_b", F.col("n").alias("n_groups"), "groups", F.struct("n", "pairs").alias("links"))
 
 
 def _pairs(links: pa.StructArray) -> list[np.ndarray]:
