@@ -11,7 +11,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from geotrail.llm import decontamination, fingerprints, languages, licenses, main_text, mixing, near_duplicates, quality, token_alignment, token_counts, token_files
+from geotrail.llm import decontamination, fingerprints, language_model, languages, licenses, main_text, mixing, near_duplicates, quality, token_alignment, token_counts, token_files
 from geotrail.session import run_dir
 
 
@@ -124,3 +124,10 @@ def token_links(spark: SparkSession, folder: str) -> DataFrame:
     digest = F.when(F.col("groups") != "", F.sha2("groups", 256)).otherwise("")
     short = aligned.select("doc_id", "n_a", "n_b", "n_groups", digest.alias("groups_sha256"), "links")
     return token_alignment.count_links(short, pieces).select("doc_id", "n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum", "groups_sha256")
+
+
+def text_probabilities(spark: SparkSession, folder: str) -> DataFrame:
+    """The log probability of each document, learned from six in seven of them."""
+    out = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 7 == 2
+    scored = language_model.score_texts(_table(spark, folder, "documents"), ~out)
+    return scored.select("doc_id", (~F.col("learn")).alias("held_out"), "n_tokens", "n_known", "train_tokens", "base_score", "score")
