@@ -31,7 +31,7 @@ from geotrail.llm.words import BASE, find_words, mix, pieces, utf8
 from geotrail.session import run_dir
 
 BLOCK = 1 << 20  # tokens
-SHARD = 1 << 22  # tokens for each task that adds up
+SHARD = 1 << 20  # tokens for each task that adds up
 LONGEST = 2  # words of a state
 SEEN = 4  # times that a run must occur to be looked at
 END = np.uint64(1)
@@ -87,7 +87,7 @@ def score_block(block: Block, longest: int = LONGEST, seen: int = SEEN) -> Gener
         # different next words, those seen once, and what the others gain when each is predicted by the rest
         others = np.maximum(count - 1, 1)
         once = taught * (count <= 1)
-        gain = ((taught - once) * np.log(others / chance[here])).astype(np.float32)
+        gain = (taught - once) * np.log(others / chance[here])
         question, at = distinct(before, taught / np.maximum(count, 1), once, gain)
         answer, _ = yield question
         different, once, gain = answer[:, at]
@@ -107,6 +107,11 @@ def _zip(values: np.ndarray) -> bytes:
     return pa.compress(np.ascontiguousarray(values.view(np.uint8).reshape(-1, values.itemsize).T).tobytes(), "zstd", asbytes=True) if values.size else b""
 
 
+def _short(values: np.ndarray) -> np.ndarray:
+    """The values in a row, fractions with 24 bits, so that half of their bytes are zero; counts stay exact."""
+    return np.where(np.abs(values) < 1 << 24, values.astype(np.float32), values).ravel()
+
+
 def _unzip(packed: bytes, n: int, kind) -> np.ndarray:
     size = np.dtype(kind).itemsize
     if not n:
@@ -178,7 +183,7 @@ def _questions(answers: int, totals: list[Totals], shards: int):
                     "shard": pa.array(shard[cuts]), "block": pa.array([row["block"]] * len(cuts), pa.int64()), "n": pa.array([b - a for a, b in ranges], pa.int64()),
                     "width": pa.array([len(values)] * len(cuts), pa.int32()),
                     "keys": pa.array([_zip(np.diff(keys[a:b], prepend=np.uint64(0))) for a, b in ranges], pa.binary()),
-                    "vals": pa.array([_zip(values[:, a:b].ravel()) for a, b in ranges], pa.binary()),
+                    "vals": pa.array([_zip(_short(values[:, a:b])) for a, b in ranges], pa.binary()),
                 }
                 yield pa.RecordBatch.from_pydict(columns)
 
@@ -194,7 +199,7 @@ def _add_up(table: pa.Table) -> pa.Table:
     ends = np.cumsum([r["n"] for r in rows]).tolist()
     columns = {
         "shard": pa.array([r["shard"] for r in rows], pa.int64()), "block": pa.array([r["block"] for r in rows], pa.int64()), "n": pa.array([r["n"] for r in rows], pa.int64()),
-        "sums": pa.array([_zip(sums[:, at[b - r["n"] : b]].ravel()) for r, b in zip(rows, ends)], pa.binary()),
+        "sums": pa.array([_zip(_short(sums[:, at[b - r["n"] : b]])) for r, b in zip(rows, ends)], pa.binary()),
         "amount": pa.array([float(sums[0].sum())] * len(rows)), "keys": pa.array([int((sums[0] > 0).sum())] * len(rows), pa.int64()),
     }
     return pa.table(columns)
