@@ -37,13 +37,18 @@ CLOSED = frozenset("nav footer aside button dialog menu".split())
 MAIN = frozenset("article main".split())
 #: Words in an element's class, id or role that tell what it is for, unless they say what a layout has or lacks.
 NAMED = r"(?:^|[^a-z])(?<!\bhas[-_])(?<!\bwith[-_])(?<!\bno[-_])(?:%s)(?:[^a-z]|$)"
-CLOSED_NAMES = re.compile(NAMED % r"ads?|advert\w*|sponsor\w*|promo\w*|comments?|disqus|respond|related|recommended|complementary|contentinfo", re.I)
+CLOSED_NAMES = re.compile(NAMED % r"ads?|advert\w*|sponsors?|promo\w*|comments?|disqus|respond|related|recommended|complementary|contentinfo", re.I)
 #: These can also name a wrapper around the whole page, so an article inside counts.
 OTHER_NAMES = re.compile(
     NAMED
-    % r"banner|sidebar|side-bar|menu|nav\w*|breadcrumbs?|footer|masthead|cookies?|consent|notice|popup|modal|newsletter|subscribe|share|sharing|social|widget|pagination|pager|search|login|signup",
+    % r"sponsored|banner|sidebar|side-bar|menu|nav\w*|breadcrumbs?|footer|masthead|cookies?|consent|notice|popup|modal|newsletter|subscribe|share|sharing|social|widget|pagination|pager|search|login|signup",
     re.I,
 )
+#: Names that say what an element lacks, or what a section of an article is about.
+NO_NAMES = re.compile(r"""(?<![^\s"'])(?:[a-z-]+[-_]free|related[-_]works?)(?![^\s"'])""", re.I)
+#: Blog software writes a post's own topics into its names.
+POSTS = re.compile(r"""(?<![^\s"'])(?:hentry|post|page|article|entry)(?![^\s"'])""", re.I)
+TOPICS = re.compile(r"""(?<![^\s"'])(?:tag|category|topic|type|format|status|series)[-_][^\s"']+""", re.I)
 NAMES = re.compile(r"""\b(?:class|id|role)\s*=\s*("[^"]*"|'[^']*'|[^\s"'>]+)""", re.I)
 #: Zones while a page is read: where no article can begin, and in a form that may be around the whole page.
 SHUT, FORM = -2, 2
@@ -62,7 +67,9 @@ def zone_of(name: str, rest: str, around: int) -> int:
     """What an element makes of the zone around it: that of a block, ``SHUT`` or ``FORM``."""
     if around == SHUT or name in CLOSED:
         return SHUT
-    named = " ".join(NAMES.findall(rest)) if "=" in rest and name not in ("body", "html") else ""
+    named = NO_NAMES.sub(" ", " ".join(NAMES.findall(rest))) if "=" in rest and name not in ("body", "html") else ""
+    if named and (name in MAIN or POSTS.search(named)):
+        named = TOPICS.sub(" ", named)
     if named and CLOSED_NAMES.search(named):
         return SHUT
     if name in MAIN:
@@ -134,6 +141,15 @@ def describe(blocks: list[Block]) -> list[tuple[float, ...]]:
 LABELLED = [
     (1, 9, 0.0, 6, 0.0, 80, 0.0, 1), (1, 80, 0.0, 9, 0.0, 120, 0.0, 1), (1, 2, 0.0, 90, 0.0, 40, 0.0, 1), (1, 3, 0.0, 2, 0.0, 4, 0.0, 1),
     (1, 1, 0.0, 60, 0.0, 0, 0.0, 1), (1, 45, 0.3, 30, 0.0, 20, 0.1, 1), (1, 12, 1.0, 60, 0.0, 70, 0.0, 1), (1, 200, 0.05, 0, 0.0, 0, 0.0, 1),
+    # lists of links inside an article
+    (1, 2, 1.0, 70, 0.0, 1, 1.0, 0), (1, 1, 1.0, 2, 1.0, 1, 1.0, 0), (1, 1, 1.0, 1, 1.0, 0, 0.0, 0), (1, 3, 1.0, 0, 0.0, 2, 1.0, 0), (1, 2, 1.0, 3, 1.0, 4, 1.0, 0),
+    (1, 4, 1.0, 2, 1.0, 90, 0.0, 0), (1, 3, 1.0, 45, 0.0, 5, 1.0, 0), (1, 5, 1.0, 3, 1.0, 3, 1.0, 0), (1, 3, 1.0, 5, 1.0, 60, 0.0, 0), (1, 2, 1.0, 2, 1.0, 2, 1.0, 0),
+    (1, 1, 1.0, 1, 1.0, 12, 0.0, 0), (1, 2, 1.0, 4, 1.0, 33, 0.1, 0), (1, 2, 1.0, 25, 0.0, 3, 1.0, 0), (1, 1, 1.0, 90, 0.0, 2, 1.0, 0), (1, 4, 1.0, 15, 0.0, 2, 1.0, 0),
+    # text around such lists, and links on lines of their own
+    (1, 60, 0.0, 1, 1.0, 2, 1.0, 1), (1, 9, 0.0, 2, 1.0, 70, 0.0, 1), (1, 80, 0.1, 9, 0.0, 2, 1.0, 1), (1, 12, 0.0, 40, 0.0, 3, 1.0, 1), (1, 50, 0.0, 3, 1.0, 1, 1.0, 1),
+    (1, 5, 0.0, 4, 1.0, 65, 0.0, 1), (1, 4, 0.0, 70, 0.0, 5, 1.0, 1), (1, 35, 0.2, 1, 1.0, 4, 1.0, 1), (1, 2, 0.0, 1, 1.0, 1, 1.0, 1), (1, 110, 0.0, 6, 1.0, 8, 0.0, 1),
+    (1, 6, 1.0, 80, 0.0, 95, 0.0, 1), (1, 3, 1.0, 30, 0.0, 40, 0.0, 1), (1, 9, 1.0, 50, 0.1, 20, 0.0, 1), (1, 5, 1.0, 25, 0.0, 0, 0.0, 1),
+    (1, 3, 1.0, 4, 0.0, 30, 0.0, 1), (1, 4, 1.0, 2, 0.0, 3, 0.0, 1), (1, 2, 1.0, 3, 0.0, 55, 0.0, 1),
     (1, 5, 0.0, 1, 1.0, 30, 0.0, 1), (1, 6, 0.4, 40, 0.1, 8, 0.0, 1), (1, 7, 1.0, 8, 0.0, 7, 0.0, 1), (1, 4, 0.0, 3, 1.0, 2, 1.0, 1),
     (-1, 1, 1.0, 1, 1.0, 1, 1.0, 0), (-1, 2, 1.0, 0, 0.0, 1, 1.0, 0), (-1, 6, 0.0, 1, 1.0, 9, 0.0, 0), (-1, 40, 0.0, 60, 0.0, 35, 0.0, 0),
     (-1, 120, 0.0, 30, 0.0, 90, 0.0, 0), (-1, 9, 0.0, 70, 0.0, 0, 0.0, 0), (-1, 25, 0.1, 4, 0.0, 3, 0.5, 0), (-1, 3, 0.0, 9, 0.0, 200, 0.0, 0),

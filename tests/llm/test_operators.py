@@ -250,3 +250,25 @@ def test_empty_tables(spark, scratch):
     assert decontamination.find_passages(docs, items).isEmpty() and mixing.mix_sources(docs).isEmpty()
     assert fingerprints.compare_neighbours(docs).isEmpty() and licenses.scan_licenses(docs).isEmpty()
     assert token_files.read_token_digests(token_files.write_token_files(docs, scratch, path, end_id=2), scratch).isEmpty()
+
+
+def test_main_text_keeps_articles_whatever_their_topics_are(spark):
+    # made-up pages: names that speak of a post's topics or of what is missing, and things that are no article
+    story = "<p>" + "Many words of one long story stand here. " * 6 + "</p>"
+    links = "<ul><li><a href=x>More story</a></li><li><a href=x>Print</a></li><li><a href=x>Mail</a></li></ul>"
+    kept = [
+        f'<article class="post tag-advertising">{story}</article>', f'<article class="post category-comments">{story}</article>',
+        f'<article class="hentry tag-related">{story}</article>', f'<div class="ad-free"><article>{story}</article></div>',
+        f'<div class="page sponsored"><article>{story}</article></div>', f'<article><section id="related-work">{story}</section></article>',
+        f"<article>{links}{story}{links}</article>", f'<article>{story}</article><div id="comments"><article class="comment">{story}</article></div>',
+        f'<article>{story}<div class="ad">{story}</div></article>', f'<article>{story}</article><section class="related-posts"><article>{story}</article></section>',
+    ]
+    pages = spark.createDataFrame(list(enumerate(kept)), "page_id long, html string")
+    text = ("Many words of one long story stand here. " * 6).strip()
+    assert {r.page_id: r.text for r in main_text.extract_main_text(pages).collect()} == dict.fromkeys(range(len(kept)), text)
+
+
+def test_main_text_keeps_links_between_paragraphs(spark):
+    page = "<article>" + "<p>Some words of a story that goes on for a while.</p>" + "<p><a href=x>Read the full report</a></p>" + "<p>And then it ends with a few words more.</p></article>"
+    (row,) = main_text.extract_main_text(spark.createDataFrame([(1, page)], "page_id long, html string")).collect()
+    assert row.text.split("\n")[1] == "Read the full report"
