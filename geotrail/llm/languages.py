@@ -6,8 +6,9 @@ twice, the second's once, and the three are multiplied. A text is the sum of
 its runs' vectors, a language the sum of its training texts, and a text's
 language is the one whose sum has the largest cosine with the text's.
 
-A run's vector is the same in every text, so a piece of texts is handled as a
-table of counts times a matrix of vectors.
+A run's vector is the same in every text, so a few texts at a time are handled as
+a table of counts times a matrix of vectors, of which only so many are made at
+once. Memory thus depends on neither the texts' number nor their alphabet.
 """
 
 from __future__ import annotations
@@ -24,7 +25,9 @@ from pyspark.sql import functions as F
 from geotrail.llm.words import mix, pieces
 
 DIMENSIONS = 1024
-PIECE = 1 << 20
+PIECE = 1 << 17  # bytes of texts handled together
+TEXTS = 128  # texts handled together
+VECTORS = 1 << 13  # made at once
 UNKNOWN = "und"
 
 
@@ -41,8 +44,8 @@ def letter_vector(code: int) -> np.ndarray:
     return np.unpackbits(words.view(np.uint8)).astype(np.int8) * np.int8(2) - np.int8(1)
 
 
-def runs_of_letters(texts: list[str]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Counts of each text's runs of three (a row for each text), the runs' vectors, and whether a text has a letter.
+def runs_of_letters(texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
+    """Counts of each text's runs of three (a row for each text), and the three letters of each run.
 
     What stands between two words counts as one gap, and so do both ends of a text.
     """
@@ -65,7 +68,7 @@ def runs_of_letters(texts: list[str]) -> tuple[np.ndarray, np.ndarray, np.ndarra
     a, size = lookup[letters], len(alphabet)
     middle = np.flatnonzero(a[1:-1] > 0) + 1 if len(a) > 2 else np.zeros(0, np.int64)
     run = (a[middle - 1] * size + a[middle]) * size + a[middle + 1]
-    if size**3 <= 1 << 23:
+    if size**3 <= 1 << 18:
         present = np.flatnonzero(np.bincount(run, minlength=1)) if len(run) else run
         index = np.zeros(size**3, np.int64)
         index[present] = np.arange(len(present))
@@ -75,17 +78,32 @@ def runs_of_letters(texts: list[str]) -> tuple[np.ndarray, np.ndarray, np.ndarra
     owner = np.searchsorted(owner_start, where[middle], "right") - 1
     width = max(1, len(present))
     counts = np.bincount(owner * width + run, minlength=len(texts) * width).reshape(len(texts), width)
-    base = np.stack([letter_vector(int(c)) for c in alphabet])
-    vectors = np.roll(base, 2, 1)[present // size**2] * np.roll(base, 1, 1)[present // size % size] * base[present % size]
-    if not len(present):
-        vectors = np.zeros((1, DIMENSIONS), np.int8)
-    return counts, vectors, counts.any(1)
+    return counts, np.stack([alphabet[present // size**2], alphabet[present // size % size], alphabet[present % size]])
+
+
+def bundle(counts: np.ndarray, runs: np.ndarray) -> np.ndarray:
+    """The sum of the runs' vectors for each row of counts."""
+    total = np.zeros((len(counts), DIMENSIONS))
+    for at in range(0, runs.shape[1], VECTORS):
+        letters, where = np.unique(runs[:, at : at + VECTORS], return_inverse=True)
+        base = np.stack([letter_vector(int(c)) for c in letters])
+        a, b, c = where.reshape(3, -1)
+        vectors = np.roll(base, 2, 1)[a] * np.roll(base, 1, 1)[b] * base[c]
+        total += counts[:, at : at + VECTORS].astype(np.float32) @ vectors.astype(np.float32)
+    return total
 
 
 def text_vectors(texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
     """The vector of each text, and whether it has a letter."""
-    counts, vectors, known = runs_of_letters(texts)
-    return counts.astype(np.float32) @ vectors.astype(np.float32), known
+    counts, runs = runs_of_letters(texts)
+    return bundle(counts, runs), counts.any(1)
+
+
+def small_pieces(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The same rows in slices of few and short texts, or one long one."""
+    for batch in pieces(batches, "text", PIECE):
+        for at in range(0, batch.num_rows, TEXTS):
+            yield batch.slice(at, TEXTS)
 
 
 def _strings(column: pa.Array) -> list[str]:
@@ -95,12 +113,12 @@ def _strings(column: pa.Array) -> list[str]:
 def _bundled(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Arrow task: the sum of the texts' vectors for each language of the partition."""
     sums: dict[str, np.ndarray] = {}
-    for batch in pieces(batches, "text", PIECE):
-        counts, vectors, _ = runs_of_letters(_strings(batch["text"]))
+    for batch in small_pieces(batches):
+        counts, runs = runs_of_letters(_strings(batch["text"]))
         langs = batch["lang"].to_pylist()
         names = sorted(set(langs))
         of = np.stack([counts[[i for i, x in enumerate(langs) if x == name]].sum(0) for name in names])
-        for name, total in zip(names, of.astype(np.float64) @ vectors.astype(np.float64)):
+        for name, total in zip(names, bundle(of, runs)):
             sums[name] = sums.get(name, 0) + total
     for name, total in sums.items():
         yield pa.RecordBatch.from_arrays([pa.array([name] * DIMENSIONS), pa.array(range(DIMENSIONS), pa.int32()), pa.array(total)], ["lang", "place", "value"])
@@ -131,7 +149,7 @@ def identify_languages(docs: DataFrame, profiles: dict[str, np.ndarray], id: str
     matrix = np.stack([*(profiles[n] for n in names[:-1]), np.zeros(DIMENSIONS)]).astype(np.float32)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in pieces(batches, "text", PIECE):
+        for batch in small_pieces(batches):
             vectors, known = text_vectors(_strings(batch["text"]))
             cosine = vectors @ matrix.T / np.maximum(np.linalg.norm(vectors, axis=1), 1e-9)[:, None]
             best = np.where(known & (len(names) > 1), cosine[:, : max(1, len(names) - 1)].argmax(1), len(names) - 1)

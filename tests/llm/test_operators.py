@@ -12,6 +12,7 @@ import re
 import zlib
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 import corpus_pipeline
@@ -272,3 +273,27 @@ def test_main_text_keeps_links_between_paragraphs(spark):
     page = "<article>" + "<p>Some words of a story that goes on for a while.</p>" + "<p><a href=x>Read the full report</a></p>" + "<p>And then it ends with a few words more.</p></article>"
     (row,) = main_text.extract_main_text(spark.createDataFrame([(1, page)], "page_id long, html string")).collect()
     assert row.text.split("\n")[1] == "Read the full report"
+
+
+def test_language_vectors_of_short_texts_take_little_memory():
+    import tracemalloc
+
+    # made-up short texts in two scripts, about a megabyte each, and one long text of many different letters
+    draw = random.Random(4)
+    latin = [" ".join(draw.choice(["river", "stone", "house", "under"]) + draw.choice("abcdef") for _ in range(3)) for _ in range(50_000)]
+    han = ["".join(chr(draw.randint(0x4E00, 0x6FFF)) for _ in range(40)) for _ in range(9_000)]
+    for texts in (latin, han, ["".join(han)]):
+        batch = pa.RecordBatch.from_pydict({"text": texts})
+        tracemalloc.start()
+        n = sum(len(languages.text_vectors(piece["text"].to_pylist())[0]) for piece in languages.small_pieces([batch]))
+        peak = tracemalloc.get_traced_memory()[1]
+        tracemalloc.stop()
+        assert n == len(texts) and peak < 300e6
+
+
+def test_language_vectors_are_the_sum_of_their_runs():
+    text = "Ab c"
+    letter = lambda c: languages.letter_vector(ord(c) if c else 0).astype(int)
+    runs = [("", "a", "b"), ("a", "b", ""), ("", "c", "")]
+    want = sum(np.roll(letter(a), 2) * np.roll(letter(b), 1) * letter(c) for a, b, c in runs)
+    assert (languages.text_vectors([text, ""])[0] == [want, 0 * want]).all()
