@@ -54,3 +54,18 @@ def cell_box(cell_lat: int, cell_lon: int, decimals: int = CELL_DECIMALS):
         (cell_lat / scale - margin, cell_lat / scale + margin),
         (cell_lon / scale - margin, cell_lon / scale + margin),
     )
+
+
+def cubes(lat, lon, edge_km: float, reach_km: float = 0.0, radius_km: float = EARTH_RADIUS_KM) -> Column:
+    """The cubes of an edge length that a point's surroundings touch, as an array of numbers.
+
+    Space is cut into cubes, not the globe into degrees, so neither the poles
+    nor the date line matter. The surroundings are a box that reaches
+    ``reach_km`` from the point in each direction. Points no further than
+    ``2 * reach_km`` apart always have a cube in common. A cube's number is a
+    hash: two cubes may share one, so whoever joins on it compares distances.
+    """
+    phi, lam = F.radians(lat), F.radians(lon)
+    along = [F.cos(phi) * F.cos(lam), F.cos(phi) * F.sin(lam), F.sin(phi)]
+    x, y, z = (F.sequence(F.floor((radius_km * v - reach_km) / edge_km), F.floor((radius_km * v + reach_km) / edge_km)) for v in along)
+    return F.flatten(F.transform(x, lambda i: F.flatten(F.transform(y, lambda j: F.transform(z, lambda k: F.xxhash64(i, j, k))))))

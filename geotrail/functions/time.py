@@ -28,3 +28,16 @@ def hour_start(ts) -> Column:
     local times inside a daylight-saving gap)."""
     t = F.col(ts) if isinstance(ts, str) else ts
     return F.make_timestamp_ntz(F.year(t), F.month(t), F.dayofmonth(t), F.hour(t), F.lit(0), F.lit(0))
+
+
+def from_epoch_seconds(seconds) -> Column:
+    """The zone-free timestamp so many whole seconds after 1970-01-01 00:00:00."""
+    s = F.col(seconds) if isinstance(seconds, str) else seconds
+    day, second = F.date_from_unix_date(F.floor(s / 86400).cast("int")), F.pmod(s, F.lit(86400)).cast("int")
+    return F.make_timestamp_ntz(F.year(day), F.month(day), F.dayofmonth(day), F.floor(second / 3600).cast("int"), F.floor(second / 60).cast("int") % 60, second % 60)
+
+
+def exact_seconds(time) -> Column:
+    """Seconds from 1970-01-01 00:00:00 to a zone-free timestamp, with their fraction."""
+    t = F.col(time) if isinstance(time, str) else time
+    return epoch_seconds(t) - F.second(t) + F.extract(F.lit("SECOND"), t).cast("double")

@@ -480,3 +480,9 @@ def trips_between_places(spark, data_dir):
     from geotrail.plans.places import trips_between_places as trips
 
     return trips(spark.read.parquet(table_path(data_dir, "day_tracks")))
+
+
+def resampled_tracks(spark, data_dir):
+    from geotrail.plans.resampling import resampled_tracks as resample
+
+    return resample(_t(spark, data_dir, "trackpoints"))

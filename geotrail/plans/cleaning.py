@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from geotrail.functions.geo import haversine_km
-from geotrail.functions.time import epoch_seconds
+from geotrail.functions.time import exact_seconds
 from geotrail.plans.simplification import simplify_group
 from geotrail.schema import INVALID_ALTITUDE
 from geotrail.session import materialize
@@ -16,11 +16,6 @@ MAX_KMH = 1000.0
 TOLERANCE_M = 10.0
 
 
-def _exact_seconds(time: Column) -> Column:
-    """Seconds since 1970 with their fraction."""
-    return epoch_seconds(time) - F.second(time) + F.extract(F.lit("SECOND"), time).cast("double")
-
-
 def judged_points(trackpoints: DataFrame, max_kmh: float = MAX_KMH) -> DataFrame:
     """Every distinct point with the rule that removes it (``removed_by``), or null.
 
@@ -41,7 +36,7 @@ def judged_points(trackpoints: DataFrame, max_kmh: float = MAX_KMH) -> DataFrame
     here = F.struct("lat", "lon", "date_time")
 
     def too_fast(a: Column, b: Column) -> Column:
-        hours = (_exact_seconds(b["date_time"]) - _exact_seconds(a["date_time"])) / 3600
+        hours = (exact_seconds(b["date_time"]) - exact_seconds(a["date_time"])) / 3600
         return haversine_km(a["lat"], a["lon"], b["lat"], b["lon"]) > hours * max_kmh
 
     around = first_rules.select("*", here.alias("here"), F.lag(here).over(left).alias("before"), F.lead(here).over(left).alias("after"))
