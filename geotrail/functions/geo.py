@@ -56,16 +56,25 @@ def cell_box(cell_lat: int, cell_lon: int, decimals: int = CELL_DECIMALS):
     )
 
 
-def cubes(lat, lon, edge_km: float, reach_km: float = 0.0, radius_km: float = EARTH_RADIUS_KM) -> Column:
-    """The cubes of an edge length that a point's surroundings touch, as an array of numbers.
+def space_km(lat, lon, radius_km: float = EARTH_RADIUS_KM) -> list[Column]:
+    """A point's place in space, in km from the centre of the Earth."""
+    phi, lam = F.radians(lat), F.radians(lon)
+    return [radius_km * v for v in (F.cos(phi) * F.cos(lam), F.cos(phi) * F.sin(lam), F.sin(phi))]
+
+
+def cube(lat, lon, edge_km: float, radius_km: float = EARTH_RADIUS_KM) -> Column:
+    """The cube of an edge length that a point lies in, as a struct ``x, y, z``.
 
     Space is cut into cubes, not the globe into degrees, so neither the poles
-    nor the date line matter. The surroundings are a box that reaches
-    ``reach_km`` from the point in each direction. Points no further than
-    ``2 * reach_km`` apart always have a cube in common. A cube's number is a
-    hash: two cubes may share one, so whoever joins on it compares distances.
-    """
-    phi, lam = F.radians(lat), F.radians(lon)
-    along = [F.cos(phi) * F.cos(lam), F.cos(phi) * F.sin(lam), F.sin(phi)]
-    x, y, z = (F.sequence(F.floor((radius_km * v - reach_km) / edge_km), F.floor((radius_km * v + reach_km) / edge_km)) for v in along)
-    return F.flatten(F.transform(x, lambda i: F.flatten(F.transform(y, lambda j: F.transform(z, lambda k: F.xxhash64(i, j, k))))))
+    nor the date line matter."""
+    return F.struct(*[F.floor(v / edge_km).alias(name) for name, v in zip("xyz", space_km(lat, lon, radius_km))])
+
+
+def cubes_around(lat, lon, edge_km: float, reach_km: float, radius_km: float = EARTH_RADIUS_KM) -> Column:
+    """All cubes of an edge length that a box around a point touches, which reaches ``reach_km`` in each direction.
+
+    They hold every point up to ``reach_km`` away. Of two points no further
+    apart than ``2 * reach_km``, the boxes have a cube in common."""
+    x, y, z = (F.sequence(F.floor((v - reach_km) / edge_km), F.floor((v + reach_km) / edge_km)) for v in space_km(lat, lon, radius_km))
+    whole = lambda i, j, k: F.struct(i.alias("x"), j.alias("y"), k.alias("z"))
+    return F.flatten(F.transform(x, lambda i: F.flatten(F.transform(y, lambda j: F.transform(z, lambda k: whole(i, j, k))))))

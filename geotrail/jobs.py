@@ -486,3 +486,17 @@ def resampled_tracks(spark, data_dir):
     from geotrail.plans.resampling import resampled_tracks as resample
 
     return resample(_t(spark, data_dir, "trackpoints"))
+
+
+def stay_clusters(spark, data_dir):
+    from geotrail.plans.stay_clusters import stay_clusters as clusters
+
+    return clusters(spark.read.parquet(table_path(data_dir, "day_tracks")))
+
+
+def nearest_places(spark, data_dir):
+    """The three places of day-long logs nearest to where each activity starts."""
+    from geotrail.plans import nearest
+
+    places = nearest.stay_places(spark.read.parquet(table_path(data_dir, "day_tracks")))
+    return nearest.nearest_places(nearest.activity_starts(_t(spark, data_dir, "trackpoints")), places)

@@ -13,7 +13,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from geotrail.functions.geo import cubes, haversine_km
+from geotrail.functions.geo import cubes_around, haversine_km
 from geotrail.functions.time import epoch_seconds, from_epoch_seconds
 from geotrail.session import materialize
 
@@ -44,7 +44,7 @@ def companions(positions: DataFrame, max_km: float = MAX_KM, min_minutes: int =
     # where a user is as a block starts, and as the next one does
     starts = blocks.select("user_id", "block", F.explode(F.filter("track", lambda p: p["minute"] == F.col("block") * step)).alias("p"))
     following = starts.select("user_id", (F.col("block") - 1).alias("block"), F.col("p").alias("q"))
-    cells = lambda p: F.explode(cubes(F.col(f"{p}.lat"), F.col(f"{p}.lon"), 3 * max_km, max_km / 2))
+    cells = lambda p: F.explode(cubes_around(F.col(f"{p}.lat"), F.col(f"{p}.lon"), 3 * max_km, max_km / 2))
     both = starts.join(following, ["user_id", "block"]).withColumn("cell_p", cells("p")).withColumn("cell_q", cells("q"))
     a, b = both.alias("a"), both.alias("b")
     same = [F.col(f"a.{c}") == F.col(f"b.{c}") for c in ("block", "cell_p", "cell_q")]
