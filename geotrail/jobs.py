@@ -500,3 +500,9 @@ def nearest_places(spark, data_dir):
 
     places = nearest.stay_places(spark.read.parquet(table_path(data_dir, "day_tracks")))
     return nearest.nearest_places(nearest.activity_starts(_t(spark, data_dir, "trackpoints")), places)
+
+
+def similar_tracks(spark, data_dir):
+    from geotrail.plans.routes import similar_tracks as routes
+
+    return routes(spark.read.parquet(table_path(data_dir, "day_tracks")))
