@@ -62,8 +62,20 @@ def distinct(keys: np.ndarray, *values: np.ndarray) -> tuple[Question, np.ndarra
     return (keys, np.stack([np.bincount(at, v, len(keys)) for v in values])), at
 
 
+def different_next(sums: np.ndarray) -> np.ndarray:
+    """For each run that is a state the number of different words that follow it, and 0 for any other run.
+
+    ``sums`` are over the run's occurrences: how many there are, the different
+    next words, those seen once, and what the others gain when each is predicted
+    by the rest.
+    """
+    total, different, once, gain = sums
+    different = np.maximum(np.rint(different), 1)
+    return np.where(gain + once * np.log(different) > total * np.log(np.maximum(total - 1 + different, 1)), different, 0)[None]
+
+
 def score_block(block: Block, longest: int = LONGEST, seen: int = SEEN) -> Generator[Question, Answer, tuple[np.ndarray, ...]]:
-    """Asks for sums over all blocks and returns, for each text: tokens, known tokens, and the log10 probability by the root and by the tree."""
+    """Asks for sums over all blocks, or with four values for what :func:`different_next` makes of them, and returns, for each text: tokens, known tokens, and the log10 probability by the root and by the tree."""
     n = len(block.tokens)
     first = np.concatenate([[0], block.ends[:-1]]) if len(block.ends) else block.ends
     learned = np.repeat(block.learn, np.diff(block.ends, prepend=0)).astype(float)
@@ -84,17 +96,15 @@ def score_block(block: Block, longest: int = LONGEST, seen: int = SEEN) -> Gener
         answer, _ = yield question
         count = answer[0][at]
 
-        # different next words, those seen once, and what the others gain when each is predicted by the rest
+        # what speaks for the run before: see different_next
         others = np.maximum(count - 1, 1)
         once = taught * (count <= 1)
         gain = (taught - once) * np.log(others / chance[here])
-        question, at = distinct(before, taught / np.maximum(count, 1), once, gain)
+        question, at = distinct(before, taught, taught / np.maximum(count, 1), once, gain)
         answer, _ = yield question
-        different, once, gain = answer[:, at]
-        different = np.maximum(np.rint(different), 1)
-        state = gain + once * np.log(different) > total * np.log(total - 1 + different)
+        different = answer[0][at]
         smoothed = (count + different * chance[here]) / (total + different)
-        chance[here] = np.where(state, smoothed, chance[here])
+        chance[here] = np.where(different > 0, smoothed, chance[here])
         times, run = np.zeros(n), np.zeros(n, np.uint64)
         times[here], run[here] = count, longer
 
@@ -160,9 +170,8 @@ def _replay(row: dict, answers: int, totals: list[Totals]):
     question = next(steps)
     try:
         for i in range(answers):
-            found = [_unzip(a["sums"], a["n"] * len(question[1]), np.float64).reshape(len(question[1]), -1) for a in row[f"answer_{i}"] or []]
-            sums = np.concatenate(found, axis=1) if found else np.zeros((len(question[1]), 0))
-            question = steps.send((sums, totals[i]))
+            found = [_unzip(a["sums"], a["n"], np.float64) for a in row[f"answer_{i}"] or []]
+            question = steps.send((np.concatenate([np.zeros(0), *found])[None], totals[i]))
     except StopIteration as done:
         return done.value
     return question
@@ -196,6 +205,8 @@ def _add_up(table: pa.Table) -> pa.Table:
     keys = [np.cumsum(_unzip(r["keys"], r["n"], np.uint64), dtype=np.uint64) for r in rows]
     values = [_unzip(r["vals"], r["n"] * r["width"], np.float64).reshape(r["width"], -1) for r in rows]
     (_, sums), at = distinct(np.concatenate(keys), *np.concatenate(values, axis=1))
+    if len(sums) == 4:
+        sums = different_next(sums)
     ends = np.cumsum([r["n"] for r in rows]).tolist()
     columns = {
         "shard": pa.array([r["shard"] for r in rows], pa.int64()), "block": pa.array([r["block"] for r in rows], pa.int64()), "n": pa.array([r["n"] for r in rows], pa.int64()),
@@ -230,7 +241,8 @@ class _Tables:
 
     def write(self, rows: DataFrame) -> DataFrame:
         self.names.append(f"suffix_tree_{uuid.uuid4().hex}")
-        rows.repartition(self.buckets, "block").write.bucketBy(self.buckets, "block").sortBy("block").option(
+        """Rows that are dealt by block already are not moved again."""
+        rows.write.bucketBy(self.buckets, "block").sortBy("block").option(
             "path", f"{self.folder}/{len(self.names)}"
         ).saveAsTable(self.names[-1])
         return self.spark.table(self.names[-1])
@@ -260,13 +272,13 @@ def score_texts(docs: DataFrame, learn: Column, id: str = "doc_id", text: str =
     tables = _Tables(spark)
     blocks = tables.write(rows.mapInArrow(
         _blocks(arrow), f"block long, n long, n_words long, ids array<{kind}>, learn array<boolean>, sizes array<long>, words binary, tokens binary"
-    ))
+    ).repartition(tables.buckets, "block"))
     shards = max(1, (blocks.agg(F.sum("n")).first()[0] or 0) // SHARD)
     totals: list[Totals] = []
     for answers in range(1 + 2 * LONGEST):
         asked = blocks.mapInArrow(_questions(answers, totals, shards), "shard long, block long, n long, width int, keys binary, vals binary")
         answered = asked.groupBy("shard").applyInArrow(_add_up, "shard long, block long, n long, sums binary, amount double, keys long")
-        by_block = answered.groupBy("block").agg(
+        by_block = answered.repartition(tables.buckets, "block").groupBy("block").agg(
             F.sort_array(F.collect_list(F.struct("shard", "n", "sums"))).alias(f"answer_{answers}"),
             F.collect_list(F.struct("shard", "amount", "keys")).alias("totals"),
         )
