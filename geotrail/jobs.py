@@ -506,3 +506,9 @@ def similar_tracks(spark, data_dir):
     from geotrail.plans.routes import similar_tracks as routes
 
     return routes(spark.read.parquet(table_path(data_dir, "day_tracks")))
+
+
+def adaptive_heatmap(spark, data_dir):
+    from geotrail.plans.adaptive_heatmap import adaptive_heatmap as heatmap
+
+    return heatmap(*_pa(spark, data_dir))
