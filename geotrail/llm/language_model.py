@@ -38,8 +38,9 @@ END = np.uint64(1)
 
 
 class Block(NamedTuple):
-    """Some texts' tokens as hashes, one after another, with each text's end and whether it is learned from."""
+    """Some texts' distinct words as hashes in order, their tokens as places among these, each text's end, and whether it is learned from."""
 
+    words: np.ndarray
     tokens: np.ndarray
     ends: np.ndarray
     learn: np.ndarray
@@ -81,18 +82,18 @@ def score_block(block: Block, longest: int = LONGEST, seen: int = SEEN) -> Gener
     learned = np.repeat(block.learn, np.diff(block.ends, prepend=0)).astype(float)
     place = np.arange(n) - np.repeat(first, np.diff(block.ends, prepend=0))
 
-    question, at = distinct(block.tokens, learned)
-    answer, (amount, words) = yield question
-    times = answer[0][at]  # of the run that ends at each token
+    keys, run = block.words, block.tokens  # the runs looked at last, and the one that ends at each token
+    answer, (amount, words) = yield keys, np.bincount(run, learned, len(keys))[None]
+    times = answer[0][run]
     known = times > 0
     root = (times + 1) / (amount + words + 1)
-    chance, run = root.copy(), block.tokens
+    chance = root.copy()
     for size in range(1, longest + 1):
         # tokens after a run of this size that occurs often enough
         here = np.flatnonzero((place >= size) & (np.concatenate([[0], times[:-1]]) >= seen))
         before, total, taught = run[here - 1], times[here - 1], learned[here]
-        longer = mix(before * np.uint64(BASE) + block.tokens[here])
-        question, at = distinct(longer, taught)
+        question, at = distinct(mix(keys[before] * np.uint64(BASE) + block.words[block.tokens[here]]), taught)
+        longer = question[0]
         answer, _ = yield question
         count = answer[0][at]
 
@@ -100,13 +101,15 @@ def score_block(block: Block, longest: int = LONGEST, seen: int = SEEN) -> Gener
         others = np.maximum(count - 1, 1)
         once = taught * (count <= 1)
         gain = (taught - once) * np.log(others / chance[here])
-        question, at = distinct(before, taught, taught / np.maximum(count, 1), once, gain)
-        answer, _ = yield question
-        different = answer[0][at]
+        used = np.bincount(before, minlength=len(keys)) > 0
+        answer, _ = yield keys[used], np.stack([np.bincount(before, v, len(keys))[used] for v in (taught, taught / np.maximum(count, 1), once, gain)])
+        different = np.zeros(len(keys))
+        different[used] = answer[0]
+        different = different[before]
         smoothed = (count + different * chance[here]) / (total + different)
         chance[here] = np.where(different > 0, smoothed, chance[here])
-        times, run = np.zeros(n), np.zeros(n, np.uint64)
-        times[here], run[here] = count, longer
+        keys, times, run = longer, np.zeros(n), np.zeros(n, np.int64)
+        times[here], run[here] = count, at
 
     added = lambda values: np.add.reduceat(values, first) if n else np.zeros(0)
     return np.diff(block.ends, prepend=0), added(known.astype(np.int64)), added(np.log10(root)), added(np.log10(chance))
@@ -165,8 +168,8 @@ def _blocks(kind: pa.DataType):
 def _replay(row: dict, answers: int, totals: list[Totals]):
     """Run a block's algorithm up to the question after so many answers, or to its result."""
     words = np.cumsum(_unzip(row["words"], row["n_words"], np.uint64), dtype=np.uint64)
-    tokens = words[_unzip(row["tokens"], row["n"], np.int32)]
-    steps = score_block(Block(tokens, np.cumsum(np.array(row["sizes"], np.int64)), np.array(row["learn"], bool)), LONGEST, SEEN)
+    tokens = _unzip(row["tokens"], row["n"], np.int32)
+    steps = score_block(Block(words, tokens, np.cumsum(np.array(row["sizes"], np.int64)), np.array(row["learn"], bool)), LONGEST, SEEN)
     question = next(steps)
     try:
         for i in range(answers):
