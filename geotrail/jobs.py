@@ -508,6 +508,13 @@ def similar_tracks(spark, data_dir):
     return routes(spark.read.parquet(table_path(data_dir, "day_tracks")))
 
 
+def publishable_tracks(spark, data_dir):
+    """Write the day-long logs without ids, homes and workplaces to a new folder and read them back."""
+    from geotrail.plans.publishing import publishable_tracks as publish
+
+    return publish(spark.read.parquet(table_path(data_dir, "day_tracks")), run_dir(spark, "publishable_tracks"))
+
+
 def adaptive_heatmap(spark, data_dir):
     from geotrail.plans.adaptive_heatmap import adaptive_heatmap as heatmap
 
