@@ -21,7 +21,8 @@ def publishable_tracks(day_tracks: DataFrame, output_root: str, hide_km: float =
     cell are left out, in all their activities, and so are all points of users
     without a known home, since what to hide is unknown. ``track_id`` follows
     from the activity and a secret that is made for this run and not written
-    with the tracks; Spark's own logs of the run show it. Rows lie in the order of these ids, so their place tells nothing either."""
+    with the tracks; Spark's own logs of the run show it. Rows lie in the order of
+    these ids, so their place tells nothing either."""
     secret = secrets.token_hex(32)
     hidden = home_and_work(day_tracks).where("home_cell_lat IS NOT NULL").drop("night_s", "day_s")
     points = day_tracks.dropna(subset=["lat", "lon", "date_time"]).select("user_id", "activity_id", "seq", "lat", "lon", "date_time").distinct()
