@@ -519,3 +519,16 @@ def adaptive_heatmap(spark, data_dir):
     from geotrail.plans.adaptive_heatmap import adaptive_heatmap as heatmap
 
     return heatmap(*_pa(spark, data_dir))
+
+
+def frequent_routes(spark, data_dir):
+    from geotrail.plans.frequent_routes import frequent_routes as routes
+
+    return routes(spark.read.parquet(table_path(data_dir, "day_tracks")))
+
+
+def incremental_user_totals(spark, data_dir):
+    """Log what each delivered file adds in a new folder and return each user's totals month by month."""
+    from geotrail.streaming.user_totals import incremental_user_totals as totals
+
+    return totals(_raw(spark, data_dir), run_dir(spark, "user_totals"))
