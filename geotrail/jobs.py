@@ -532,3 +532,18 @@ def incremental_user_totals(spark, data_dir):
     from geotrail.streaming.user_totals import incremental_user_totals as totals
 
     return totals(_raw(spark, data_dir), run_dir(spark, "user_totals"))
+
+
+def live_trips(spark, data_dir):
+    """Stream the trackpoints to completion into trips; state and output go to a new folder."""
+    from geotrail.streaming.live_trips import live_trips as trips
+    from geotrail.streaming.sources import table_stream
+
+    return trips(table_stream(spark, data_dir, "trackpoints"), run_dir(spark, "live_trips"))
+
+
+def raw_to_answers(spark, data_dir):
+    """Load the raw dataset into a new folder and answer all questions from the tables written there."""
+    from geotrail.plans.tasks import raw_to_answers as answer
+
+    return answer(_raw(spark, data_dir), run_dir(spark, "raw_to_answers"))

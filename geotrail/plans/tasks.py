@@ -8,12 +8,16 @@ lazy until the caller acts.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from geotrail.plans import activity_stats as A
 from geotrail.plans import movement as M
-from geotrail.sources.tables import LoadedTables
+from geotrail.plans.ingest import load_dataset
+from geotrail.sources.raw import RawDataset
+from geotrail.sources.tables import LoadedTables, read_tables
 
 
 def analyses(t: LoadedTables) -> list[tuple[str, DataFrame]]:
@@ -46,3 +50,44 @@ def run_all_tasks(tables: LoadedTables) -> DataFrame:
         )
         out = rows if out is None else out.unionByName(rows)
     return out
+
+
+#: For each question, the column that names a row of its answer and the column with the row's number.
+ANSWER_COLUMNS = {
+    "table_counts": ("table_name", "n_rows"),
+    "avg_activities_per_user": (None, "avg_activities"),
+    "top_users_by_activities": ("user_id", "n_activities"),
+    "users_by_mode": ("user_id", None),
+    "mode_counts": ("transportation_mode", "n_activities"),
+    "busiest_year": ("year", "n_activities"),
+    "top_year_by_hours": ("year", "hours_mod_day"),
+    "distance_travelled": (None, "distance_km"),
+    "top_altitude_gain": ("user_id", "altitude_gain"),
+    "invalid_activities": ("user_id", "n_gaps"),
+    "users_at_location": ("user_id", None),
+    "most_used_mode": ("user_id", None),
+}
+
+
+def answers(tables: LoadedTables) -> DataFrame:
+    """``question, item, value, mode``: one row per row of each answer.
+
+    Answers that are a single number have the item 'all'; only most_used_mode has a mode."""
+    found = dict(analyses(tables))
+
+    def rows(question: str, item: str | None, value: str | None) -> DataFrame:
+        return found[question].select(
+            F.lit(question).alias("question"),
+            (F.col(item).cast("string") if item else F.lit("all")).alias("item"),
+            (F.col(value) if value else F.lit(None)).cast("double").alias("value"),
+            (F.col("transportation_mode") if question == "most_used_mode" else F.lit(None).cast("string")).alias("mode"),
+        )
+
+    return reduce(DataFrame.unionByName, [rows(question, *columns) for question, columns in ANSWER_COLUMNS.items()])
+
+
+def raw_to_answers(raw: RawDataset, output_root: str) -> DataFrame:
+    """Load delivered files into tables under ``output_root``, with a report of
+    malformed files beside them, and answer all questions from these tables."""
+    load_dataset(raw, output_root)
+    return answers(read_tables(raw.data_dirs.sparkSession, output_root))
