@@ -1,14 +1,11 @@
-"""Document fingerprints that are sensitive to edits: Order MinHash over words and characters.
-
-Every run of two words of a text is numbered by its occurrence, so that repeats
-count, and hashed. The hash deals it to one of 64 bins; of each bin the two
-smallest are selected, put back into text order and hashed together. Two texts
-agree in a bin when they share both runs in the same order, so moved and
-replaced passages lower the likeness, as they raise the edit distance.
-
-Where white space tells little, each character with the two after it stands for
-a word: in words of more than ``LONG`` characters, as in scripts without spaces
-and encoded data, and in texts of at most ``SHORT`` characters.
+"""Document fingerprints that are sensitive to edits: Order MinHash over runs of characters.
+
+Every run of ``WIDTH`` characters of a text is numbered by its occurrence, so
+that repeats count, and hashed. The hash deals it to one of 64 bins; of each bin
+the two smallest are selected, put back into text order and hashed together. Two
+texts agree in a bin when they share both runs in the same order, so moved and
+replaced passages lower the likeness, as they raise the edit distance. Runs of
+characters serve every script and length alike.
 """
 
 from __future__ import annotations
@@ -22,53 +19,46 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from geotrail.llm.words import BASE, Words, find_words, mix, owners, pieces
+from geotrail.llm.words import BASE, mix, pieces
 
 BINS = 64
-LONG, SHORT = 24, 64
+WIDTH = 8
 SCHEMA = "n_chars long, edited_sha256 string, fingerprint string, edited_fingerprint string, near_edited double, near_next double"
 
 
-def with_characters(texts: list[bytes], words: Words) -> Words:
-    """The same words, with a word for each character of the long ones and of those in short texts."""
-    data = np.frombuffer(b"\n".join([*texts, b"\0\0\0"]), np.uint8)
+def characters(texts: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
+    """A number for each character of all texts, from its UTF-8 bytes, and each text's first."""
+    data = np.frombuffer(b"".join([*texts, b"\0\0\0"]), np.uint8)
     lead = data & 0xC0 != 0x80
-    before = np.concatenate([[0], np.cumsum(lead)])
-    length = np.diff(before[np.cumsum([0, *(len(t) + 1 for t in texts)])]) - 1
-    size = before[words.end] - before[words.start]
-    split = (size > LONG) | (length <= SHORT)[owners(words.first)]
-    if not split.any():
-        return words
-    n = np.where(split, size, 1)
-    first = np.concatenate([[0], np.cumsum(n)])
-    word = np.repeat(np.arange(len(n)), n)
-    own = np.flatnonzero(split[word])
-    word_of = word[own]
-    at = np.flatnonzero(lead)[before[words.start[word_of]] + own - first[word_of]]
+    at = np.flatnonzero(lead)[:-3]
     code, more = data[at].astype(np.uint64), np.ones(len(at), bool)
-    for j in (1, 2, 3):
-        more &= ~lead[at + j]
-        code = np.where(more, code << np.uint64(8) | data[at + j], code)
-    key = code
-    for j in (1, 2):
-        following = np.zeros_like(code)
-        following[:-j] = np.where(word_of[j:] == word_of[:-j], code[j:], np.uint64(0))
-        key = key * np.uint64(BASE) + following
-    keys = words.key[word]
-    keys[own] = mix(key)
-    return Words(words.start[word], words.end[word], keys, first[words.first])
+    if len(at) + 3 < len(data):
+        for j in (1, 2, 3):
+            more &= ~lead[at + j]
+            code = np.where(more, code << np.uint64(8) | data[at + j], code)
+    return code, np.searchsorted(at, np.cumsum([0, *map(len, texts)]))
 
 
 def fingerprints(texts: list[bytes]) -> np.ndarray:
-    """A row of 64 numbers for each text; 0 stands for a bin without a run of words."""
-    words = with_characters(texts, find_words(texts, fold_case=False))
-    counts = np.diff(words.first)
-    n = np.maximum(counts - 1, np.minimum(counts, 1))
+    """A row of 64 numbers for each text; 0 stands for a bin without a run of characters.
+
+    A text of fewer characters than a run has, but not none, is one run."""
+    code, first = characters(texts)
+    counts = np.diff(first)
+    n = np.maximum(counts - WIDTH + 1, np.minimum(counts, 1))
     owner = np.repeat(np.arange(len(texts)), n)
-    at = np.arange(n.sum()) + np.repeat(words.first[:-1] - np.cumsum(n) + n, n)
-    following = np.append(words.key, np.uint64(0))[at + 1]
-    following[np.repeat(counts == 1, n)] = 0
-    key = mix(words.key[at] * np.uint64(BASE) + following)
+    at = np.arange(n.sum()) + np.repeat(first[:-1] - np.cumsum(n) + n, n)
+    padded = np.concatenate([code, np.zeros(WIDTH, np.uint64)])
+    rolled = np.zeros(len(code), np.uint64)
+    for j in range(WIDTH):
+        rolled = rolled * np.uint64(BASE) + padded[j : j + len(code)]
+    key = rolled[at]
+    for i in np.flatnonzero((counts > 0) & (counts < WIDTH)):  # nothing of the next text
+        own = 0
+        for c in code[first[i] : first[i + 1]].tolist():
+            own = (own * BASE + c) % (1 << 64)
+        key[n[:i].sum()] = own
+    key = mix(key)
 
     # number the occurrences of a run in its text
     whose = key ^ mix(owner.astype(np.uint64))

@@ -146,6 +146,37 @@ def test_fingerprints_without_spaces():
         assert 0.1 < half < 0.7 and other < 0.1 and (marks[0] == marks[3]).all(), (letters[:9], half, other)
 
 
+def test_fingerprints_change_gradually_with_length():
+    rng = random.Random(7)
+    text = "".join(rng.choice("abcdefghij klmnop") for _ in range(90))
+    for n in range(40, 88):
+        marks = fingerprints.fingerprints([text[:n].encode(), text[: n + 2].encode()])
+        assert fingerprints.likeness(marks[:1], marks[1:])[0] > 0.7, n
+
+
+def test_fingerprints_agree_with_order_minhash_by_many_hashes():
+    """The mean difference to 200 separate hash functions stays within 0.05, that of one pair within 0.25."""
+
+    def selected(text, seed):
+        seen, runs = {}, []
+        for i in range(len(text) - fingerprints.WIDTH + 1):
+            run = text[i : i + fingerprints.WIDTH]
+            seen[run] = seen.get(run, -1) + 1
+            runs.append((hashlib.blake2b(f"{seed} {seen[run]} {run}".encode(), digest_size=8).digest(), i, run, seen[run]))
+        return [r[2:] for r in sorted(sorted(runs)[:2], key=lambda r: r[1])]
+
+    rng = random.Random(8)
+    differences = []
+    for part in (0.02, 0.1, 0.3, 0.5, 0.8):
+        a, b = ("".join(rng.choice("abcdé 中") for _ in range(900)) for _ in range(2))
+        cut = int(len(a) * part)
+        for other in (a[:-cut] + b[:cut], a[cut:] + a[:cut]):
+            want = sum(selected(a, seed) == selected(other, seed) for seed in range(200)) / 200
+            marks = fingerprints.fingerprints([a.encode(), other.encode()])
+            differences.append(fingerprints.likeness(marks[:1], marks[1:])[0] - want)
+    assert max(map(abs, differences)) < 0.25 and abs(sum(differences)) / len(differences) < 0.05, differences
+
+
 def test_token_counts_equal_the_library():
     from tokenizers import Regex, Tokenizer, models, pre_tokenizers
 
