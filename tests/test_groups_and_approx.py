@@ -65,6 +65,18 @@ def test_colocation_links_chains(spark):
     assert got == {"a": "a", "b": "a", "c": "a", "d": "d", "e": "d", "f": "d"}
 
 
+def test_a_long_winding_chain_is_one_component(spark, capsys):
+    # a made-up chain whose numbers rise and fall, so that it has many small beginnings
+    from geotrail.operators.components import connected_components
+
+    chain = [(x % 60 if x // 60 % 2 else 59 - x % 60) * 100 + x // 60 for x in range(600)]
+    found = connected_components(spark.createDataFrame(list(zip(chain, chain[1:])), "src long, dst long"))
+    assert {(r.vertex, r.component) for r in found.collect()} == {(v, min(chain)) for v in chain}
+    # the size that Spark assumes must not multiply from round to round
+    found.explain("cost")
+    assert "iB" in (plan := capsys.readouterr().out) and "E+" not in plan
+
+
 def test_busy_cell_regions(tables):
     cells = S.cell_user_counts(tables.trackpoints, tables.activities).where("n_users >= 2").collect()
     busy = {(r.cell_lat, r.cell_lon): r.n_users for r in cells}
