@@ -1,10 +1,11 @@
 """The places nearest to where activities start, however far away.
 
-Space is cut into cubes, large ones first. Each start looks at the cubes that hold
-places and drops those that can't hold one of its nearest: the nearer cubes hold
-enough already. What is left is cut into smaller cubes, until places themselves
-are compared. A start far from everything thus looks at the rim of a city, not
-at all places in it, and one in the city at a few streets.
+Space is cut into cubes, large ones first. Each cube that holds starts looks at the
+cubes that hold places and drops those that can't hold one of the nearest of any
+start in it: nearer cubes hold enough already. What is left is cut into smaller
+cubes, until places themselves are compared. Starts far from everything thus look
+at the rim of a city, not at all places in it, and those in the city at a few
+streets; many starts in one street look only once.
 """
 
 from __future__ import annotations
@@ -14,13 +15,12 @@ from functools import reduce
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from geotrail.functions.geo import cube, cubes_around, haversine_km, space_km
+from geotrail.functions.geo import cube, haversine_km
 from geotrail.plans.places import placed_stays
-from geotrail.schema import EARTH_RADIUS_KM
-from geotrail.session import materialize
+from geotrail.session import stored
 
 #: Edges of the cubes in km; each is a whole number of the next.
-EDGES = (8192.0, 1024.0, 128.0, 16.0, 2.0, 0.25)
+EDGES = (4096.0, 1024.0, 256.0, 64.0, 16.0, 4.0, 1.0, 0.25)
 SLACK_KM = 1e-6  # more than rounding can do
 
 
@@ -41,24 +41,27 @@ def nearest_places(starts: DataFrame, places: DataFrame, k: int = 3) -> DataFram
     ``starts`` has one row per ``activity_id`` with ``lat, lon``; ``places`` are
     grid cells without repetition. Of places equally far the smallest cell comes
     first. With fewer than ``k`` places, all are returned."""
-    here = [F.col("cell_lat") / 1000, F.col("cell_lon") / 1000]
-    places = materialize(places.select("cell_lat", "cell_lon", *[cube(*here, e).alias(f"cube_{i}") for i, e in enumerate(EDGES)]))
-    of_start = Window.partitionBy("activity_id")
-    left = starts.select("activity_id", "lat", "lon", F.explode(cubes_around(F.col("lat"), F.col("lon"), EDGES[0], 2 * EARTH_RADIUS_KM)).alias("cube_0"))
+    cubes = lambda lat, lon, of: [cube(lat, lon, e).alias(f"{of}_{i}") for i, e in enumerate(EDGES)]
+    places = stored(places.select("cell_lat", "cell_lon", *cubes(F.col("cell_lat") / 1000, F.col("cell_lon") / 1000, "place")), "places")
+    starts = stored(starts.select("activity_id", "lat", "lon", *cubes(F.col("lat"), F.col("lon"), "start")), "starts")
+    left = None
     for i, edge in enumerate(EDGES):
-        above = [f"cube_{i - 1}"] if i else []
-        held = places.groupBy(*above, f"cube_{i}").agg(F.count("*").alias("n"))
-        found = left.join(held, above or ["cube_0"])
-        centre = [(F.col(f"cube_{i}.{c}") + 0.5) * edge for c in "xyz"]
-        km = F.sqrt(reduce(lambda a, b: a + b, [(a - b) * (a - b) for a, b in zip(space_km(F.col("lat"), F.col("lon")), centre)]))
-        # the nearest cubes with k places together reach so far; half of a cube's longest way lies on either side of its centre
+        start, place = f"start_{i}", f"place_{i}"
+        if left is None:  # the globe touches about a hundred of the largest cubes
+            found = starts.select(start).distinct().crossJoin(F.broadcast(places.groupBy(place).agg(F.count("*").alias("n"))))
+        else:
+            found = left.join(starts.select(f"start_{i - 1}", start).distinct(), f"start_{i - 1}").join(
+                places.groupBy(f"place_{i - 1}", place).agg(F.count("*").alias("n")), f"place_{i - 1}"
+            )
+        of_start = Window.partitionBy(start)
+        km = edge * F.sqrt(reduce(lambda a, b: a + b, [F.pow(F.col(f"{start}.{c}") - F.col(f"{place}.{c}"), 2) for c in "xyz"]))
+        # the nearest cubes with k places together reach so far; what lies in two cubes is
+        # nearer or farther than their centres by half of each one's longest way at most
         enough = F.sum("n").over(of_start.orderBy("km").rangeBetween(Window.unboundedPreceding, 0)) >= k
-        reach = F.min(F.when(F.col("enough"), F.col("km"))).over(of_start) + 3**0.5 * edge + SLACK_KM
-        left = found.withColumn("km", km).withColumn("enough", enough).withColumn("reach", reach).where(
-            "reach IS NULL OR km <= reach"
-        ).select("activity_id", "lat", "lon", f"cube_{i}")
-    pairs = left.join(places.select("cell_lat", "cell_lon", f"cube_{len(EDGES) - 1}"), f"cube_{len(EDGES) - 1}").withColumn(
-        "distance_km", haversine_km(F.col("lat"), F.col("lon"), *here)
-    )
-    rank = F.row_number().over(of_start.orderBy("distance_km", "cell_lat", "cell_lon"))
-    return pairs.withColumn("place_rank", rank).where(F.col("place_rank") <= k).select("activity_id", "place_rank", "cell_lat", "cell_lon", "distance_km")
+        reach = F.min(F.when(F.col("enough"), F.col("km"))).over(of_start) + 2 * 3**0.5 * edge + SLACK_KM
+        left = found.withColumn("km", km).withColumn("enough", enough).withColumn("reach", reach).where("reach IS NULL OR km <= reach").select(start, place)
+    near = left.join(places.select("cell_lat", "cell_lon", place), place).groupBy(start).agg(F.collect_list(F.struct("cell_lat", "cell_lon")).alias("near"))
+    km = lambda p: haversine_km(F.col("lat"), F.col("lon"), p["cell_lat"] / 1000, p["cell_lon"] / 1000)
+    by_distance = F.array_sort(F.transform("near", lambda p: F.struct(km(p).alias("distance_km"), p["cell_lat"].alias("cell_lat"), p["cell_lon"].alias("cell_lon"))))
+    ranked = starts.select("activity_id", "lat", "lon", start).join(near, start).select("activity_id", F.posexplode(F.slice(by_distance, 1, k)).alias("at", "p"))
+    return ranked.select("activity_id", (F.col("at") + 1).alias("place_rank"), "p.cell_lat", "p.cell_lon", "p.distance_km")
