@@ -23,7 +23,8 @@ def judged_points(trackpoints: DataFrame, max_kmh: float = MAX_KMH) -> DataFrame
     ``time_order`` (not later than every earlier complete point) and ``jump``
     (faster than ``max_kmh`` both from the point before and to the point after,
     among those that the first two rules leave)."""
-    points = distinct_points(trackpoints, "user_id", "activity_id", "seq", "lat", "lon", "altitude", "date_time")
+    columns = ("user_id", "activity_id", "seq", "lat", "lon", "altitude", "date_time")
+    points = distinct_points(trackpoints, *[c for c in columns if c in trackpoints.columns])
     complete = F.col("lat").isNotNull() & F.col("lon").isNotNull() & F.col("date_time").isNotNull()
     earlier = Window.partitionBy("activity_id").orderBy("seq").rowsBetween(Window.unboundedPreceding, -1)
     latest = F.max(F.when(complete, F.col("date_time"))).over(earlier)
@@ -31,15 +32,16 @@ def judged_points(trackpoints: DataFrame, max_kmh: float = MAX_KMH) -> DataFrame
         "removed_by", F.when(~complete, "incomplete").when(F.col("date_time") <= F.col("latest"), "time_order")
     )
 
-    # the points left are a partition of their own, which the exchange above already serves
-    left = Window.partitionBy("activity_id", F.col("removed_by").isNull()).orderBy("seq")
+    # all windows share one order, so the points are sorted once
     here = F.struct("lat", "lon", "date_time")
+    beside = lambda side: F.expr(f"{side}(here) IGNORE NULLS OVER (PARTITION BY activity_id ORDER BY seq)")
 
     def too_fast(a: Column, b: Column) -> Column:
         hours = (exact_seconds(b["date_time"]) - exact_seconds(a["date_time"])) / 3600
         return haversine_km(a["lat"], a["lon"], b["lat"], b["lon"]) > hours * max_kmh
 
-    around = first_rules.select("*", here.alias("here"), F.lag(here).over(left).alias("before"), F.lead(here).over(left).alias("after"))
+    left = first_rules.withColumn("here", F.when(F.col("removed_by").isNull(), here))
+    around = left.select("*", beside("lag").alias("before"), beside("lead").alias("after"))
     jump = too_fast(F.col("before"), F.col("here")) & too_fast(F.col("here"), F.col("after"))
     return around.withColumn("removed_by", F.coalesce("removed_by", F.when(jump, "jump"))).drop("latest", "here", "before", "after")
 

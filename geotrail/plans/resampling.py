@@ -20,7 +20,7 @@ def resampled_tracks(trackpoints: DataFrame, min_gap_s: int = MIN_GAP_S, max_kmh
     longer gap there is no row. The user is that of the point at or before the
     minute.
     """
-    points = judged_points(trackpoints, max_kmh).where("removed_by IS NULL")
+    points = judged_points(trackpoints.drop("altitude"), max_kmh).where("removed_by IS NULL")
     here = F.struct(exact_seconds("date_time").alias("s"), "lat", "lon")
     pairs = points.select("user_id", "activity_id", here.alias("a"), F.lead(here).over(trajectory_window()).alias("b"))
     first, step = F.ceil(F.col("a.s") / 60) * 60, F.lit(60).cast("bigint")

@@ -78,3 +78,8 @@ def test_companions_against_all_pairs(spark):
                 want.append((*pair, start, end))
     assert sorted(tuple(r) for r in companions(df).collect()) == sorted(want)
     assert 20 < len(want) < len(near)
+
+
+def test_resampling_sorts_the_points_once(spark, sf001, capsys):
+    resampled_tracks(read_table(spark, sf001, "trackpoints")).explain()
+    assert capsys.readouterr().out.count("Sort [") == 1
