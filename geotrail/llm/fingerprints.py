@@ -23,6 +23,7 @@ from geotrail.llm.words import BASE, mix, pieces
 
 BINS = 64
 WIDTH = 8
+AT_ONCE = 1 << 16  # bytes of text; the arrays for more don't fit a processor's cache
 SCHEMA = "n_chars long, edited_sha256 string, fingerprint string, edited_fingerprint string, near_edited double, near_next double"
 
 
@@ -43,6 +44,16 @@ def fingerprints(texts: list[bytes]) -> np.ndarray:
     """A row of 64 numbers for each text; 0 stands for a bin without a run of characters.
 
     A text of fewer characters than a run has, but not none, is one run."""
+    ends, at, found = np.cumsum([0, *map(len, texts)]), 0, [np.zeros((0, BINS), np.uint16)]
+    while at < len(texts):
+        stop = max(at + 1, int(np.searchsorted(ends, ends[at] + AT_ONCE, "right")) - 1)
+        found.append(_fingerprints(texts[at:stop]))
+        at = stop
+    return np.concatenate(found)
+
+
+def _fingerprints(texts: list[bytes]) -> np.ndarray:
+    """The same for few texts, all in one go."""
     code, first = characters(texts)
     counts = np.diff(first)
     n = np.maximum(counts - WIDTH + 1, np.minimum(counts, 1))

@@ -328,3 +328,18 @@ def test_language_vectors_are_the_sum_of_their_runs():
     runs = [("", "a", "b"), ("a", "b", ""), ("", "c", "")]
     want = sum(np.roll(letter(a), 2) * np.roll(letter(b), 1) * letter(c) for a, b, c in runs)
     assert (languages.text_vectors([text, ""])[0] == [want, 0 * want]).all()
+
+
+def test_fingerprints_of_many_texts_take_little_memory():
+    import tracemalloc
+
+    from geotrail.llm.fingerprints import fingerprints
+
+    # made-up texts, 2 MB in all
+    texts = [f"{i} is the number of this text and {i * i} is its square. ".encode() * 20 for i in range(2_000)]
+    tracemalloc.start()
+    found = fingerprints(texts)
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert peak < 30e6
+    assert (found[[0, 999, 1999]] == [fingerprints([texts[i]])[0] for i in (0, 999, 1999)]).all()
