@@ -1,9 +1,8 @@
 """Alignment of the tokens that two tokenizers make of the same texts.
 
-Both tokenizers encode the whole text. Where a token of each ends at the same
-byte and a token that begins with a space follows in both, the text is cut. Such
-a window is a word or a few, so the same windows come back all the time: their
-alignment is worked out once and looked up by the two runs of token ids. A text
+Neither tokenizer has tokens that go on over a space from one word to the next.
+So each text is cut there into windows of a word, and the same windows come back
+all the time: they are encoded and aligned once and then looked up. A text
 without spaces is one window.
 
 Inside a window, every byte at which both tokenizers end a token closes a group,
@@ -29,8 +28,14 @@ from geotrail.session import ensure_checkpoint_dir
 SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 #: The fast encoder's pattern runs out of stack on longer white space.
 LONG_SPACE = re.compile(r"\s{10000}")
+#: A space after a word; tokens begin there. A last space stays, as the second tokenizer has no tokens for an empty text.
+CUT = re.compile(r"(?<=\S) (?!\Z)")
 CACHED = 500_000  # windows
-KEPT_BYTES = 400  # larger windows hardly come back
+KEPT = 50  # characters; longer windows hardly come back
+
+
+class NotSpelled(Exception):
+    """The tokens of a text don't have its bytes."""
 
 
 def byte_level_tokens(path: str) -> dict[bytes, int]:
@@ -87,7 +92,7 @@ class PieceTokens:
 
 
 class Aligner(dict):
-    """Alignments of windows by their two runs of ids: the groups as text, and the linked pairs.
+    """Alignments of windows of text: tokens of each side, the groups as text, and the linked pairs.
 
     A pair is one number: the first tokenizer's id times the size of the
     second one's vocabulary, plus the second one's id.
@@ -96,54 +101,42 @@ class Aligner(dict):
     def __init__(self, first: ByteTokens, second: PieceTokens):
         super().__init__()
         self.sides = first, second
-        self.lengths = [[len(b) for b in side.bytes] for side in self.sides]
-        self.names = [str(i) for i in range(max(map(len, self.lengths)))]
-        self.sizes = [np.array(x) for x in self.lengths]
-        self.spaced = [np.array([b[:1] == b" " for b in side.bytes] + [True]) for side in self.sides]
-
-    def __missing__(self, window: tuple[bytes, bytes]) -> tuple[bytes, bytes]:
-        a, b = (memoryview(run).cast("i").tolist() for run in window)
-        (size_a, size_b), name, groups, pairs = self.lengths, self.names, [], array("q")
+        self.names = [str(i) for i in range(max(len(side.bytes) for side in self.sides))]
+        self.whole = any(b" " in piece.lstrip(b" ") for piece in second.bytes)  # its tokens can span words
+
+    def __missing__(self, window: str) -> tuple[int, int, bytes, bytes]:
+        (bytes_a, bytes_b), name, groups, pairs = (side.bytes for side in self.sides), self.names, [], array("q")
+        a, b = self.sides[0].encode(" " + window), self.sides[1].encode(window)
+        spelled_a, spelled_b = [bytes_a[x] for x in a], [bytes_b[x] for x in b]
+        if not b"".join(spelled_a) == b"".join(spelled_b) == b" " + window.encode():
+            raise NotSpelled
         i = j = k = end = 0  # the open group's first tokens, and the second side's token at this byte
-        end_b = size_b[b[0]]
+        end_b = len(spelled_b[0])
         for at, token in enumerate(a, 1):
-            end += size_a[token]
+            end += len(spelled_a[at - 1])
             while end_b < end:
                 k += 1
-                end_b += size_b[b[k]]
+                end_b += len(spelled_b[k])
             if end_b == end:
                 groups.append(f"{','.join([name[x] for x in a[i:at]])}|{','.join([name[x] for x in b[j : k + 1]])}")
-                pairs.append(token * len(size_b) + b[k])
+                pairs.append(token * len(bytes_b) + b[k])
                 i, j = at, k + 1
-        found = ";".join(groups).encode(), pairs.tobytes()
-        if len(window[0]) + len(window[1]) <= KEPT_BYTES:
+        found = len(a), len(b), ";".join(groups).encode(), pairs.tobytes()
+        if len(window) <= KEPT:
+            if len(self) >= CACHED:
+                self.clear()
             self[window] = found
         return found
 
-    def shared_ends(self, a: np.ndarray, b: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """The tokens of both runs that end at the same byte."""
-        ends_a, ends_b = np.cumsum(self.sizes[0][a]), np.cumsum(self.sizes[1][b])
-        at = np.searchsorted(ends_b, ends_a)
-        same = ends_b[np.minimum(at, len(ends_b) - 1)] == ends_a
-        return np.flatnonzero(same), at[same]
-
     def align(self, text: str) -> tuple[int, int, bytes, bytes]:
         """Tokens of each side, groups and pairs; nothing if the tokens don't spell the text."""
         if not text:
             return 0, 0, b"", b""
-        ids = self.sides[0].encode(" " + text), self.sides[1].encode(text)
-        # bytes are never lost on the first side, so its length tells
-        whole, (a, b) = b" " + text.encode(), (np.array([*x, -1], np.int32) for x in ids)
-        if self.sizes[0][a[:-1]].sum() != len(whole) or b"".join(map(self.sides[1].bytes.__getitem__, ids[1])) != whole:
+        try:
+            n_a, n_b, groups, pairs = zip(*map(self.__getitem__, [text] if self.whole else CUT.split(text)))
+        except NotSpelled:
             return 0, 0, b"", b""
-        ends = self.shared_ends(a[:-1], b[:-1])
-        anchors = self.spaced[0][a[ends[0] + 1]] & self.spaced[1][b[ends[1] + 1]]
-        runs = []
-        for x, e in zip((a, b), ends):
-            raw, stops = x.tobytes(), ((e[anchors] + 1) * 4).tolist()
-            runs.append([raw[i:j] for i, j in zip([0, *stops], stops)])
-        found = list(map(self.__getitem__, zip(*runs)))
-        return len(ids[0]), len(ids[1]), b";".join([f[0] for f in found]), b"".join([f[1] for f in found])
+        return sum(n_a), sum(n_b), b";".join(groups), b"".join(pairs)
 
 
 @lru_cache(1)
@@ -168,8 +161,6 @@ def align_tokens(docs: DataFrame, first: str, second: str, id: str = "doc_id", t
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         windows = aligner(first, second)
         for batch in pieces(batches, "text", 1 << 20):
-            if len(windows) > CACHED:
-                windows.clear()
             n_a, n_b, groups, links = zip(*(windows.align(x or "") for x in batch["text"].to_pylist()))
             packed = [pa.compress(x, "zstd", asbytes=True) if x else x for x in links]
             columns = [batch["id"], pa.array(n_a, pa.int64()), pa.array(n_b, pa.int64()), pa.array(groups, pa.binary()).cast(pa.string()), pa.array([len(x) // 8 for x in links], pa.int64()), pa.array(packed, pa.binary())]

@@ -4,12 +4,13 @@ from __future__ import annotations
 
 import hashlib
 import os
+import random
 from collections import Counter, defaultdict
 
 import pytest
 
 from geotrail.llm import queries
-from geotrail.llm.token_alignment import byte_level_tokens
+from geotrail.llm.token_alignment import Aligner, ByteTokens, PieceTokens, byte_level_tokens
 
 # made-up texts: special tokens as plain text, the space mark itself, no spaces, much white space, other scripts
 TEXTS = [
@@ -81,3 +82,31 @@ def test_links_equal_a_plain_comparison(spark, folder):
 def test_empty_table(spark, tmp_path):
     spark.createDataFrame([], "doc_id long, text string").write.parquet(f"{tmp_path}/documents.parquet")
     assert queries.token_links(spark, str(tmp_path)).collect() == []
+
+
+@pytest.fixture(scope="module")
+def sides():
+    files = os.environ["TOKENIZER_DIR"]
+    return ByteTokens(f"{files}/byte_bpe_50k.json"), PieceTokens(f"{files}/piece_bpe_32k.model")
+
+
+def test_known_words_are_not_encoded_again(sides, monkeypatch):
+    windows = Aligner(*sides)
+    one, two = windows.align("green apples and red pears"), windows.align("pears")
+    for side in sides:
+        monkeypatch.setattr(side, "encode", lambda text: pytest.fail(f"encodes {text!r} again"))
+    again = windows.align("green apples and red pears pears")
+    assert again == (one[0] + two[0], one[1] + two[1], one[2] + b";" + two[2], one[3] + two[3])
+
+
+def test_words_have_the_tokens_of_the_whole_text(sides):
+    # made-up texts of words, marks and all kinds of white space, in any order
+    parts = ["The", "apple", "'s", "don't", "12", "3.5", "...", "é", "🙂", "的一是", "</s>", "\x00", " ", "  ", "   ", "\n", "\t", "\r\n", "\u00a0", "\u2003", "\u3000", "\x1c", "\x85"]
+    draw, windows = random.Random(5), Aligner(*sides)
+    for _ in range(3000):
+        text = "".join(draw.choices(parts, k=draw.randint(1, 12)))
+        n_a, n_b, groups, _ = windows.align(text)
+        a, b = zip(*(group.split("|") for group in groups.decode().split(";")))
+        assert ",".join(a) == ",".join(map(str, sides[0].encode(" " + text))), text
+        assert ",".join(b) == ",".join(map(str, sides[1].encode(text))), text
+        assert (n_a, n_b) == (",".join(a).count(",") + 1, ",".join(b).count(",") + 1)
